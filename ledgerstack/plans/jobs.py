@@ -15,9 +15,12 @@ import hashlib
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerstack.operators import feeds, households, landing, profiling, scoring, sketches
 from ledgerstack.plans import refresh as rf
 from ledgerstack.plans import reports
+from ledgerstack.streaming import transactions as streaming
 from ledgerstack.schemas import (
     BRONZE,
     BRONZE_TABLES,
@@ -28,7 +31,7 @@ from ledgerstack.schemas import (
     table,
 )
 from ledgerstack.session import application_id, shared_folder
-from ledgerstack.sources.catalog import SOURCE_BY_BRONZE, SourceFolder
+from ledgerstack.sources.catalog import SOURCE_BY_BRONZE, SOURCES, TRANSACTION_SOURCES, SourceFolder
 from ledgerstack.sources.warehouse import Warehouse
 
 # The reference example range of the daily report and the default size of the top list.
@@ -317,3 +320,210 @@ def monthly_type_summary(spark, source_dir):
 
 def portfolio_by_account_type(spark, source_dir):
     return reports.portfolio_by_account_type(gold(spark, source_dir)["DimAccount"])
+
+
+# -- source profiling and rule checks ------------------------------------------
+
+def _sources(spark, source_dir) -> dict[str, DataFrame]:
+    folder = SourceFolder(spark, source_dir)
+    return {s.source: folder.read(s.source) for s in SOURCES}
+
+
+def table_row_counts(spark, source_dir):
+    """Rows of every source table, repeats included."""
+    return profiling.row_counts(_sources(spark, source_dir))
+
+
+def null_profile(spark, source_dir):
+    """NULLs per column of every source table, columns without NULLs left out."""
+    return profiling.null_profile(_sources(spark, source_dir))
+
+
+def not_null_violations(spark, source_dir):
+    """NULL count of every column the warehouse declares NOT NULL, zeros included."""
+    rules = [(s.source, c.name) for s in SOURCES for c in table(s.bronze).columns if c.not_null]
+    return profiling.not_null_violations(_sources(spark, source_dir), rules)
+
+
+def length_limit_violations(spark, source_dir):
+    """Source text values over their warehouse length limit."""
+    srcs = _sources(spark, source_dir)
+    return profiling._union([landing.length_violations(srcs[s.source], table(s.bronze), s.source)
+                             for s in SOURCES])
+
+
+def type_conformance_rejects(spark, source_dir):
+    """Every text cell of the CSV and workbook feeds that would fail landing."""
+    srcs = _sources(spark, source_dir)
+    parts = [landing.text_rejects(srcs[s.source], table(s.bronze), s.date_format, s.feed,
+                                  "transaction_id")
+             for s in SOURCES if s.text]
+    return profiling._union(parts)
+
+
+def uppercase_violations(spark, source_dir):
+    """Landed customer names, addresses and genders not in upper case."""
+    return profiling.uppercase_violations(landed(spark, source_dir, "customer_db_raw"),
+                                          ["customer_name", "address", "gender"])
+
+
+def orphan_key_report(spark, source_dir):
+    """Customers' city ids missing from the cities (NULL included), with customer rows."""
+    return profiling.orphan_values(landed(spark, source_dir, "customer_db_raw"), "city_id",
+                                   landed(spark, source_dir, "city_db_raw"), "city_id")
+
+
+def _landed_feeds(spark, source_dir) -> dict[str, DataFrame]:
+    return {s.feed: landed(spark, source_dir, s.bronze) for s in TRANSACTION_SOURCES}
+
+
+def duplicate_key_report(spark, source_dir):
+    """Transaction ids occurring more than once across the landed feeds, with surplus rows."""
+    stacked = profiling._union([df.select("transaction_id")
+                                for df in _landed_feeds(spark, source_dir).values()])
+    return profiling.duplicate_keys(stacked, "transaction_id")
+
+
+def spelling_variants_report(spark, source_dir):
+    """Stored spellings of loosely compared coded columns with their folded form."""
+    srcs = _sources(spark, source_dir)
+    cols = [("transactions", "transaction_type", srcs[s.source]) for s in TRANSACTION_SOURCES]
+    cols += [("src_account", "account_type", srcs["src_account"]),
+             ("src_account", "status", srcs["src_account"]),
+             ("src_customer", "gender", srcs["src_customer"])]
+    return profiling.spelling_variants(cols)
+
+
+def feed_conflicts(spark, source_dir):
+    """Transaction ids with more than one distinct landed row across feeds."""
+    return feeds.feed_conflicts(feeds.tag_feeds(_landed_feeds(spark, source_dir)))
+
+
+def feed_overlap_reconciliation(spark, source_dir):
+    """Transactions classed by the feeds carrying them, with landed and distinct rows."""
+    return feeds.feed_overlap(feeds.tag_feeds(_landed_feeds(spark, source_dir)))
+
+
+def _candidates(spark, source_dir) -> dict[str, DataFrame]:
+    return rf.build_gold(silver(spark, source_dir))
+
+
+def primary_key_violations(spark, source_dir):
+    """Ids held by more than one distinct candidate row of a gold table."""
+    from ledgerstack.operators.star import key_violations
+
+    cands = _candidates(spark, source_dir)
+    parts = [
+        key_violations(cands[t.name].select(t.key), t.key).where(F.col("n") > 1)
+        .select(F.lit(t.name).alias("table_name"), F.col("key_value").cast("bigint"),
+                F.col("n").cast("bigint"))
+        for t in GOLD_TABLES
+    ]
+    return profiling._union(parts)
+
+
+def foreign_key_violations(spark, source_dir):
+    """Non-NULL references of candidate gold rows that have no candidate parent."""
+    from ledgerstack.operators.star import foreign_key_orphans
+
+    cands = _candidates(spark, source_dir)
+    parts = []
+    for t in GOLD_TABLES:
+        for fk in t.foreign_keys:
+            parts.append(
+                foreign_key_orphans(cands[t.name].select(fk.column), fk.column,
+                                    cands[fk.parent].select(fk.parent_column), fk.parent_column)
+                .select(F.lit(t.name).alias("table_name"), F.lit(fk.column).alias("column_name"),
+                        F.col("value").cast("bigint").alias("value"),
+                        F.col("n").cast("bigint").alias("n")))
+    return profiling._union(parts)
+
+
+# -- approximate statistics and analytics --------------------------------------
+
+def approx_distinct_profile(spark, source_dir):
+    """Estimated distinct values of every column of every source table."""
+    return sketches.approx_distinct_profile(_sources(spark, source_dir))
+
+
+def approx_amount_quantiles(spark, source_dir):
+    return sketches.approx_amount_quantiles(gold(spark, source_dir)["FactTransaction"])
+
+
+def approx_daily_active_accounts(spark, source_dir):
+    return sketches.approx_daily_active_accounts(gold(spark, source_dir)["FactTransaction"])
+
+
+def heavy_hitter_accounts(spark, source_dir):
+    return sketches.heavy_hitters(gold(spark, source_dir)["FactTransaction"])
+
+
+def customer_household_groups(spark, source_dir):
+    """Customers grouped into households by shared email or address in a city."""
+    return households.households(landed(spark, source_dir, "customer_db_raw"))
+
+
+def customer_segmentation(spark, source_dir):
+    """Behavioural customer segments from accounts, balances and activity."""
+    g = gold(spark, source_dir)
+    features = scoring.customer_features(g["DimCustomer"], g["DimAccount"], g["FactTransaction"])
+    return scoring.segment_customers(features)
+
+
+def transaction_anomaly_scoring(spark, source_dir):
+    """Per-transaction anomaly score against its own account's history."""
+    g = gold(spark, source_dir)
+    return scoring.score_transactions(g["FactTransaction"], g["DimAccount"])
+
+
+# -- streaming ------------------------------------------------------------------
+
+STREAM = "stream"
+
+
+def _stream_source(spark, source_dir) -> DataFrame:
+    return streaming.read_transaction_stream(spark, source_dir, "src_txn.parquet")
+
+
+def _stream_dir(spark, source_dir, name: str) -> str:
+    return f"{job_warehouse(spark, source_dir).root}/{STREAM}/{name}"
+
+
+def stream_ingest_transactions(spark, source_dir):
+    """Stream src_txn into an append-only silver table of distinct landed rows."""
+    out = _stream_dir(spark, source_dir, "TransactionStream")
+    streaming.ingest(_stream_source(spark, source_dir), f"{out}/data", f"{out}/_checkpoint")
+    return spark.read.parquet(f"{out}/data")
+
+
+def stream_daily_totals(spark, source_dir):
+    """Daily count and gross amount maintained as transactions stream in."""
+    wh = job_warehouse(spark, source_dir)
+    streaming.daily_totals(_stream_source(spark, source_dir), wh, STREAM, "DailyTotals",
+                           _stream_dir(spark, source_dir, "DailyTotals") + "/_checkpoint")
+    return wh.read(STREAM, "DailyTotals")
+
+
+def stream_account_balances(spark, source_dir):
+    """Running deposits, debits and net movement per account from the stream."""
+    wh = job_warehouse(spark, source_dir)
+    streaming.account_balances(_stream_source(spark, source_dir), wh, STREAM, "AccountMovements",
+                               _stream_dir(spark, source_dir, "AccountMovements") + "/_checkpoint")
+    return wh.read(STREAM, "AccountMovements")
+
+
+def stream_quality_counters(spark, source_dir):
+    """Running row and NULL counts of the raw transaction stream."""
+    wh = job_warehouse(spark, source_dir)
+    streaming.quality_counters(_stream_source(spark, source_dir), wh, STREAM, "QualityCounters",
+                               _stream_dir(spark, source_dir, "QualityCounters") + "/_checkpoint")
+    return wh.read(STREAM, "QualityCounters")
+
+
+def stream_fact_merge(spark, source_dir):
+    """Upsert the transaction stream into a fact table, checking keys and references."""
+    g = gold(spark, source_dir)
+    out = _stream_dir(spark, source_dir, "FactStream")
+    streaming.fact_merge(_stream_source(spark, source_dir), f"{out}/data", g["DimAccount"],
+                         g["DimBranch"], f"{out}/_checkpoint")
+    return spark.read.parquet(f"{out}/data")

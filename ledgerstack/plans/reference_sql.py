@@ -1,0 +1,7 @@
+"""Independent SQL statements of what some queries return, for DuckDB over the source tables."""
+
+from __future__ import annotations
+
+
+def all_queries() -> dict[str, str]:
+    return {}

@@ -217,3 +217,25 @@ def daily_refresh(sources: SourceFolder, wh: Warehouse) -> list[LoadResult]:
 
 def empty_findings(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], FINDINGS_DDL)
+
+
+def upsert_fact(wh: Warehouse, batch: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """Merge a batch of new or corrected transactions into the published fact by id.
+
+    The batch (fact columns) must hold one distinct row per TransactionID. The
+    merged table is written as an unpublished version, its account and branch
+    references are checked against ``parents`` (DimAccount, DimBranch), and only
+    then does it replace the published fact. Re-applying a batch gives the same
+    table; a failure leaves the previous fact readable.
+    """
+    from ledgerstack.operators.star import merge_fact_batch, require_parents, require_unique_key
+    from ledgerstack.schemas import FACT_TRANSACTION
+
+    rows = batch.select(FACT_TRANSACTION.column_names).distinct()
+    require_unique_key(rows, FACT_TRANSACTION)
+    merged = merge_fact_batch(wh.read(GOLD, "FactTransaction"), rows)
+    staged = wh.stage(GOLD, "FactTransaction", merged,
+                      sort_within=SORT_WITHIN.get("FactTransaction"))
+    require_parents(wh.spark.read.parquet(staged.path), FACT_TRANSACTION, parents)
+    wh.commit(staged)
+    return wh.read(GOLD, "FactTransaction")
