@@ -24,11 +24,14 @@ def read_csv_feed(spark: SparkSession, path: str | list[str], null_value: str =
 
     The header is read from the files and every column is a string; an empty field
     becomes NULL (``null_value``). Many files or one large file are read in
-    parallel splits; FAILFAST makes a malformed line fail the read.
+    parallel splits; FAILFAST makes a malformed line fail the read. Every file must
+    carry the same header: Spark would bind a differently ordered file by position,
+    so ``enforceSchema=False`` turns such a file into an error instead.
     """
     return (
         spark.read.option("header", True)
         .option("inferSchema", False)
+        .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .option("nullValue", null_value)
         .option("multiLine", False)
