@@ -66,8 +66,15 @@ def build_fact_transaction(transaction_clean: DataFrame) -> DataFrame:
 
     Account and branch keys are not joined in: a lookup of unique keys adds and
     drops no row, so the keys are checked by ``foreign_key_orphans`` instead.
+
+    The de-duplication shuffle is a range partitioning on (TransactionDate,
+    TransactionID): equal rows still meet in one task, and each output file then
+    covers a narrow span of days, so date-range reports skip whole files and row
+    groups by their statistics. The id as second key splits a busy day over many
+    tasks.
     """
-    return _project(transaction_clean.distinct(), FACT_TRANSACTION)
+    ranged = transaction_clean.repartitionByRange("TransactionDate", "TransactionID")
+    return _project(ranged.distinct(), FACT_TRANSACTION)
 
 
 # -- checks -------------------------------------------------------------------
