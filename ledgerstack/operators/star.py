@@ -119,14 +119,41 @@ def require_parents(child: DataFrame, table: Table, parents: dict[str, DataFrame
                 f"{table.name}.{fk.column}: values missing from {fk.parent}: {shown}")
 
 
-def validate_star(tables: dict[str, DataFrame]) -> None:
-    """Check the four gold tables against each other: keys, then foreign keys."""
+def star_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every key and foreign-key breach among the given gold tables, as one DataFrame.
+
+    Columns: table_name, rule (``key`` or ``<column> -> <parent>``), value (text), n.
+    All checks form one plan, so a single job evaluates them.
+    """
+    parts = []
     for t in (DIM_BRANCH, DIM_CUSTOMER, DIM_ACCOUNT, FACT_TRANSACTION):
         if t.name in tables:
-            require_unique_key(tables[t.name], t)
+            parts.append(key_violations(tables[t.name].select(t.key), t.key).select(
+                F.lit(t.name).alias("table_name"), F.lit("key").alias("rule"),
+                F.col("key_value").cast("string").alias("value"), F.col("n").cast("bigint")))
     for t in (DIM_ACCOUNT, FACT_TRANSACTION):
-        if t.name in tables:
-            require_parents(tables[t.name], t, tables)
+        if t.name not in tables:
+            continue
+        for fk in t.foreign_keys:
+            if fk.parent not in tables:
+                continue
+            parts.append(foreign_key_orphans(
+                tables[t.name].select(fk.column), fk.column,
+                tables[fk.parent].select(fk.parent_column), fk.parent_column).select(
+                F.lit(t.name).alias("table_name"), F.lit(f"{fk.column} -> {fk.parent}").alias("rule"),
+                F.col("value").cast("string").alias("value"), F.col("n").cast("bigint")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def validate_star(tables: dict[str, DataFrame]) -> None:
+    """Check the gold tables against each other (keys, then references) in one job."""
+    bad = star_violations(tables).limit(10).collect()
+    if bad:
+        shown = "; ".join(f"{r['table_name']} {r['rule']}: {r['value']} ({r['n']} rows)" for r in bad)
+        raise KeyViolation(f"gold tables break their keys: {shown}")
 
 
 def merge_fact_batch(existing: DataFrame, batch: DataFrame) -> DataFrame:

@@ -92,13 +92,15 @@ def _raise_failures(layer: str, failed: dict[str, BaseException]) -> None:
 def bronze_refresh(sources: SourceFolder, wh: Warehouse) -> list[LoadResult]:
     """Land all eight sources; each bronze table is replaced whole.
 
-    Tables whose load fails keep their previous version; the refresh then fails.
+    The tables that loaded are committed together; tables whose load failed keep
+    their previous version, and the refresh then fails.
     """
     jobs = {
-        spec.bronze: (lambda spec=spec: wh.publish(BRONZE, spec.bronze, land_source(sources, spec)))
+        spec.bronze: (lambda spec=spec: wh.stage(BRONZE, spec.bronze, land_source(sources, spec)))
         for spec in SOURCES
     }
     done, failed = _run_all(jobs)
+    wh.commit(*[done[s.bronze] for s in SOURCES if s.bronze in done])
     _raise_failures(BRONZE, failed)
     return [LoadResult(BRONZE, s.bronze, done[s.bronze].rows) for s in SOURCES]
 
@@ -111,11 +113,12 @@ def build_silver(wh: Warehouse, name: str) -> DataFrame:
 def silver_refresh(wh: Warehouse) -> list[LoadResult]:
     """Rebuild the six silver tables from the published bronze tables."""
     jobs = {
-        t.name: (lambda t=t: wh.publish(SILVER, t.name, build_silver(wh, t.name),
-                                        sort_within=SORT_WITHIN.get(t.name)))
+        t.name: (lambda t=t: wh.stage(SILVER, t.name, build_silver(wh, t.name),
+                                      sort_within=SORT_WITHIN.get(t.name)))
         for t in SILVER_TABLES
     }
     done, failed = _run_all(jobs)
+    wh.commit(*[done[t.name] for t in SILVER_TABLES if t.name in done])
     _raise_failures(SILVER, failed)
     return [LoadResult(SILVER, t.name, done[t.name].rows) for t in SILVER_TABLES]
 
@@ -139,8 +142,9 @@ def gold_refresh(wh: Warehouse) -> list[LoadResult]:
     """Build the star schema, check the four new tables together, then publish all four.
 
     The new tables are written to unpublished versions first and the key and
-    foreign-key checks run on those files (reading only the key columns). If any
-    check fails nothing is published and all previous gold tables stay current.
+    foreign-key checks run on those files (reading only the key columns) as one
+    job. If any check fails nothing is published and all previous gold tables stay
+    current; otherwise the four become current in one commit.
     """
     silver = read_layer(wh, SILVER, [t.name for t in SILVER_TABLES])
     candidates = build_gold(silver)

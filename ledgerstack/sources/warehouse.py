@@ -1,8 +1,10 @@
 """Versioned storage for the bronze, silver and gold tables.
 
-Each table lives under ``<root>/<layer>/<table>/``. A load writes its rows to a
-new version folder (``data/<version>``) and, only after the write and any checks
-succeed, adds a commit record (``_commits/<version>``). Readers take the latest
+Each table's rows live under ``<root>/<layer>/<table>/data/<version>``. A load
+writes a new version folder first; only after the write and any checks succeed
+does a commit add one record per table to the warehouse log
+(``<root>/_log/<commit>``), written by a single Spark job as one file, so the
+tables of one commit become current together. Readers take each table's latest
 committed version, so a failed or interrupted load never changes what readers
 see: the previous table stays readable. Rerunning a load publishes a new version
 with the same rows.
@@ -22,6 +24,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 _COMMIT_SCHEMA = StructType(
     [
+        StructField("layer", StringType()),
+        StructField("name", StringType()),
         StructField("version", StringType()),
         StructField("path", StringType()),
         StructField("rows", LongType()),
@@ -49,12 +53,13 @@ class Staged:
 
 
 class Warehouse:
-    """Layer tables under ``root`` with atomic-per-table publishing."""
+    """Layer tables under ``root``; the tables of one commit become current together."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._current: dict[tuple[str, str], Staged] = {}
+        self._log_loaded = False
 
     def table_dir(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
@@ -78,14 +83,13 @@ class Warehouse:
         return Staged(layer, name, version, path, rows, batch)
 
     def commit(self, *staged: Staged) -> None:
-        """Make staged versions current, one commit record per table."""
+        """Make staged versions current, all in one log record file."""
+        if not staged:
+            return
+        records = [(s.layer, s.name, s.version, s.path, s.rows, s.batch) for s in staged]
+        self.spark.createDataFrame(records, _COMMIT_SCHEMA).coalesce(1).write \
+            .mode("errorifexists").json(f"{self.root}/_log/{new_version()}")
         for s in staged:
-            record = self.spark.createDataFrame(
-                [(s.version, s.path, s.rows, s.batch)], _COMMIT_SCHEMA
-            )
-            record.coalesce(1).write.mode("errorifexists").json(
-                f"{self.table_dir(s.layer, s.name)}/_commits/{s.version}"
-            )
             self._current[(s.layer, s.name)] = s
 
     def publish(self, layer: str, name: str, df: DataFrame, sort_within: list[str] | None = None,
@@ -96,28 +100,31 @@ class Warehouse:
 
     # reading -----------------------------------------------------------------
 
-    def current(self, layer: str, name: str) -> Staged | None:
-        key = (layer, name)
-        if key in self._current:
-            return self._current[key]
-        commits = f"{self.table_dir(layer, name)}/_commits"
+    def _load_log(self) -> None:
+        """Read the commit log once and remember each table's latest version."""
         try:
-            rec = (
-                self.spark.read.schema(_COMMIT_SCHEMA)
-                .option("recursiveFileLookup", True)
-                .json(commits)
-                .orderBy(F.col("version").desc())
-                .first()
-            )
+            log = (self.spark.read.schema(_COMMIT_SCHEMA)
+                   .option("recursiveFileLookup", True).json(f"{self.root}/_log"))
+            latest = (log.groupBy("layer", "name")
+                      .agg(F.max_by(F.struct(*log.columns), F.col("version")).alias("r"))
+                      .select("r.*").collect())
         except Exception as e:
             if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-                return None
-            raise
-        if rec is None:
-            return None
-        s = Staged(layer, name, rec["version"], rec["path"], rec["rows"], rec["batch"])
-        self._current[key] = s
-        return s
+                latest = []
+            else:
+                raise
+        for rec in latest:
+            key = (rec["layer"], rec["name"])
+            known = self._current.get(key)
+            if known is None or known.version < rec["version"]:
+                self._current[key] = Staged(rec["layer"], rec["name"], rec["version"], rec["path"],
+                                            rec["rows"], rec["batch"])
+        self._log_loaded = True
+
+    def current(self, layer: str, name: str) -> Staged | None:
+        if (layer, name) not in self._current and not self._log_loaded:
+            self._load_log()
+        return self._current.get((layer, name))
 
     def exists(self, layer: str, name: str) -> bool:
         return self.current(layer, name) is not None
@@ -131,3 +138,4 @@ class Warehouse:
     def forget(self) -> None:
         """Drop cached versions so the next read looks up the latest commits again."""
         self._current.clear()
+        self._log_loaded = False
