@@ -42,11 +42,11 @@ QUALITY = "quality"
 MAX_CONCURRENT_LOADS = 4
 
 # How each published table is laid out inside its files: sorted on the column
-# later reads filter on, so Parquet row-group statistics can skip data.
-SORT_WITHIN = {
-    "FactTransaction": ["TransactionDate"],
-    "TransactionClean": ["TransactionID"],
-}
+# later reads filter or join on (the fact on its date, every other table on its
+# key), so Parquet row-group statistics can skip data. Sorting is within each
+# task's output only; it adds no shuffle.
+SORT_WITHIN = {t.name: [t.key] for t in SILVER_TABLES + GOLD_TABLES}
+SORT_WITHIN["FactTransaction"] = ["TransactionDate"]
 
 
 class RefreshError(RuntimeError):
@@ -60,6 +60,21 @@ class LoadResult:
     rows: int
 
 
+def define_tables(wh: Warehouse, layers: tuple[str, ...] = (BRONZE, SILVER, GOLD)) -> list[str]:
+    """Publish an empty, typed table for every described table of ``layers`` not yet present.
+
+    Gives readers a table with the declared schema before the first load.
+    """
+    from ledgerstack.schemas import ALL_TABLES
+
+    created = []
+    for t in ALL_TABLES.values():
+        if t.layer in layers and not wh.exists(t.layer, t.name):
+            created.append(wh.stage(t.layer, t.name, wh.spark.createDataFrame([], t.schema)))
+    wh.commit(*created)
+    return [s.name for s in created]
+
+
 def land_source(sources: SourceFolder, spec: SourceSpec) -> DataFrame:
     """The landed (bronze) form of one source table."""
     df = sources.read(spec.source)

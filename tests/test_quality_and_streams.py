@@ -65,3 +65,24 @@ def test_streams_resume_without_double_counting(spark, tmp_path):
     assert acct == [(10, 2, 5, 7, -2), (11, 1, 0, 0, 0)]
     qc = {(r.metric, r.column_name): r.n for r in wh.read("stream", "qc").collect()}
     assert qc[("rows", None)] == 6 and qc[("nulls", "account_id")] == 1 and qc[("nulls", "amount")] == 1
+
+
+def test_repeated_key_rows_lists_each_surplus_row(spark):
+    from ledgerstack.operators.quality import repeated_key_rows
+
+    df = spark.createDataFrame([(1, "a"), (1, "b"), (1, "b"), (2, "c"), (None, "x"), (None, "y")],
+                               "id bigint, v string")
+    got = sorted((tuple(r) for r in repeated_key_rows(df, "id").collect()), key=repr)
+    assert got == sorted([(1, "b"), (1, "b"), (None, "y")], key=repr)
+
+
+def test_define_tables_creates_empty_typed_tables(spark, tmp_path):
+    from ledgerstack.plans.refresh import define_tables
+    from ledgerstack.schemas import ALL_TABLES
+
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    created = define_tables(wh)
+    assert len(created) == len(ALL_TABLES)
+    fact = wh.read("gold", "FactTransaction")
+    assert fact.count() == 0 and fact.schema == ALL_TABLES["FactTransaction"].schema
+    assert define_tables(wh) == []
