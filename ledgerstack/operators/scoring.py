@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerstack.functions.text import credit, fold
@@ -128,3 +128,43 @@ def score_transactions(fact: DataFrame, dim_account: DataFrame) -> DataFrame:
             (F.col("Amount") / F.nullif(F.abs(F.col("Balance")), F.lit(0))).alias("BalanceShare"),
         )
     )
+
+
+# Transactions whose id neighbours (ids arrive in ascending order) are this many
+# days later are reported as back-dated; neighbours are this many ids each side.
+BACKDATED_MIN_DAYS = 2
+NEIGHBOURS = 10
+ID_BLOCK = 100_000
+
+
+def _epoch():
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def backdated_transactions(fact: DataFrame, min_days: int = BACKDATED_MIN_DAYS,
+                           neighbours: int = NEIGHBOURS, id_block: int = ID_BLOCK) -> DataFrame:
+    """Transactions dated well before the transactions booked around them.
+
+    Ids rise in arrival order, so a transaction's neighbours by id were booked at
+    about the same time. The typical date of the ``neighbours`` ids on each side
+    (their median, excluding the row itself) is compared with the row's own date;
+    rows at least ``min_days`` earlier are listed with the gap in days. The id
+    order is windowed within fixed blocks of ``id_block`` ids, so no window holds
+    more than one block and the work spreads over many tasks.
+    """
+    dated = fact.where(F.col("TransactionDate").isNotNull()).select(
+        "TransactionID", "AccountID", "TransactionDate", "Amount", "TransactionType",
+        F.floor(F.col("TransactionID") / F.lit(id_block)).alias("_block"),
+        F.timestamp_diff("MICROSECOND", _epoch(), F.col("TransactionDate")).alias("_t"))
+    by_id = Window.partitionBy("_block").orderBy("TransactionID")
+    before = by_id.rowsBetween(-neighbours, -1)
+    after = by_id.rowsBetween(1, neighbours)
+    around = F.concat(F.collect_list("_t").over(before), F.collect_list("_t").over(after))
+    with_median = dated.withColumn("_around", around).where(F.size("_around") > 0).withColumn(
+        "_sorted", F.array_sort("_around")).withColumn(
+        "_median", F.element_at("_sorted", (F.floor(F.size("_sorted") / 2) + 1).cast("int")))
+    gap = (F.col("_median") - F.col("_t")) / F.lit(86_400_000_000)
+    return with_median.where(gap >= F.lit(min_days)).select(
+        "TransactionID", "AccountID", "TransactionDate", "Amount", "TransactionType",
+        F.timestamp_add("MICROSECOND", F.col("_median"), _epoch()).alias("NeighbourDate"),
+        F.round(gap, 2).alias("DaysBack"))

@@ -470,6 +470,17 @@ def customer_segmentation(spark, source_dir):
     return scoring.segment_customers(features)
 
 
+def dormant_account_activity(spark, source_dir):
+    """Activity on dormant or closed accounts."""
+    g = gold(spark, source_dir)
+    return reports.dormant_account_activity(g["DimAccount"], g["FactTransaction"])
+
+
+def backdated_transactions(spark, source_dir):
+    """Transactions dated days before the transactions booked around them."""
+    return scoring.backdated_transactions(gold(spark, source_dir)["FactTransaction"])
+
+
 def transaction_anomaly_scoring(spark, source_dir):
     """Per-transaction anomaly score against its own account's history."""
     g = gold(spark, source_dir)

@@ -452,7 +452,17 @@ SELECT 'gold', 'DimAccount', count(*) FROM dim_account UNION ALL
 SELECT 'gold', 'FactTransaction', count(*) FROM fact
 """)
 
+DORMANT_ACCOUNT_ACTIVITY = with_layers("""
+SELECT a.AccountID, a.CustomerID, a.Status, a.DateOpened, CAST(count(*) AS BIGINT) AS Transactions,
+       CAST(sum(f.Amount) AS BIGINT) AS GrossAmount, min(f.TransactionDate) AS FirstTransactionDate,
+       max(f.TransactionDate) AS LastTransactionDate
+FROM dim_account a JOIN fact f ON f.AccountID = a.AccountID
+WHERE lower(rtrim(a.Status)) IN ('dormant', 'closed')
+GROUP BY a.AccountID, a.CustomerID, a.Status, a.DateOpened
+""")
+
 QUERIES = {
+    "dormant_account_activity": DORMANT_ACCOUNT_ACTIVITY,
     "daily_transaction_report": DAILY_TRANSACTION_REPORT,
     "daily_totals_by_branch": DAILY_TOTALS_BY_BRANCH,
     "daily_credit_debit_totals": DAILY_CREDIT_DEBIT_TOTALS,

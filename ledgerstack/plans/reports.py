@@ -322,3 +322,26 @@ def portfolio_by_account_type(dim_account: DataFrame) -> DataFrame:
         F.min("DateOpened").alias("FirstOpened"),
         F.max("DateOpened").alias("LastOpened"),
     )
+
+
+INACTIVE_STATUSES = ("dormant", "closed")
+
+
+def dormant_account_activity(dim_account: DataFrame, fact: DataFrame) -> DataFrame:
+    """Activity booked on accounts whose status is dormant or closed (compared loosely).
+
+    One row per such account with at least one fact row: its status and opening
+    date, the number of transactions, their gross amount, and the first and last
+    transaction times. The fact is summed per account before the join.
+    """
+    per_account = fact.where(F.col("AccountID").isNotNull()).groupBy("AccountID").agg(
+        F.count(F.lit(1)).alias("Transactions"),
+        F.sum(F.col("Amount").cast("bigint")).alias("GrossAmount"),
+        F.min("TransactionDate").alias("FirstTransactionDate"),
+        F.max("TransactionDate").alias("LastTransactionDate"),
+    )
+    inactive = dim_account.where(fold("Status").isin(*INACTIVE_STATUSES)).select(
+        "AccountID", "CustomerID", "Status", "DateOpened")
+    return inactive.join(per_account, "AccountID", "inner").select(
+        "AccountID", "CustomerID", "Status", "DateOpened", "Transactions", "GrossAmount",
+        "FirstTransactionDate", "LastTransactionDate")

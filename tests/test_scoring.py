@@ -41,3 +41,19 @@ def test_segments_separate_distinct_behaviours(spark):
     assert len(seg) == 40
     assert len({seg[c] for c in range(1, 21)}) == 1 and len({seg[c] for c in range(21, 41)}) == 1
     assert seg[1] != seg[21]
+
+
+def test_backdated_rows_are_found(spark):
+    from ledgerstack.operators.scoring import backdated_transactions
+
+    rows = []
+    for i in range(300):
+        when = T0 + dt.timedelta(hours=3 * i)
+        if i in (50, 120, 121, 299):
+            when -= dt.timedelta(days=30)  # booked late, dated a month back
+        rows.append((1000 + i, 7, 1, when, 10, "Payment"))
+    rows.append((5000, 7, 1, None, 10, "Payment"))
+    got = {r.TransactionID: r.DaysBack for r in
+           backdated_transactions(spark.createDataFrame(rows, FACT), id_block=100).collect()}
+    assert set(got) == {1050, 1120, 1121, 1299}
+    assert all(29 <= d <= 31 for d in got.values())
