@@ -65,10 +65,12 @@ def connected_components(edges: DataFrame, checkpoint_every: int = CHECKPOINT_EV
         jumped = hooked.join(
             hooked.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left"
         ).select("node", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        if rnd % checkpoint_every == 0:
-            jumped = jumped.checkpoint()
+        # keep this round's labels: a reliable checkpoint every few rounds cuts the
+        # lineage, otherwise they are cached for the convergence check and next round
+        jumped = jumped.checkpoint() if rnd % checkpoint_every == 0 else jumped.persist()
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "node") \
             .where(F.col("label") != F.col("old")).limit(1).count()
+        labels.unpersist()
         labels = jumped
         if changed == 0:
             return labels
