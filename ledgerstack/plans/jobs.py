@@ -537,4 +537,4 @@ def stream_fact_merge(spark, source_dir):
     out = _stream_dir(spark, source_dir, "FactStream")
     streaming.fact_merge(_stream_source(spark, source_dir), f"{out}/data", g["DimAccount"],
                          g["DimBranch"], f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/data")
+    return streaming.read_fact(spark, f"{out}/data")

@@ -28,6 +28,12 @@ from ledgerstack.operators.star import KeyViolation, foreign_key_orphans
 from ledgerstack.schemas import FACT_TRANSACTION, TRANSACTION_CLEAN, TRANSACTION_DB_RAW
 from ledgerstack.sources.warehouse import Warehouse
 
+# The streamed fact is stored in blocks of TransactionID, so a batch's ids prune
+# the fact to the blocks they fall in when the batch is checked and merged.
+ID_BLOCK = 1_000_000
+BLOCK_COLUMN = "IdBlock"
+MAX_PRUNED_BLOCKS = 1_000
+
 SOURCE_SCHEMA = ("transaction_id bigint, account_id bigint, transaction_date timestamp_ntz, "
                  "amount int, transaction_type string, branch_id bigint")
 
@@ -146,9 +152,18 @@ def _merge_checked(rows: DataFrame, fact_path: str, dim_account: DataFrame,
     if repeated:
         raise KeyViolation(f"TransactionID {repeated[0]['TransactionID']} has conflicting rows")
     try:
-        existing = spark.read.parquet(fact_path)
+        stored = spark.read.parquet(fact_path)
     except Exception:
-        existing = None
+        stored = None
+    existing = None
+    if stored is not None:
+        # the batch's id blocks (a few, since ids rise in arrival order) prune the fact's
+        # partitions; a batch spanning more blocks than the bound reads the whole fact
+        blocks = [r[0] for r in rows.select((F.col("TransactionID") / ID_BLOCK).cast("bigint"))
+                  .distinct().limit(MAX_PRUNED_BLOCKS + 1).collect()]
+        pruned = stored.where(F.col(BLOCK_COLUMN).isin(blocks)) \
+            if len(blocks) <= MAX_PRUNED_BLOCKS else stored
+        existing = pruned.drop(BLOCK_COLUMN)
     if existing is not None:
         same_id = rows.alias("b").join(existing.alias("f"), "TransactionID")
         differs = None
@@ -165,7 +180,13 @@ def _merge_checked(rows: DataFrame, fact_path: str, dim_account: DataFrame,
             raise KeyViolation(f"{column} {orphan[0]['value']} has no dimension row")
     new = rows if existing is None else rows.join(existing.select("TransactionID"),
                                                   "TransactionID", "left_anti")
-    new.write.mode("append").parquet(fact_path)
+    new.withColumn(BLOCK_COLUMN, (F.col("TransactionID") / ID_BLOCK).cast("bigint")) \
+        .write.mode("append").partitionBy(BLOCK_COLUMN).parquet(fact_path)
+
+
+def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
+    """The streamed fact in fact columns."""
+    return spark.read.parquet(fact_path).select(FACT_TRANSACTION.column_names)
 
 
 def fact_merge(raw: DataFrame, fact_path: str, dim_account: DataFrame, dim_branch: DataFrame,

@@ -86,3 +86,31 @@ def test_define_tables_creates_empty_typed_tables(spark, tmp_path):
     fact = wh.read("gold", "FactTransaction")
     assert fact.count() == 0 and fact.schema == ALL_TABLES["FactTransaction"].schema
     assert define_tables(wh) == []
+
+
+def test_stream_fact_merge_resumes_and_rejects_conflicts(spark, tmp_path):
+    import pytest
+
+    src = tmp_path / "incoming"
+    src.mkdir()
+    t = dt.datetime(2024, 3, 1, 10, 0, 0)
+    acc = spark.createDataFrame([(10,), (11,)], "AccountID bigint")
+    br = spark.createDataFrame([(1,)], "BranchID bigint")
+    fact = str(tmp_path / "fact")
+
+    def run():
+        raw = streaming.read_transaction_stream(spark, str(src), "*.parquet")
+        streaming.fact_merge(raw, fact, acc, br, str(tmp_path / "ck"))
+
+    _write(spark, str(src), "a.parquet", [(1, 10, t, 5, "Deposit", 1), (1, 10, t, 5, "Deposit", 1),
+                                          (2, None, t, 7, "Payment", None)])
+    run()
+    _write(spark, str(src), "b.parquet", [(1, 10, t, 5, "Deposit", 1), (3, 11, t, 1, None, 1)])
+    run()
+    run()
+    rows = sorted(tuple(r) for r in streaming.read_fact(spark, fact).collect())
+    assert [r[0] for r in rows] == [1, 2, 3]
+    _write(spark, str(src), "c.parquet", [(3, 11, t, 2, None, 1)])  # same id, other amount
+    with pytest.raises(Exception):
+        run()
+    assert sorted(tuple(r) for r in streaming.read_fact(spark, fact).collect()) == rows
