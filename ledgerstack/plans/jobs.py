@@ -34,7 +34,7 @@ from ledgerstack.session import application_id, shared_folder
 from ledgerstack.sources.catalog import SOURCE_BY_BRONZE, SOURCES, TRANSACTION_SOURCES, SourceFolder
 from ledgerstack.sources.warehouse import Warehouse
 
-# The reference example range of the daily report and the default size of the top list.
+# Default daily report range (18 to 20 January 2024) and default size of the top list.
 DAILY_REPORT_START = "2024-01-18"
 DAILY_REPORT_END = "2024-01-20"
 TOP_ACCOUNTS_K = 100

@@ -3,8 +3,8 @@
 import pytest
 
 from ledgerstack.plans import jobs
-from ledgerstack.plans.reference_sql import all_queries
-from tests.oracle import diff, duckdb_rows
+from ledgerstack.plans.duckdb_sql import all_queries
+from tests.duckdb_check import diff, duckdb_rows
 
 SQL = all_queries()
 
