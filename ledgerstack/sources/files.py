@@ -7,6 +7,7 @@ until landing converts it under the warehouse's rules.
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import re
 import zipfile
@@ -75,8 +76,48 @@ def _number_text(v: str) -> str:
     return v
 
 
+# Built-in number formats that display dates or times (ECMA-376 part 1, 18.8.30).
+_BUILTIN_DATE_FORMATS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
+_EPOCH_1900 = dt.datetime(1899, 12, 30)
+_EPOCH_1904 = dt.datetime(1904, 1, 1)
+
+
+def _date_styles(zf: zipfile.ZipFile) -> set[int]:
+    """Indexes of cell styles whose number format shows a date or time."""
+    if "xl/styles.xml" not in zf.namelist():
+        return set()
+    styles = ET.fromstring(zf.read("xl/styles.xml"))
+    custom = {}
+    for nf in styles.iterfind("m:numFmts/m:numFmt", _NS):
+        code = re.sub(r'"[^"]*"|\[[^\]]*\]', "", nf.get("formatCode", "")).lower()
+        custom[int(nf.get("numFmtId"))] = bool(re.search(r"[dmyhs]", code))
+    out = set()
+    for i, xf in enumerate(styles.iterfind("m:cellXfs/m:xf", _NS)):
+        fmt = int(xf.get("numFmtId", "0"))
+        if fmt in _BUILTIN_DATE_FORMATS or custom.get(fmt, False):
+            out.add(i)
+    return out
+
+
+def _uses_1904(zf: zipfile.ZipFile) -> bool:
+    pr = ET.fromstring(zf.read("xl/workbook.xml")).find("m:workbookPr", _NS)
+    return pr is not None and pr.get("date1904") in ("1", "true")
+
+
+def _serial_text(v: str, epoch: dt.datetime) -> str:
+    """A date serial number as 'yyyy-MM-dd HH:mm:ss', rounded to the second."""
+    moment = epoch + dt.timedelta(days=float(v))
+    return (moment + dt.timedelta(microseconds=500_000)).replace(microsecond=0) \
+        .strftime("%Y-%m-%d %H:%M:%S")
+
+
 def workbook_rows(content: bytes) -> list[list[str | None]]:
-    """Decode the first sheet of an .xlsx workbook into rows of text cells."""
+    """Decode the first sheet of an .xlsx workbook into rows of text cells.
+
+    Shared and inline strings are resolved, skipped cells are NULL, whole numbers
+    stored as floats become digits, and numbers in a date-formatted cell become
+    'yyyy-MM-dd HH:mm:ss' text in the workbook's own date system (1900 or 1904).
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         shared: list[str] = []
         if "xl/sharedStrings.xml" in zf.namelist():
@@ -84,6 +125,8 @@ def workbook_rows(content: bytes) -> list[list[str | None]]:
             for si in sst.findall("m:si", _NS):
                 shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
         sheet = ET.fromstring(zf.read(_first_sheet_path(zf)))
+        date_styles = _date_styles(zf)
+        epoch = _EPOCH_1904 if _uses_1904(zf) else _EPOCH_1900
     rows: list[list[str | None]] = []
     for row in sheet.iterfind("m:sheetData/m:row", _NS):
         cells: dict[int, str | None] = {}
@@ -101,6 +144,8 @@ def workbook_rows(content: bytes) -> list[list[str | None]]:
                     value = shared[int(v.text)]
                 elif kind in ("str", "b", "e"):
                     value = v.text
+                elif int(c.get("s", "0")) in date_styles:
+                    value = _serial_text(v.text, epoch)
                 else:
                     value = _number_text(v.text)
             cells[idx] = value

@@ -48,8 +48,11 @@ def _col(i):
     return chr(ord("A") + i)
 
 
-def write_workbook(path, rows, shared=True):
-    """A minimal .xlsx: first sheet, shared or inline strings, numbers stored as 1.0."""
+def write_workbook(path, rows, shared=True, date1904=False):
+    """A minimal .xlsx: first sheet, shared or inline strings, numbers stored as 1.0.
+
+    A value given as ("date", serial) is a number in a date-formatted cell.
+    """
     strings, cells_xml = [], []
     for r, row in enumerate(rows, start=1):
         cells = []
@@ -57,7 +60,9 @@ def write_workbook(path, rows, shared=True):
             ref = f"{_col(c)}{r}"
             if v is None:
                 continue
-            if isinstance(v, float):
+            if isinstance(v, tuple):
+                cells.append(f'<c r="{ref}" s="1"><v>{v[1]}</v></c>')
+            elif isinstance(v, float):
                 cells.append(f'<c r="{ref}"><v>{v}</v></c>')
             elif shared:
                 strings.append(v)
@@ -69,7 +74,10 @@ def write_workbook(path, rows, shared=True):
     rel = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
     with zipfile.ZipFile(path, "w") as z:
         z.writestr("[Content_Types].xml", "<Types/>")
-        z.writestr("xl/workbook.xml", f'<workbook {ns} {rel}><sheets><sheet name="S" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        pr = '<workbookPr date1904="1"/>' if date1904 else ""
+        z.writestr("xl/workbook.xml", f'<workbook {ns} {rel}>{pr}<sheets><sheet name="S" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        z.writestr("xl/styles.xml", f'<styleSheet {ns}><numFmts count="1"><numFmt numFmtId="164" formatCode="yyyy-mm-dd hh:mm:ss"/></numFmts>'
+                   '<cellXfs count="2"><xf numFmtId="0"/><xf numFmtId="164"/></cellXfs></styleSheet>')
         z.writestr("xl/_rels/workbook.xml.rels",
                    '<Relationships><Relationship Id="rId1" Target="worksheets/sheet1.xml"/></Relationships>')
         z.writestr("xl/worksheets/sheet1.xml", f'<worksheet {ns}><sheetData>{"".join(cells_xml)}</sheetData></worksheet>')
@@ -90,3 +98,14 @@ def test_workbook_feed_round_trip(spark, tmp_path):
     assert [g[:2] for g in got] == [(1, 100), (2, 101)]
     assert got[0][3:] == (300, "Deposit", 1)
     assert got[1][3:] == (None, None, 2)
+
+
+def test_workbook_date_serials_in_both_date_systems(spark, tmp_path):
+    folder = tmp_path / "serials"
+    folder.mkdir()
+    # 45353.5 days after 1899-12-30 is 2024-03-02 12:00; the 1904 system counts 1462 days fewer
+    write_workbook(folder / "a.xlsx", [HEADER, ["1", "100", ("date", 45353.5), "300", "Deposit", "1"]])
+    write_workbook(folder / "b.xlsx", [HEADER, ["2", "100", ("date", 43891.5), "300", "Deposit", "1"]],
+                   date1904=True)
+    text = read_workbook_feed(spark, str(folder), HEADER)
+    assert sorted(r.transaction_date for r in text.collect()) == ["2024-03-02 12:00:00"] * 2
