@@ -88,7 +88,8 @@ def land_text_table(df: DataFrame, table: Table, date_format: str) -> DataFrame:
 def land_typed_table(df: DataFrame, table: Table) -> DataFrame:
     """Copy a typed extract into ``table``: cast to declared types, round times, check rules.
 
-    Casts run in ANSI mode, so a value that does not fit its declared type fails.
+    A non-NULL value that does not fit its declared type fails the load, whatever
+    the session's ANSI setting.
     """
     bound = bind_by_name(df, table)
     cols = []
@@ -97,10 +98,12 @@ def land_typed_table(df: DataFrame, table: Table) -> DataFrame:
         if cell is None:
             cols.append(F.lit(None).cast(spec.type).alias(spec.name))
             continue
-        value = cell.cast(spec.type)
+        value = cell.try_cast(spec.type)
+        failures = [(cell.isNotNull() & value.isNull(),
+                     _message(table, spec.name, "does not fit its type", cell))]
         if spec.type == "timestamp_ntz":
             value = round_to_second(value)
-        failures = [(c, _message(table, spec.name, r, cell)) for c, r in _rules(table, spec.name, value)]
+        failures += [(c, _message(table, spec.name, r, cell)) for c, r in _rules(table, spec.name, value)]
         cols.append(_guard(value, failures).cast(spec.type).alias(spec.name))
     return df.select(cols)
 

@@ -97,3 +97,15 @@ def test_removing_parent_with_children_succeeds(spark, tmp_path):
     })
     out = {r.table_name: r.rows for r in rf.daily_refresh(SourceFolder(spark, src), wh)}
     assert out["DimAccount"] == 4 and out["FactTransaction"] == 6
+
+
+def test_typed_value_out_of_range_fails(spark):
+    from ledgerstack.operators.landing import land_typed_table
+    from ledgerstack.schemas import ACCOUNT_DB_RAW
+
+    df = spark.createDataFrame([(1, 3_000_000_000)], "account_id bigint, balance bigint")
+    with pytest.raises(Exception):
+        land_typed_table(df, ACCOUNT_DB_RAW).collect()
+    ok = land_typed_table(spark.createDataFrame([(1, 5)], "account_id bigint, balance bigint"),
+                          ACCOUNT_DB_RAW).collect()
+    assert ok[0].balance == 5 and ok[0].status is None
