@@ -96,3 +96,11 @@ def test_daily_active_accounts_and_heavy_hitters(spark, small):
     expected = {a for a, c in counts.items() if a is not None and c / total >= 0.01}
     assert set(hitters) == expected
     assert all(abs(hitters[a] - counts[a] / total) < 1e-12 for a in hitters)
+
+
+def test_distinct_profile_lists_columns_of_empty_tables(spark):
+    empty = spark.createDataFrame([], "a bigint, b string")
+    full = spark.createDataFrame([(1, None), (2, None), (2, None)], "a bigint, b string")
+    got = {(r.table_name, r.column_name): r.distinct_estimate
+           for r in sketches.approx_distinct_profile({"e": empty, "f": full}).collect()}
+    assert got == {("e", "a"): 0.0, ("e", "b"): 0.0, ("f", "a"): 2.0, ("f", "b"): 0.0}
