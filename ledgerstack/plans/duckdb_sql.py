@@ -461,7 +461,48 @@ WHERE lower(rtrim(a.Status)) IN ('dormant', 'closed')
 GROUP BY a.AccountID, a.CustomerID, a.Status, a.DateOpened
 """)
 
+def _findings_sql(tables, sources: dict[str, str]) -> str:
+    """Findings (row_count, nulls, duplicate_pk, uppercase_issues, fk_issues) over CTE tables."""
+    parts = []
+    for t in tables:
+        src = sources[t.name]
+        parts.append(f"SELECT '{t.name}' AS table_name, 'row_count' AS check_name, "
+                     f"CAST(NULL AS VARCHAR) AS column_name, CAST(NULL AS VARCHAR) AS value, "
+                     f"CAST(count(*) AS BIGINT) AS n FROM {src}")
+        for c in t.column_names:
+            parts.append(f"SELECT * FROM (SELECT '{t.name}', 'nulls', '{c}', CAST(NULL AS VARCHAR), "
+                         f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS n FROM {src}) WHERE n > 0")
+        parts.append(f"SELECT '{t.name}', 'duplicate_pk', '{t.key}', CAST({t.key} AS VARCHAR), "
+                     f"CAST(count(*) - 1 AS BIGINT) FROM {src} GROUP BY {t.key} HAVING count(*) > 1")
+        for c in t.upper:
+            parts.append(f"SELECT '{t.name}', 'uppercase_issues', '{c}', {c}, CAST(count(*) AS BIGINT) "
+                         f"FROM {src} WHERE {c} IS NOT NULL AND {c} <> upper(replace({c}, 'ß', 'ss')) "
+                         f"GROUP BY {c}")
+        for fk in t.foreign_keys:
+            parent = sources[fk.parent]
+            parts.append(f"SELECT '{t.name}', 'fk_issues', '{fk.column}', CAST({fk.column} AS VARCHAR), "
+                         f"CAST(count(*) AS BIGINT) FROM {src} x WHERE NOT EXISTS (SELECT 1 FROM {parent} p "
+                         f"WHERE p.{fk.parent_column} = x.{fk.column}) GROUP BY {fk.column}")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _quality_sql() -> tuple[str, str]:
+    from ledgerstack.schemas import GOLD_TABLES, SILVER_TABLES
+
+    silver_src = {"TransactionClean": "transaction_clean", "AccountClean": "account_clean",
+                  "CustomerClean": "customer_clean", "BranchClean": "branch_clean",
+                  "CityClean": "city_clean", "StateClean": "state_clean"}
+    gold_src = {"DimBranch": "dim_branch", "DimCustomer": "dim_customer",
+                "DimAccount": "dim_account", "FactTransaction": "fact"}
+    return (with_layers(_findings_sql(SILVER_TABLES, silver_src)),
+            with_layers(_findings_sql(GOLD_TABLES, gold_src)))
+
+
+SILVER_QUALITY_REPORT, GOLD_QUALITY_REPORT = _quality_sql()
+
 QUERIES = {
+    "silver_quality_report": SILVER_QUALITY_REPORT,
+    "gold_quality_report": GOLD_QUALITY_REPORT,
     "dormant_account_activity": DORMANT_ACCOUNT_ACTIVITY,
     "daily_transaction_report": DAILY_TRANSACTION_REPORT,
     "daily_totals_by_branch": DAILY_TOTALS_BY_BRANCH,
