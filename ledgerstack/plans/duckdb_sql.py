@@ -500,7 +500,24 @@ def _quality_sql() -> tuple[str, str]:
 
 SILVER_QUALITY_REPORT, GOLD_QUALITY_REPORT = _quality_sql()
 
+FEED_CONFLICTS = with_layers("""
+SELECT v.transaction_id, v.versions, f.feeds, v.differing_columns
+FROM (SELECT transaction_id, CAST(count(*) AS BIGINT) AS versions,
+             list_sort(list_filter([
+      CASE WHEN count(DISTINCT account_id) > 1 OR (count(account_id) > 0 AND count(account_id) < count(*)) THEN 'account_id' END,
+      CASE WHEN count(DISTINCT amount) > 1 OR (count(amount) > 0 AND count(amount) < count(*)) THEN 'amount' END,
+      CASE WHEN count(DISTINCT branch_id) > 1 OR (count(branch_id) > 0 AND count(branch_id) < count(*)) THEN 'branch_id' END,
+      CASE WHEN count(DISTINCT transaction_date) > 1 OR (count(transaction_date) > 0 AND count(transaction_date) < count(*)) THEN 'transaction_date' END,
+      CASE WHEN count(DISTINCT transaction_type) > 1 OR (count(transaction_type) > 0 AND count(transaction_type) < count(*)) THEN 'transaction_type' END], lambda x: x IS NOT NULL)) AS differing_columns
+      FROM (SELECT DISTINCT transaction_id, account_id, transaction_date, amount, transaction_type, branch_id
+            FROM txn_stack)
+      GROUP BY transaction_id HAVING count(*) > 1) v
+JOIN (SELECT transaction_id, list_sort(list_distinct(list(feed))) AS feeds FROM txn_stack GROUP BY 1) f
+  ON f.transaction_id = v.transaction_id
+""")
+
 QUERIES = {
+    "feed_conflicts": FEED_CONFLICTS,
     "silver_quality_report": SILVER_QUALITY_REPORT,
     "gold_quality_report": GOLD_QUALITY_REPORT,
     "dormant_account_activity": DORMANT_ACCOUNT_ACTIVITY,

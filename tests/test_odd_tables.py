@@ -15,7 +15,7 @@ RUNS_ON_CONFLICTS = [
     "ingest_csv_transactions", "ingest_excel_transactions", "ingest_db_transactions",
     "null_profile", "not_null_violations", "duplicate_key_report", "uppercase_violations",
     "orphan_key_report", "length_limit_violations", "spelling_variants_report",
-    "feed_overlap_reconciliation", "primary_key_violations", "foreign_key_violations",
+    "feed_overlap_reconciliation", "feed_conflicts", "primary_key_violations", "foreign_key_violations",
     "stream_ingest_transactions", "stream_daily_totals", "stream_account_balances",
 ]
 
