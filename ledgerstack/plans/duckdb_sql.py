@@ -516,7 +516,29 @@ JOIN (SELECT transaction_id, list_sort(list_distinct(list(feed))) AS feeds FROM
   ON f.transaction_id = v.transaction_id
 """)
 
+CUSTOMER_HOUSEHOLD_GROUPS = """
+WITH RECURSIVE keys AS (
+  SELECT DISTINCT customer_id AS id, 'e:' || lower(trim(email)) AS k FROM src_customer WHERE email IS NOT NULL
+  UNION
+  SELECT DISTINCT customer_id, 'a:' || CAST(city_id AS VARCHAR) || ':' || upper(replace(trim(address), 'ß', 'ss'))
+  FROM src_customer WHERE address IS NOT NULL AND city_id IS NOT NULL),
+roots AS (SELECT k, min(id) AS root FROM keys GROUP BY k),
+links AS (
+  SELECT DISTINCT keys.id AS a, roots.root AS b FROM keys JOIN roots USING (k) WHERE keys.id <> roots.root
+  UNION
+  SELECT DISTINCT roots.root, keys.id FROM keys JOIN roots USING (k) WHERE keys.id <> roots.root),
+reach(node, label) AS (
+  SELECT a, a FROM links
+  UNION
+  SELECT links.b, reach.label FROM reach JOIN links ON reach.node = links.a),
+households AS (SELECT node, min(label) AS label FROM reach GROUP BY node)
+SELECT node AS CustomerID, label AS HouseholdID,
+       CAST(count(*) OVER (PARTITION BY label) AS BIGINT) AS HouseholdSize
+FROM households
+"""
+
 QUERIES = {
+    "customer_household_groups": CUSTOMER_HOUSEHOLD_GROUPS,
     "feed_conflicts": FEED_CONFLICTS,
     "silver_quality_report": SILVER_QUALITY_REPORT,
     "gold_quality_report": GOLD_QUALITY_REPORT,
