@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TXN_COLUMNS = ["transaction_id", "account_id", "transaction_date", "amount", "transaction_type",
@@ -25,13 +25,23 @@ def tag_feeds(feeds: dict[str, DataFrame]) -> DataFrame:
 
 
 def distinct_versions(tagged: DataFrame) -> DataFrame:
-    """One row per distinct transaction row: its values, landed rows and feeds holding it."""
+    """One row per distinct transaction row: its values, landed rows and a flag per feed.
+
+    Plain counts and maxima only, so the grouping stays in generated code and
+    combines map-side.
+    """
     return tagged.groupBy(*TXN_COLUMNS).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.collect_set("feed").alias("feeds"),
+        *[F.max(F.col("feed") == F.lit(f)).alias(f"in_{f}") for f in FEEDS],
     )
 
 
+def _feed_names() -> Column:
+    """Sorted names of the feeds whose flag is set."""
+    names = F.array(*[F.when(F.col(f"in_{f}"), F.lit(f)) for f in sorted(FEEDS)])
+    return F.filter(names, lambda x: x.isNotNull())
+
+
 def feed_conflicts(tagged: DataFrame) -> DataFrame:
     """Transaction ids with two or more distinct landed rows.
 
@@ -43,13 +53,13 @@ def feed_conflicts(tagged: DataFrame) -> DataFrame:
     value_cols = [c for c in TXN_COLUMNS if c != "transaction_id"]
     per_id = versions.groupBy("transaction_id").agg(
         F.count(F.lit(1)).alias("versions"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("feeds")))).alias("feeds"),
+        *[F.max(f"in_{f}").alias(f"in_{f}") for f in FEEDS],
         *[F.min(c).alias(f"_min_{c}") for c in value_cols],
         *[F.max(c).alias(f"_max_{c}") for c in value_cols],
         *[F.count(c).alias(f"_cnt_{c}") for c in value_cols],
     ).where(F.col("versions") > 1)
 
-    def differs(c: str):
+    def differs(c: str) -> Column:
         some_null = F.col(f"_cnt_{c}") < F.col("versions")
         some_value = F.col(f"_cnt_{c}") > 0
         return (F.col(f"_min_{c}") != F.col(f"_max_{c}")) | (some_null & some_value)
@@ -58,8 +68,8 @@ def feed_conflicts(tagged: DataFrame) -> DataFrame:
     return per_id.select(
         F.col("transaction_id").cast("bigint").alias("transaction_id"),
         F.col("versions").cast("bigint").alias("versions"),
-        "feeds",
-        F.array_sort(F.filter(flags, lambda x: x.isNotNull())).alias("differing_columns"),
+        _feed_names().alias("feeds"),
+        F.filter(flags, lambda x: x.isNotNull()).alias("differing_columns"),
     )
 
 
@@ -67,9 +77,9 @@ def feed_overlap(tagged: DataFrame) -> DataFrame:
     """Transactions classed by the set of feeds holding them, with row counts per class."""
     versions = distinct_versions(tagged)
     per_id = versions.groupBy("transaction_id").agg(
-        F.max(F.array_contains("feeds", "excel")).alias("in_excel"),
-        F.max(F.array_contains("feeds", "csv")).alias("in_csv"),
-        F.max(F.array_contains("feeds", "db")).alias("in_db"),
+        F.max("in_excel").alias("in_excel"),
+        F.max("in_csv").alias("in_csv"),
+        F.max("in_db").alias("in_db"),
         F.sum("rows").alias("landed_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
     )
