@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from ledgerstack.functions.text import fold, not_upper
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
+def union_all(frames: list[DataFrame]) -> DataFrame:
+    """Stack DataFrames by column name."""
     return reduce(DataFrame.unionByName, frames)
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per table: table_name, n (rows, repeats included)."""
-    return _union([
+    return union_all([
         df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table_name"), "n")
         for name, df in tables.items()
     ])
@@ -42,7 +43,7 @@ def null_counts(df: DataFrame, table_name: str, columns: list[str] | None = None
 
 def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Columns of every table holding at least one NULL, with the NULL count."""
-    return _union([null_counts(df, name) for name, df in tables.items()])
+    return union_all([null_counts(df, name) for name, df in tables.items()])
 
 
 def not_null_violations(tables: dict[str, DataFrame], rules: list[tuple[str, str]]) -> DataFrame:
@@ -50,7 +51,7 @@ def not_null_violations(tables: dict[str, DataFrame], rules: list[tuple[str, str
     by_table: dict[str, list[str]] = {}
     for t, c in rules:
         by_table.setdefault(t, []).append(c)
-    return _union([null_counts(tables[t], t, cols, keep_zero=True) for t, cols in by_table.items()])
+    return union_all([null_counts(tables[t], t, cols, keep_zero=True) for t, cols in by_table.items()])
 
 
 def uppercase_violations(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -96,7 +97,7 @@ def spelling_variants(columns: list[tuple[str, str, DataFrame]]) -> DataFrame:
         for label, column, df in columns
     ]
     return (
-        _union(parts)
+        union_all(parts)
         .groupBy("table_name", "column_name", "value")
         .agg(F.count(F.lit(1)).alias("n"))
         .select("table_name", "column_name", "value", fold("value").alias("normalized"), "n")

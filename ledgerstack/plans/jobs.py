@@ -18,9 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstack.operators import feeds, households, landing, profiling, scoring, sketches
+from ledgerstack.operators.star import (
+    foreign_key_orphans,
+    key_violations,
+    require_parents,
+    require_unique_key,
+)
 from ledgerstack.plans import refresh as rf
 from ledgerstack.plans import reports
-from ledgerstack.streaming import transactions as streaming
 from ledgerstack.schemas import (
     BRONZE,
     BRONZE_TABLES,
@@ -33,6 +38,7 @@ from ledgerstack.schemas import (
 from ledgerstack.session import application_id, shared_folder
 from ledgerstack.sources.catalog import SOURCE_BY_BRONZE, SOURCES, TRANSACTION_SOURCES, SourceFolder
 from ledgerstack.sources.warehouse import Warehouse
+from ledgerstack.streaming import transactions as streaming
 
 # Default daily report range (18 to 20 January 2024) and default size of the top list.
 DAILY_REPORT_START = "2024-01-18"
@@ -202,8 +208,6 @@ def silver_quality_report(spark, source_dir):
 
 def _build_gold_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Build one gold table, check its key and references, publish it and return it."""
-    from ledgerstack.operators.star import require_parents, require_unique_key
-
     wh = ensure_silver(spark, source_dir)
     candidates = rf.build_gold(rf.read_layer(wh, SILVER, [t.name for t in SILVER_TABLES]))
     spec = table(name)
@@ -324,41 +328,42 @@ def portfolio_by_account_type(spark, source_dir):
 
 # -- source profiling and rule checks ------------------------------------------
 
-def _sources(spark, source_dir) -> dict[str, DataFrame]:
+def source_tables(spark, source_dir) -> dict[str, DataFrame]:
+    """Every source table of ``source_dir`` by name, as delivered."""
     folder = SourceFolder(spark, source_dir)
     return {s.source: folder.read(s.source) for s in SOURCES}
 
 
 def table_row_counts(spark, source_dir):
     """Rows of every source table, repeats included."""
-    return profiling.row_counts(_sources(spark, source_dir))
+    return profiling.row_counts(source_tables(spark, source_dir))
 
 
 def null_profile(spark, source_dir):
     """NULLs per column of every source table, columns without NULLs left out."""
-    return profiling.null_profile(_sources(spark, source_dir))
+    return profiling.null_profile(source_tables(spark, source_dir))
 
 
 def not_null_violations(spark, source_dir):
     """NULL count of every column the warehouse declares NOT NULL, zeros included."""
     rules = [(s.source, c.name) for s in SOURCES for c in table(s.bronze).columns if c.not_null]
-    return profiling.not_null_violations(_sources(spark, source_dir), rules)
+    return profiling.not_null_violations(source_tables(spark, source_dir), rules)
 
 
 def length_limit_violations(spark, source_dir):
     """Source text values over their warehouse length limit."""
-    srcs = _sources(spark, source_dir)
-    return profiling._union([landing.length_violations(srcs[s.source], table(s.bronze), s.source)
+    srcs = source_tables(spark, source_dir)
+    return profiling.union_all([landing.length_violations(srcs[s.source], table(s.bronze), s.source)
                              for s in SOURCES])
 
 
 def type_conformance_rejects(spark, source_dir):
     """Every text cell of the CSV and workbook feeds that would fail landing."""
-    srcs = _sources(spark, source_dir)
+    srcs = source_tables(spark, source_dir)
     parts = [landing.text_rejects(srcs[s.source], table(s.bronze), s.date_format, s.feed,
                                   "transaction_id")
              for s in SOURCES if s.text]
-    return profiling._union(parts)
+    return profiling.union_all(parts)
 
 
 def uppercase_violations(spark, source_dir):
@@ -373,20 +378,21 @@ def orphan_key_report(spark, source_dir):
                                    landed(spark, source_dir, "city_db_raw"), "city_id")
 
 
-def _landed_feeds(spark, source_dir) -> dict[str, DataFrame]:
+def landed_feeds(spark, source_dir) -> dict[str, DataFrame]:
+    """The three transaction feeds in landed form, by feed name."""
     return {s.feed: landed(spark, source_dir, s.bronze) for s in TRANSACTION_SOURCES}
 
 
 def duplicate_key_report(spark, source_dir):
     """Transaction ids occurring more than once across the landed feeds, with surplus rows."""
-    stacked = profiling._union([df.select("transaction_id")
-                                for df in _landed_feeds(spark, source_dir).values()])
+    stacked = profiling.union_all([df.select("transaction_id")
+                                for df in landed_feeds(spark, source_dir).values()])
     return profiling.duplicate_keys(stacked, "transaction_id")
 
 
 def spelling_variants_report(spark, source_dir):
     """Stored spellings of loosely compared coded columns with their folded form."""
-    srcs = _sources(spark, source_dir)
+    srcs = source_tables(spark, source_dir)
     cols = [("transactions", "transaction_type", srcs[s.source]) for s in TRANSACTION_SOURCES]
     cols += [("src_account", "account_type", srcs["src_account"]),
              ("src_account", "status", srcs["src_account"]),
@@ -396,12 +402,12 @@ def spelling_variants_report(spark, source_dir):
 
 def feed_conflicts(spark, source_dir):
     """Transaction ids with more than one distinct landed row across feeds."""
-    return feeds.feed_conflicts(feeds.tag_feeds(_landed_feeds(spark, source_dir)))
+    return feeds.feed_conflicts(feeds.tag_feeds(landed_feeds(spark, source_dir)))
 
 
 def feed_overlap_reconciliation(spark, source_dir):
     """Transactions classed by the feeds carrying them, with landed and distinct rows."""
-    return feeds.feed_overlap(feeds.tag_feeds(_landed_feeds(spark, source_dir)))
+    return feeds.feed_overlap(feeds.tag_feeds(landed_feeds(spark, source_dir)))
 
 
 def _candidates(spark, source_dir) -> dict[str, DataFrame]:
@@ -410,8 +416,6 @@ def _candidates(spark, source_dir) -> dict[str, DataFrame]:
 
 def primary_key_violations(spark, source_dir):
     """Ids held by more than one distinct candidate row of a gold table."""
-    from ledgerstack.operators.star import key_violations
-
     cands = _candidates(spark, source_dir)
     parts = [
         key_violations(cands[t.name].select(t.key), t.key).where(F.col("n") > 1)
@@ -419,13 +423,11 @@ def primary_key_violations(spark, source_dir):
                 F.col("n").cast("bigint"))
         for t in GOLD_TABLES
     ]
-    return profiling._union(parts)
+    return profiling.union_all(parts)
 
 
 def foreign_key_violations(spark, source_dir):
     """Non-NULL references of candidate gold rows that have no candidate parent."""
-    from ledgerstack.operators.star import foreign_key_orphans
-
     cands = _candidates(spark, source_dir)
     parts = []
     for t in GOLD_TABLES:
@@ -436,14 +438,14 @@ def foreign_key_violations(spark, source_dir):
                 .select(F.lit(t.name).alias("table_name"), F.lit(fk.column).alias("column_name"),
                         F.col("value").cast("bigint").alias("value"),
                         F.col("n").cast("bigint").alias("n")))
-    return profiling._union(parts)
+    return profiling.union_all(parts)
 
 
 # -- approximate statistics and analytics --------------------------------------
 
 def approx_distinct_profile(spark, source_dir):
     """Estimated distinct values of every column of every source table."""
-    return sketches.approx_distinct_profile(_sources(spark, source_dir))
+    return sketches.approx_distinct_profile(source_tables(spark, source_dir))
 
 
 def approx_amount_quantiles(spark, source_dir):

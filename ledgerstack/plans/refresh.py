@@ -24,10 +24,15 @@ from ledgerstack.operators.star import (
     build_dim_branch,
     build_dim_customer,
     build_fact_transaction,
+    merge_fact_batch,
+    require_parents,
+    require_unique_key,
     validate_star,
 )
 from ledgerstack.schemas import (
+    ALL_TABLES,
     BRONZE,
+    FACT_TRANSACTION,
     GOLD,
     GOLD_TABLES,
     SILVER,
@@ -65,8 +70,6 @@ def define_tables(wh: Warehouse, layers: tuple[str, ...] = (BRONZE, SILVER, GOLD
 
     Gives readers a table with the declared schema before the first load.
     """
-    from ledgerstack.schemas import ALL_TABLES
-
     created = []
     for t in ALL_TABLES.values():
         if t.layer in layers and not wh.exists(t.layer, t.name):
@@ -247,9 +250,6 @@ def upsert_fact(wh: Warehouse, batch: DataFrame, parents: dict[str, DataFrame])
     then does it replace the published fact. Re-applying a batch gives the same
     table; a failure leaves the previous fact readable.
     """
-    from ledgerstack.operators.star import merge_fact_batch, require_parents, require_unique_key
-    from ledgerstack.schemas import FACT_TRANSACTION
-
     rows = batch.select(FACT_TRANSACTION.column_names).distinct()
     require_unique_key(rows, FACT_TRANSACTION)
     merged = merge_fact_batch(wh.read(GOLD, "FactTransaction"), rows)

@@ -54,7 +54,7 @@ def small(data_dir):
 def test_distinct_profile_within_five_percent(spark, small):
     est = {(r.table_name, r.column_name): r.distinct_estimate
            for r in jobs.approx_distinct_profile(spark, small).collect()}
-    srcs = jobs._sources(spark, small)
+    srcs = jobs.source_tables(spark, small)
     for name, df in srcs.items():
         exact = df.agg(*[F.count_distinct(c).alias(c) for c in df.columns]).first().asDict()
         for c, n in exact.items():
