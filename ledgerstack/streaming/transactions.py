@@ -145,12 +145,33 @@ def merge_batch_into_fact(batch: DataFrame, fact_path: str, dim_account: DataFra
         rows.unpersist()
 
 
+def _batch_problems(rows: DataFrame, existing: DataFrame | None, dim_account: DataFrame,
+                    dim_branch: DataFrame) -> DataFrame:
+    """Every reason to reject a batch, as (problem, value) rows of one plan."""
+    cols = FACT_TRANSACTION.column_names
+    parts = [rows.groupBy("TransactionID").count().where(F.col("count") > 1).select(
+        F.lit("TransactionID with conflicting rows in the batch").alias("problem"),
+        F.col("TransactionID").cast("string").alias("value"))]
+    if existing is not None:
+        differs = None
+        for c in cols[1:]:
+            d = ~F.col(f"b.{c}").eqNullSafe(F.col(f"f.{c}"))
+            differs = d if differs is None else differs | d
+        parts.append(rows.alias("b").join(existing.alias("f"), "TransactionID").where(differs)
+                     .select(F.lit("TransactionID conflicting with the fact").alias("problem"),
+                             F.col("TransactionID").cast("string").alias("value")))
+    for column, parent in (("AccountID", dim_account), ("BranchID", dim_branch)):
+        parts.append(foreign_key_orphans(rows.select(column), column, parent.select(column), column)
+                     .select(F.lit(f"{column} without a dimension row").alias("problem"),
+                             F.col("value").cast("string").alias("value")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def _merge_checked(rows: DataFrame, fact_path: str, dim_account: DataFrame,
                    dim_branch: DataFrame, spark: SparkSession) -> None:
-    cols = FACT_TRANSACTION.column_names
-    repeated = rows.groupBy("TransactionID").count().where(F.col("count") > 1).limit(1).collect()
-    if repeated:
-        raise KeyViolation(f"TransactionID {repeated[0]['TransactionID']} has conflicting rows")
     try:
         stored = spark.read.parquet(fact_path)
     except Exception:
@@ -164,20 +185,10 @@ def _merge_checked(rows: DataFrame, fact_path: str, dim_account: DataFrame,
         pruned = stored.where(F.col(BLOCK_COLUMN).isin(blocks)) \
             if len(blocks) <= MAX_PRUNED_BLOCKS else stored
         existing = pruned.drop(BLOCK_COLUMN)
-    if existing is not None:
-        same_id = rows.alias("b").join(existing.alias("f"), "TransactionID")
-        differs = None
-        for c in cols[1:]:
-            d = ~F.col(f"b.{c}").eqNullSafe(F.col(f"f.{c}"))
-            differs = d if differs is None else differs | d
-        clash = same_id.where(differs).select("TransactionID").limit(1).collect()
-        if clash:
-            raise KeyViolation(f"TransactionID {clash[0]['TransactionID']} conflicts with the fact")
-    for column, parent, parent_col in (("AccountID", dim_account, "AccountID"),
-                                       ("BranchID", dim_branch, "BranchID")):
-        orphan = foreign_key_orphans(rows, column, parent, parent_col).limit(1).collect()
-        if orphan:
-            raise KeyViolation(f"{column} {orphan[0]['value']} has no dimension row")
+    problems = _batch_problems(rows, existing, dim_account, dim_branch).limit(5).collect()
+    if problems:
+        shown = "; ".join(f"{p['problem']}: {p['value']}" for p in problems)
+        raise KeyViolation(f"batch rejected: {shown}")
     new = rows if existing is None else rows.join(existing.select("TransactionID"),
                                                   "TransactionID", "left_anti")
     new.withColumn(BLOCK_COLUMN, (F.col("TransactionID") / ID_BLOCK).cast("bigint")) \
