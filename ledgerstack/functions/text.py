@@ -10,6 +10,8 @@ place, so both regimes stay separate.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -111,6 +113,49 @@ def like_pattern_regex_sql(param: str) -> str:
     return f"concat('(?isu)', {expr})"
 
 
-def matches_like(text: Column | str, pattern: Column) -> Column:
-    """True when ``text`` contains ``pattern`` under the warehouse LIKE rules, ignoring case."""
+_CLASS = re.compile(r"\[(\^?)([^\]]*)\]")
+
+
+def drop_empty_ranges(pattern: str) -> str | None:
+    """Remove reversed ranges such as ``b-a`` from the bracket classes of a pattern.
+
+    Such a range matches no character. A negated class left empty matches any one
+    character (``_``). A plain class left empty matches nothing, so the whole
+    pattern can never match and None is returned. The pattern is first cut to its
+    50 characters.
+    """
+    unmatchable = False
+
+    def fix(m: re.Match) -> str:
+        nonlocal unmatchable
+        negated, body = m.group(1), m.group(2)
+        kept, i = [], 0
+        while i < len(body):
+            if i + 2 < len(body) and body[i + 1] == "-":
+                if body[i] <= body[i + 2]:
+                    kept.append(body[i:i + 3])
+                i += 3
+            else:
+                kept.append(body[i])
+                i += 1
+        if kept:
+            return f"[{negated}{''.join(kept)}]"
+        if negated:
+            return "_"
+        unmatchable = True
+        return ""
+
+    fixed = _CLASS.sub(fix, pattern[:LIKE_PATTERN_MAX])
+    return None if unmatchable else fixed
+
+
+def matches_like(text: Column | str, pattern: Column | str | None) -> Column:
+    """True when ``text`` contains ``pattern`` under the warehouse LIKE rules, ignoring case.
+
+    A pattern given as a Python string has its reversed ranges removed first (see
+    ``drop_empty_ranges``); it is still passed to Spark as a literal value.
+    """
+    if pattern is None or isinstance(pattern, str):
+        literal = drop_empty_ranges(pattern) if isinstance(pattern, str) else None
+        pattern = F.lit(literal).cast("string")
     return F.regexp(col(text), like_pattern_regex(pattern))

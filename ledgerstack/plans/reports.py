@@ -75,7 +75,7 @@ def customer_balance_report(dim_account: DataFrame, dim_customer: DataFrame, fac
     """
     accounts = dim_account.where(fold("Status") == F.lit("active")).select(
         "AccountID", "CustomerID", "AccountType", "Balance")
-    customers = dim_customer.where(matches_like("CustomerName", F.lit(name).cast("string"))) \
+    customers = dim_customer.where(matches_like("CustomerName", name)) \
         .select("CustomerID", "CustomerName")
     moves = account_movements(fact.where(F.col("AccountID").isNotNull()))
     joined = (
@@ -99,7 +99,7 @@ def customer_balance_report(dim_account: DataFrame, dim_customer: DataFrame, fac
 
 def customer_name_search(dim_customer: DataFrame, name: str | None) -> DataFrame:
     """Customers whose name contains ``name`` as a case-insensitive warehouse pattern."""
-    return dim_customer.where(matches_like("CustomerName", F.lit(name).cast("string"))).select(
+    return dim_customer.where(matches_like("CustomerName", name)).select(
         "CustomerID", "CustomerName", "CityName", "StateName")
 
 

@@ -1,7 +1,6 @@
 """Text rules, pattern matching and time rounding against plain-Python versions."""
 
 import datetime as dt
-import re
 
 import pytest
 from hypothesis import given, settings
@@ -58,30 +57,26 @@ def like_brute_force(text, pattern):
 CASES = [
     ("ANA ROE", "ana"), ("BO DIAZ", "d_az"), ("BO DIAZ", "[a-c]o"), ("DANA WU", "[^a]a"),
     ("A.B", "."), ("AXB", "."), ("A\\B", "\\"), ("50% OFF", "50%"), ("x", ""), ("x(y)", "(y"),
-    ("A+B", "+"), ("ab[c", "[c"), ("Ünïcode", "ÜN"), ("line\nbreak", "e%b"),
+    ("A+B", "+"), ("ab[c", "[c"), ("Ünïcode", "ÜN"), ("line\nbreak", "e%b"), ("ab", "[b-a]"),
+    ("ab", "a[^b-a]"), ("xb", "[xb-a]b"),
 ]
 
 
 @pytest.mark.parametrize("text,pattern", CASES)
 def test_like_matches_brute_force(spark, text, pattern):
-    got = spark.range(1).select(matches_like(F.lit(text), F.lit(pattern)).alias("m")).first().m
-    assert got == like_brute_force(text, pattern)
+    got = spark.range(1).select(matches_like(F.lit(text), pattern).alias("m")).first().m
+    assert bool(got) == like_brute_force(text, pattern)
 
 
-@settings(max_examples=40, deadline=None)
+@settings(max_examples=80, deadline=None)
 @given(st.text(alphabet="abAB%_[]^-c\\.", max_size=6), st.text(alphabet="abcABC.-\\[]", max_size=8))
 def test_like_property(spark, pattern, text):
     try:
         expected = like_brute_force(text, pattern)
     except RecursionError:
         return
-    try:
-        got = spark.range(1).select(matches_like(F.lit(text), F.lit(pattern)).alias("m")).first().m
-    except Exception:
-        # Malformed classes the regex engine refuses ([b-a]) are acceptable failures.
-        assert re.search(r"\[[^\]]*\]", pattern)
-        return
-    assert got == expected
+    got = spark.range(1).select(matches_like(F.lit(text), pattern).alias("m")).first().m
+    assert bool(got) == expected
 
 
 def test_null_pattern_matches_nothing(spark):
