@@ -537,7 +537,36 @@ SELECT node AS CustomerID, label AS HouseholdID,
 FROM households
 """
 
+ACCOUNT_INACTIVITY_GAPS = with_layers("""
+SELECT AccountID, CAST(count(*) AS BIGINT) AS ActiveDays, min(Day) AS FirstActiveDay,
+       max(Day) AS LastActiveDay, CAST(coalesce(max(gap), 0) AS INTEGER) AS LongestGapDays,
+       CAST((SELECT max(CAST(TransactionDate AS DATE)) FROM fact) - max(Day) AS INTEGER) AS DaysSinceLast
+FROM (SELECT AccountID, Day, Day - lag(Day) OVER (PARTITION BY AccountID ORDER BY Day) AS gap
+      FROM (SELECT DISTINCT AccountID, CAST(TransactionDate AS DATE) AS Day FROM fact
+            WHERE AccountID IS NOT NULL AND TransactionDate IS NOT NULL))
+GROUP BY AccountID
+""")
+
+BRANCH_CUSTOMER_REACH = with_layers("""
+SELECT Month, s.BranchID AS BranchID, CAST(count(DISTINCT a.CustomerID) AS BIGINT) AS Customers,
+       CAST(count(DISTINCT CASE WHEN CityName IS NOT NULL AND BranchLocation IS NOT NULL
+                                 AND upper(trim(CityName)) <> upper(replace(trim(BranchLocation), 'ß', 'ss'))
+                            THEN a.CustomerID END) AS BIGINT) AS OutOfTownCustomers,
+       count(DISTINCT CASE WHEN CityName IS NOT NULL AND BranchLocation IS NOT NULL
+                            AND upper(trim(CityName)) <> upper(replace(trim(BranchLocation), 'ß', 'ss'))
+                       THEN a.CustomerID END) / count(DISTINCT a.CustomerID) AS OutOfTownShare
+FROM (SELECT DISTINCT CAST(date_trunc('month', f.TransactionDate) AS DATE) AS Month, f.BranchID, f.AccountID
+      FROM fact f WHERE f.TransactionDate IS NOT NULL AND f.BranchID IS NOT NULL AND f.AccountID IS NOT NULL) s
+JOIN dim_account a USING (AccountID)
+LEFT JOIN dim_customer c ON c.CustomerID = a.CustomerID
+LEFT JOIN dim_branch b ON b.BranchID = s.BranchID
+WHERE a.CustomerID IS NOT NULL
+GROUP BY Month, s.BranchID
+""")
+
 QUERIES = {
+    "account_inactivity_gaps": ACCOUNT_INACTIVITY_GAPS,
+    "branch_customer_reach": BRANCH_CUSTOMER_REACH,
     "customer_household_groups": CUSTOMER_HOUSEHOLD_GROUPS,
     "feed_conflicts": FEED_CONFLICTS,
     "silver_quality_report": SILVER_QUALITY_REPORT,

@@ -478,6 +478,18 @@ def dormant_account_activity(spark, source_dir):
     return reports.dormant_account_activity(g["DimAccount"], g["FactTransaction"])
 
 
+def account_inactivity_gaps(spark, source_dir):
+    """Active days, longest quiet spell and days since the last transaction, per account."""
+    return reports.account_inactivity_gaps(gold(spark, source_dir)["FactTransaction"])
+
+
+def branch_customer_reach(spark, source_dir):
+    """Customers served per branch and month, and the share living elsewhere."""
+    g = gold(spark, source_dir)
+    return reports.branch_customer_reach(g["FactTransaction"], g["DimAccount"], g["DimCustomer"],
+                                         g["DimBranch"])
+
+
 def backdated_transactions(spark, source_dir):
     """Transactions dated days before the transactions booked around them."""
     return scoring.backdated_transactions(gold(spark, source_dir)["FactTransaction"])

@@ -345,3 +345,67 @@ def dormant_account_activity(dim_account: DataFrame, fact: DataFrame) -> DataFra
     return inactive.join(per_account, "AccountID", "inner").select(
         "AccountID", "CustomerID", "Status", "DateOpened", "Transactions", "GrossAmount",
         "FirstTransactionDate", "LastTransactionDate")
+
+
+def account_inactivity_gaps(fact: DataFrame) -> DataFrame:
+    """Per account: active days, first and last, the longest quiet spell and days since last.
+
+    An account's dated transactions are first reduced to its distinct active days
+    (a grouping combined map-side), so the window that measures gaps between
+    consecutive active days holds at most one row per calendar day, however busy
+    the account. DaysSinceLast counts from the latest date in the whole fact.
+    """
+    days = (
+        _dated(fact).where(F.col("AccountID").isNotNull())
+        .select("AccountID", F.col("TransactionDate").cast("date").alias("Day"))
+        .distinct()
+    )
+    previous = Window.partitionBy("AccountID").orderBy("Day")
+    gaps = days.withColumn("_gap", F.datediff("Day", F.lag("Day").over(previous)))
+    per_account = gaps.groupBy("AccountID").agg(
+        F.count(F.lit(1)).alias("ActiveDays"),
+        F.min("Day").alias("FirstActiveDay"),
+        F.max("Day").alias("LastActiveDay"),
+        F.coalesce(F.max("_gap"), F.lit(0)).alias("LongestGapDays"),
+    )
+    # one-row aggregate: broadcasting it is bounded by construction
+    as_of = _dated(fact).agg(F.max("TransactionDate").cast("date").alias("_as_of")) \
+        .withColumn("_k", F.lit(1))
+    return (
+        per_account.withColumn("_k", F.lit(1)).join(F.broadcast(as_of), "_k")
+        .select("AccountID", F.col("ActiveDays").cast("bigint").alias("ActiveDays"),
+                "FirstActiveDay", "LastActiveDay",
+                F.col("LongestGapDays").cast("int").alias("LongestGapDays"),
+                F.datediff("_as_of", "LastActiveDay").cast("int").alias("DaysSinceLast"))
+    )
+
+
+def branch_customer_reach(fact: DataFrame, dim_account: DataFrame, dim_customer: DataFrame,
+                          dim_branch: DataFrame) -> DataFrame:
+    """Per month and branch: distinct customers served and those living elsewhere.
+
+    A customer is served by a branch in a month when one of the customer's
+    accounts has a fact row of that branch dated in that month. OutOfTownCustomers
+    counts those whose city is known and differs from the branch location,
+    compared in upper case with surrounding spaces removed; OutOfTownShare is
+    their share of Customers. The fact is reduced to distinct (month, branch,
+    account) before any join.
+    """
+    served = (
+        _dated(fact).where(F.col("BranchID").isNotNull() & F.col("AccountID").isNotNull())
+        .select(month_start(F.col("TransactionDate")).alias("Month"), "BranchID", "AccountID")
+        .distinct()
+        .join(dim_account.select("AccountID", "CustomerID"), "AccountID", "inner")
+        .where(F.col("CustomerID").isNotNull())
+        .join(dim_customer.select("CustomerID", "CityName"), "CustomerID", "left")
+        .join(dim_branch.select("BranchID", "BranchLocation"), "BranchID", "left")
+    )
+    elsewhere = (F.col("CityName").isNotNull() & F.col("BranchLocation").isNotNull()
+                 & (F.upper(F.trim("CityName")) != F.upper(F.trim("BranchLocation"))))
+    return (
+        served.groupBy("Month", "BranchID")
+        .agg(F.count_distinct("CustomerID").alias("Customers"),
+             F.count_distinct(F.when(elsewhere, F.col("CustomerID"))).alias("OutOfTownCustomers"))
+        .select("Month", "BranchID", "Customers", "OutOfTownCustomers",
+                (F.col("OutOfTownCustomers") / F.col("Customers")).alias("OutOfTownShare"))
+    )
