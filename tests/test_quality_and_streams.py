@@ -5,7 +5,6 @@ import datetime as dt
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from pyspark.sql import functions as F
 
 from ledgerstack.operators.quality import ForeignKeyRule, table_findings
 from ledgerstack.sources.warehouse import Warehouse
