@@ -44,8 +44,8 @@ def customer_features(dim_customer: DataFrame, dim_account: DataFrame, fact: Dat
         F.sum(credit("Amount", "TransactionType")).alias("deposits"),
         F.max("TransactionDate").alias("last"),
     )
-    # One-row aggregate: broadcasting it is bounded by construction.
-    as_of = fact.agg(F.max("TransactionDate").alias("as_of")).withColumn("_k", F.lit(1))
+    # the latest transaction time, as a scalar subquery
+    as_of = fact.agg(F.max("TransactionDate")).scalar()
     per_customer = (
         dim_account.where(F.col("CustomerID").isNotNull())
         .join(per_account, "AccountID", "left")
@@ -61,9 +61,8 @@ def customer_features(dim_customer: DataFrame, dim_account: DataFrame, fact: Dat
         )
     )
     return (
-        dim_customer.select("CustomerID", F.lit(1).alias("_k"))
+        dim_customer.select("CustomerID")
         .join(per_customer, "CustomerID", "left")
-        .join(F.broadcast(as_of), "_k", "left")
         .select(
             "CustomerID",
             F.coalesce("accounts", F.lit(0)).cast("double").alias("accounts"),
@@ -74,7 +73,7 @@ def customer_features(dim_customer: DataFrame, dim_account: DataFrame, fact: Dat
             .alias("log_gross_amount"),
             F.coalesce(F.col("deposits") / F.nullif(F.col("gross"), F.lit(0)), F.lit(0.0))
             .cast("double").alias("deposit_share"),
-            F.coalesce(F.datediff(F.col("as_of"), F.col("last")), F.lit(3650)).cast("double")
+            F.coalesce(F.datediff(as_of, F.col("last")), F.lit(3650)).cast("double")
             .alias("days_since_last"),
         )
     )

@@ -368,16 +368,13 @@ def account_inactivity_gaps(fact: DataFrame) -> DataFrame:
         F.max("Day").alias("LastActiveDay"),
         F.coalesce(F.max("_gap"), F.lit(0)).alias("LongestGapDays"),
     )
-    # one-row aggregate: broadcasting it is bounded by construction
-    as_of = _dated(fact).agg(F.max("TransactionDate").cast("date").alias("_as_of")) \
-        .withColumn("_k", F.lit(1))
-    return (
-        per_account.withColumn("_k", F.lit(1)).join(F.broadcast(as_of), "_k")
-        .select("AccountID", F.col("ActiveDays").cast("bigint").alias("ActiveDays"),
-                "FirstActiveDay", "LastActiveDay",
-                F.col("LongestGapDays").cast("int").alias("LongestGapDays"),
-                F.datediff("_as_of", "LastActiveDay").cast("int").alias("DaysSinceLast"))
-    )
+    # the latest date in the fact, as a scalar subquery
+    as_of = fact.agg(F.max("TransactionDate").cast("date")).scalar()
+    return per_account.select(
+        "AccountID", F.col("ActiveDays").cast("bigint").alias("ActiveDays"),
+        "FirstActiveDay", "LastActiveDay",
+        F.col("LongestGapDays").cast("int").alias("LongestGapDays"),
+        F.datediff(as_of, F.col("LastActiveDay")).cast("int").alias("DaysSinceLast"))
 
 
 def branch_customer_reach(fact: DataFrame, dim_account: DataFrame, dim_customer: DataFrame,
