@@ -6,6 +6,7 @@ from ledgerstack.plans import jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonUDF")
+PAIRING_NODES = ("NestedLoopJoin", "CartesianProduct")
 
 
 def _plan(df) -> str:
@@ -32,11 +33,13 @@ def test_daily_report_range_reaches_the_scan(spark, small):
     "daily_transaction_report", "customer_balance_report", "account_balances",
     "running_account_balance", "monthly_account_statement", "state_city_totals",
     "feed_conflicts", "type_conformance_rejects", "null_profile", "approx_distinct_profile",
-    "heavy_hitter_accounts", "silver_quality_report",
+    "heavy_hitter_accounts", "silver_quality_report", "account_inactivity_gaps",
+    "branch_customer_reach", "transaction_anomaly_scoring", "backdated_transactions",
+    "customer_summary", "top_accounts_by_volume",
 ])
-def test_no_python_evaluation(spark, small, name):
+def test_no_python_evaluation_and_no_pairing_joins(spark, small, name):
     plan = _plan(getattr(jobs, name)(spark, small))
-    assert not any(node in plan for node in PYTHON_NODES), plan
+    assert not any(node in plan for node in PYTHON_NODES + PAIRING_NODES), plan
 
 
 def test_landing_is_one_generated_stage(spark, small):
