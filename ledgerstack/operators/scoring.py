@@ -38,6 +38,7 @@ QUANTILE_ACCURACY = 1_000
 
 
 def customer_features(dim_customer: DataFrame, dim_account: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per customer: accounts, active share, log balances and activity, deposit share, recency."""
     per_account = fact.where(F.col("AccountID").isNotNull()).groupBy("AccountID").agg(
         F.count(F.lit(1)).alias("tx"),
         F.sum(F.col("Amount").cast("bigint")).alias("amount"),

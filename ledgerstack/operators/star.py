@@ -102,6 +102,7 @@ def foreign_key_orphans(child: DataFrame, column: str, parent: DataFrame,
 
 
 def require_unique_key(df: DataFrame, table: Table) -> None:
+    """Raise ``KeyViolation`` when ``table``'s key is NULL or repeated in ``df``."""
     bad = key_violations(df.select(table.key), table.key).limit(5).collect()
     if bad:
         shown = ", ".join(f"{r['key_value']} ({r['n']} rows)" for r in bad)
@@ -109,6 +110,7 @@ def require_unique_key(df: DataFrame, table: Table) -> None:
 
 
 def require_parents(child: DataFrame, table: Table, parents: dict[str, DataFrame]) -> None:
+    """Raise ``KeyViolation`` when a non-NULL foreign key of ``child`` has no parent row."""
     for fk in table.foreign_keys:
         bad = foreign_key_orphans(child.select(fk.column), fk.column,
                                   parents[fk.parent].select(fk.parent_column),

@@ -69,6 +69,7 @@ def _has_all(wh: Warehouse, layer: str, tables) -> bool:
 
 
 def ensure_bronze(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The application's warehouse, with all bronze tables landed once."""
     wh = job_warehouse(spark, source_dir)
     with _lock:
         if not _has_all(wh, BRONZE, BRONZE_TABLES):
@@ -77,6 +78,7 @@ def ensure_bronze(spark: SparkSession, source_dir: str) -> Warehouse:
 
 
 def ensure_silver(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The application's warehouse, with bronze and silver published once."""
     wh = ensure_bronze(spark, source_dir)
     with _lock:
         if not _has_all(wh, SILVER, SILVER_TABLES):
@@ -85,6 +87,7 @@ def ensure_silver(spark: SparkSession, source_dir: str) -> Warehouse:
 
 
 def ensure_gold(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The application's warehouse, with bronze, silver and gold published once."""
     wh = ensure_silver(spark, source_dir)
     with _lock:
         if not _has_all(wh, GOLD, GOLD_TABLES):
@@ -93,16 +96,19 @@ def ensure_gold(spark: SparkSession, source_dir: str) -> Warehouse:
 
 
 def gold(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The published gold tables by name."""
     wh = ensure_gold(spark, source_dir)
     return rf.read_layer(wh, GOLD, [t.name for t in GOLD_TABLES])
 
 
 def silver(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The published silver tables by name."""
     wh = ensure_silver(spark, source_dir)
     return rf.read_layer(wh, SILVER, [t.name for t in SILVER_TABLES])
 
 
 def bronze(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The published bronze tables by name."""
     wh = ensure_bronze(spark, source_dir)
     return rf.read_layer(wh, BRONZE, [t.name for t in BRONZE_TABLES])
 
@@ -122,34 +128,42 @@ def _ingest(spark: SparkSession, source_dir: str, bronze_name: str) -> DataFrame
 
 
 def ingest_csv_transactions(spark, source_dir):
+    """Land the CSV transaction feed (day-first dates) as transaction_csv_raw."""
     return _ingest(spark, source_dir, "transaction_csv_raw")
 
 
 def ingest_excel_transactions(spark, source_dir):
+    """Land the workbook transaction feed (year-first dates) as transaction_excel_raw."""
     return _ingest(spark, source_dir, "transaction_excel_raw")
 
 
 def ingest_db_transactions(spark, source_dir):
+    """Copy the core transaction extract into transaction_db_raw, times rounded to seconds."""
     return _ingest(spark, source_dir, "transaction_db_raw")
 
 
 def ingest_db_accounts(spark, source_dir):
+    """Copy the account extract into account_db_raw with its length and NOT NULL rules."""
     return _ingest(spark, source_dir, "account_db_raw")
 
 
 def ingest_db_customers(spark, source_dir):
+    """Copy the customer extract into customer_db_raw with its length limits."""
     return _ingest(spark, source_dir, "customer_db_raw")
 
 
 def ingest_db_branches(spark, source_dir):
+    """Copy the branch extract into branch_db_raw with its length limits."""
     return _ingest(spark, source_dir, "branch_db_raw")
 
 
 def ingest_db_cities(spark, source_dir):
+    """Copy the city extract into city_db_raw; both ids must be filled."""
     return _ingest(spark, source_dir, "city_db_raw")
 
 
 def ingest_db_states(spark, source_dir):
+    """Copy the state extract into state_db_raw with its rules."""
     return _ingest(spark, source_dir, "state_db_raw")
 
 
@@ -170,26 +184,32 @@ def _clean(spark: SparkSession, source_dir: str, silver_name: str) -> DataFrame:
 
 
 def clean_transactions(spark, source_dir):
+    """Stack the three landed feeds, drop exact repeats and publish TransactionClean."""
     return _clean(spark, source_dir, "TransactionClean")
 
 
 def clean_accounts(spark, source_dir):
+    """Drop exact repeats of landed accounts and publish AccountClean."""
     return _clean(spark, source_dir, "AccountClean")
 
 
 def clean_customers(spark, source_dir):
+    """Drop exact repeats, upper-case name, address and gender; publish CustomerClean."""
     return _clean(spark, source_dir, "CustomerClean")
 
 
 def clean_branches(spark, source_dir):
+    """Drop exact repeats of landed branches and publish BranchClean."""
     return _clean(spark, source_dir, "BranchClean")
 
 
 def clean_cities(spark, source_dir):
+    """Drop exact repeats, upper-case city names; publish CityClean."""
     return _clean(spark, source_dir, "CityClean")
 
 
 def clean_states(spark, source_dir):
+    """Drop exact repeats, upper-case state names; publish StateClean."""
     return _clean(spark, source_dir, "StateClean")
 
 
@@ -220,18 +240,22 @@ def _build_gold_table(spark: SparkSession, source_dir: str, name: str) -> DataFr
 
 
 def build_dim_branch(spark, source_dir):
+    """Publish DimBranch after checking its key."""
     return _build_gold_table(spark, source_dir, "DimBranch")
 
 
 def build_dim_customer(spark, source_dir):
+    """Publish DimCustomer (city and state names looked up) after checking its key."""
     return _build_gold_table(spark, source_dir, "DimCustomer")
 
 
 def build_dim_account(spark, source_dir):
+    """Publish DimAccount after checking its key and owners."""
     return _build_gold_table(spark, source_dir, "DimAccount")
 
 
 def build_fact_transaction(spark, source_dir):
+    """Publish FactTransaction after checking its key, accounts and branches."""
     return _build_gold_table(spark, source_dir, "FactTransaction")
 
 
@@ -257,72 +281,87 @@ def warehouse_daily_refresh(spark, source_dir):
 
 def daily_transaction_report(spark, source_dir, start_date=DAILY_REPORT_START,
                              end_date=DAILY_REPORT_END):
+    """Rows and gross amount per day over a date range, ordered by day."""
     return reports.daily_transaction_report(gold(spark, source_dir)["FactTransaction"],
                                             start_date, end_date)
 
 
 def customer_balance_report(spark, source_dir, name=NAME_PATTERN):
+    """Opening and current balance of active accounts of customers matching a name pattern."""
     g = gold(spark, source_dir)
     return reports.customer_balance_report(g["DimAccount"], g["DimCustomer"],
                                            g["FactTransaction"], name)
 
 
 def customer_name_search(spark, source_dir, name=NAME_PATTERN):
+    """Customers whose name contains a pattern, with their city and state."""
     return reports.customer_name_search(gold(spark, source_dir)["DimCustomer"], name)
 
 
 def account_balances(spark, source_dir):
+    """Current balance of every account: opening balance plus deposits minus other types."""
     g = gold(spark, source_dir)
     return reports.account_balances(g["DimAccount"], g["FactTransaction"])
 
 
 def daily_totals_by_branch(spark, source_dir):
+    """Rows and gross amount per day and branch."""
     return reports.daily_totals_by_branch(gold(spark, source_dir)["FactTransaction"])
 
 
 def daily_credit_debit_totals(spark, source_dir):
+    """Deposits against other types per day, with untyped rows and net flow."""
     return reports.daily_credit_debit_totals(gold(spark, source_dir)["FactTransaction"])
 
 
 def monthly_account_statement(spark, source_dir):
+    """Opening, deposits, other debits and closing balance per account and month."""
     g = gold(spark, source_dir)
     return reports.monthly_account_statement(g["DimAccount"], g["FactTransaction"])
 
 
 def running_account_balance(spark, source_dir):
+    """Balance after each dated transaction of an account."""
     g = gold(spark, source_dir)
     return reports.running_account_balance(g["DimAccount"], g["FactTransaction"])
 
 
 def accounts_without_transactions(spark, source_dir):
+    """Accounts with no transaction in the fact."""
     g = gold(spark, source_dir)
     return reports.accounts_without_transactions(g["DimAccount"], g["FactTransaction"])
 
 
 def top_accounts_by_volume(spark, source_dir, k=TOP_ACCOUNTS_K):
+    """The k accounts with the largest gross amount, ranked."""
     return reports.top_accounts_by_volume(gold(spark, source_dir)["FactTransaction"], k)
 
 
 def customer_summary(spark, source_dir):
+    """Accounts, balances and activity per customer."""
     g = gold(spark, source_dir)
     return reports.customer_summary(g["DimCustomer"], g["DimAccount"], g["FactTransaction"])
 
 
 def state_city_totals(spark, source_dir):
+    """Transaction volume by the account holder's state and city."""
     g = gold(spark, source_dir)
     return reports.state_city_totals(g["FactTransaction"], g["DimAccount"], g["DimCustomer"])
 
 
 def branch_monthly_ranking(spark, source_dir):
+    """Branches ranked by gross amount within each month."""
     g = gold(spark, source_dir)
     return reports.branch_monthly_ranking(g["FactTransaction"], g["DimBranch"])
 
 
 def monthly_type_summary(spark, source_dir):
+    """Rows, amount and distinct accounts per month and folded transaction type."""
     return reports.monthly_type_summary(gold(spark, source_dir)["FactTransaction"])
 
 
 def portfolio_by_account_type(spark, source_dir):
+    """Accounts, customers, balances and opening dates by folded type and status."""
     return reports.portfolio_by_account_type(gold(spark, source_dir)["DimAccount"])
 
 
@@ -449,14 +488,17 @@ def approx_distinct_profile(spark, source_dir):
 
 
 def approx_amount_quantiles(spark, source_dir):
+    """Approximate median, 90th and 99th percentile of amounts per folded type."""
     return sketches.approx_amount_quantiles(gold(spark, source_dir)["FactTransaction"])
 
 
 def approx_daily_active_accounts(spark, source_dir):
+    """Estimated distinct accounts transacting per day."""
     return sketches.approx_daily_active_accounts(gold(spark, source_dir)["FactTransaction"])
 
 
 def heavy_hitter_accounts(spark, source_dir):
+    """Accounts holding at least 1% of all fact rows, with their share."""
     return sketches.heavy_hitters(gold(spark, source_dir)["FactTransaction"])
 
 

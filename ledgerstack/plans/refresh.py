@@ -124,6 +124,7 @@ def bronze_refresh(sources: SourceFolder, wh: Warehouse) -> list[LoadResult]:
 
 
 def build_silver(wh: Warehouse, name: str) -> DataFrame:
+    """The silver table ``name`` built from the published bronze tables."""
     frames = [wh.read(BRONZE, b) for b in SILVER_INPUTS[name]]
     return clean_table(frames, table(name))
 
@@ -153,6 +154,7 @@ def build_gold(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def read_layer(wh: Warehouse, layer: str, names) -> dict[str, DataFrame]:
+    """The published tables ``names`` of one layer."""
     return {n: wh.read(layer, n) for n in names}
 
 
@@ -202,12 +204,14 @@ def gold_findings(gold: dict[str, DataFrame]) -> DataFrame:
 
 
 def publish_silver_findings(wh: Warehouse) -> DataFrame:
+    """Compute and publish the silver findings table; return it."""
     findings = silver_findings(read_layer(wh, SILVER, [t.name for t in SILVER_TABLES]))
     wh.publish(QUALITY, "silver_findings", findings)
     return wh.read(QUALITY, "silver_findings")
 
 
 def publish_gold_findings(wh: Warehouse) -> DataFrame:
+    """Compute and publish the gold findings table; return it."""
     findings = gold_findings(read_layer(wh, GOLD, [t.name for t in GOLD_TABLES]))
     wh.publish(QUALITY, "gold_findings", findings)
     return wh.read(QUALITY, "gold_findings")
@@ -238,6 +242,7 @@ def daily_refresh(sources: SourceFolder, wh: Warehouse) -> list[LoadResult]:
 
 
 def empty_findings(spark: SparkSession) -> DataFrame:
+    """An empty findings table."""
     return spark.createDataFrame([], FINDINGS_DDL)
 
 

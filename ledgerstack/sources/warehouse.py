@@ -94,6 +94,7 @@ class Warehouse:
 
     def publish(self, layer: str, name: str, df: DataFrame, sort_within: list[str] | None = None,
                 partition_by: list[str] | None = None, batch: int | None = None) -> Staged:
+        """Stage ``df`` and commit it at once."""
         staged = self.stage(layer, name, df, sort_within, partition_by, batch)
         self.commit(staged)
         return staged
@@ -122,6 +123,7 @@ class Warehouse:
         self._log_loaded = True
 
     def current(self, layer: str, name: str) -> Staged | None:
+        """The latest committed version of a table, or None."""
         if (layer, name) not in self._current and not self._log_loaded:
             self._load_log()
         return self._current.get((layer, name))
@@ -130,6 +132,7 @@ class Warehouse:
         return self.current(layer, name) is not None
 
     def read(self, layer: str, name: str) -> DataFrame:
+        """The latest committed version of a table as a DataFrame."""
         s = self.current(layer, name)
         if s is None:
             raise TableMissing(f"{layer}.{name} has not been published in {self.root}")
