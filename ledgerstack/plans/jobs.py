@@ -127,47 +127,47 @@ def _ingest(spark: SparkSession, source_dir: str, bronze_name: str) -> DataFrame
     return wh.read(BRONZE, bronze_name)
 
 
-def ingest_csv_transactions(spark, source_dir):
+def ingest_csv_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the CSV transaction feed (day-first dates) as transaction_csv_raw."""
     return _ingest(spark, source_dir, "transaction_csv_raw")
 
 
-def ingest_excel_transactions(spark, source_dir):
+def ingest_excel_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the workbook transaction feed (year-first dates) as transaction_excel_raw."""
     return _ingest(spark, source_dir, "transaction_excel_raw")
 
 
-def ingest_db_transactions(spark, source_dir):
+def ingest_db_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Copy the core transaction extract into transaction_db_raw, times rounded to seconds."""
     return _ingest(spark, source_dir, "transaction_db_raw")
 
 
-def ingest_db_accounts(spark, source_dir):
+def ingest_db_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Copy the account extract into account_db_raw with its length and NOT NULL rules."""
     return _ingest(spark, source_dir, "account_db_raw")
 
 
-def ingest_db_customers(spark, source_dir):
+def ingest_db_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Copy the customer extract into customer_db_raw with its length limits."""
     return _ingest(spark, source_dir, "customer_db_raw")
 
 
-def ingest_db_branches(spark, source_dir):
+def ingest_db_branches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Copy the branch extract into branch_db_raw with its length limits."""
     return _ingest(spark, source_dir, "branch_db_raw")
 
 
-def ingest_db_cities(spark, source_dir):
+def ingest_db_cities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Copy the city extract into city_db_raw; both ids must be filled."""
     return _ingest(spark, source_dir, "city_db_raw")
 
 
-def ingest_db_states(spark, source_dir):
+def ingest_db_states(spark: SparkSession, source_dir: str) -> DataFrame:
     """Copy the state extract into state_db_raw with its rules."""
     return _ingest(spark, source_dir, "state_db_raw")
 
 
-def bronze_refresh(spark, source_dir):
+def bronze_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land all eight sources; rows landed per bronze table."""
     wh = job_warehouse(spark, source_dir)
     results = rf.bronze_refresh(SourceFolder(spark, source_dir), wh)
@@ -183,43 +183,43 @@ def _clean(spark: SparkSession, source_dir: str, silver_name: str) -> DataFrame:
     return wh.read(SILVER, silver_name)
 
 
-def clean_transactions(spark, source_dir):
+def clean_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stack the three landed feeds, drop exact repeats and publish TransactionClean."""
     return _clean(spark, source_dir, "TransactionClean")
 
 
-def clean_accounts(spark, source_dir):
+def clean_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drop exact repeats of landed accounts and publish AccountClean."""
     return _clean(spark, source_dir, "AccountClean")
 
 
-def clean_customers(spark, source_dir):
+def clean_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drop exact repeats, upper-case name, address and gender; publish CustomerClean."""
     return _clean(spark, source_dir, "CustomerClean")
 
 
-def clean_branches(spark, source_dir):
+def clean_branches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drop exact repeats of landed branches and publish BranchClean."""
     return _clean(spark, source_dir, "BranchClean")
 
 
-def clean_cities(spark, source_dir):
+def clean_cities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drop exact repeats, upper-case city names; publish CityClean."""
     return _clean(spark, source_dir, "CityClean")
 
 
-def clean_states(spark, source_dir):
+def clean_states(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drop exact repeats, upper-case state names; publish StateClean."""
     return _clean(spark, source_dir, "StateClean")
 
 
-def silver_refresh(spark, source_dir):
+def silver_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the six silver tables from bronze; rows written per table."""
     wh = ensure_bronze(spark, source_dir)
     return rf.results_frame(spark, rf.silver_refresh(wh), False, "rows_written")
 
 
-def silver_quality_report(spark, source_dir):
+def silver_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality findings on the six silver tables, also written as a findings table."""
     return rf.publish_silver_findings(ensure_silver(spark, source_dir))
 
@@ -239,38 +239,38 @@ def _build_gold_table(spark: SparkSession, source_dir: str, name: str) -> DataFr
     return wh.read(GOLD, name)
 
 
-def build_dim_branch(spark, source_dir):
+def build_dim_branch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish DimBranch after checking its key."""
     return _build_gold_table(spark, source_dir, "DimBranch")
 
 
-def build_dim_customer(spark, source_dir):
+def build_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish DimCustomer (city and state names looked up) after checking its key."""
     return _build_gold_table(spark, source_dir, "DimCustomer")
 
 
-def build_dim_account(spark, source_dir):
+def build_dim_account(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish DimAccount after checking its key and owners."""
     return _build_gold_table(spark, source_dir, "DimAccount")
 
 
-def build_fact_transaction(spark, source_dir):
+def build_fact_transaction(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish FactTransaction after checking its key, accounts and branches."""
     return _build_gold_table(spark, source_dir, "FactTransaction")
 
 
-def gold_refresh(spark, source_dir):
+def gold_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild, check together and publish the four gold tables; rows written per table."""
     wh = ensure_silver(spark, source_dir)
     return rf.results_frame(spark, rf.gold_refresh(wh), False, "rows_written")
 
 
-def gold_quality_report(spark, source_dir):
+def gold_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality findings on the four gold tables, also written as a findings table."""
     return rf.publish_gold_findings(ensure_gold(spark, source_dir))
 
 
-def warehouse_daily_refresh(spark, source_dir):
+def warehouse_daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sources → bronze → silver → checks → gold → checks; rows written per table."""
     wh = job_warehouse(spark, source_dir)
     results = rf.daily_refresh(SourceFolder(spark, source_dir), wh)
@@ -279,124 +279,128 @@ def warehouse_daily_refresh(spark, source_dir):
 
 # -- reports --------------------------------------------------------------------
 
-def daily_transaction_report(spark, source_dir, start_date=DAILY_REPORT_START,
-                             end_date=DAILY_REPORT_END):
+def daily_transaction_report(spark: SparkSession, source_dir: str,
+                             start_date: str | None = DAILY_REPORT_START,
+                             end_date: str | None = DAILY_REPORT_END) -> DataFrame:
     """Rows and gross amount per day over a date range, ordered by day."""
     return reports.daily_transaction_report(gold(spark, source_dir)["FactTransaction"],
                                             start_date, end_date)
 
 
-def customer_balance_report(spark, source_dir, name=NAME_PATTERN):
+def customer_balance_report(spark: SparkSession, source_dir: str,
+                            name: str | None = NAME_PATTERN) -> DataFrame:
     """Opening and current balance of active accounts of customers matching a name pattern."""
     g = gold(spark, source_dir)
     return reports.customer_balance_report(g["DimAccount"], g["DimCustomer"],
                                            g["FactTransaction"], name)
 
 
-def customer_name_search(spark, source_dir, name=NAME_PATTERN):
+def customer_name_search(spark: SparkSession, source_dir: str,
+                         name: str | None = NAME_PATTERN) -> DataFrame:
     """Customers whose name contains a pattern, with their city and state."""
     return reports.customer_name_search(gold(spark, source_dir)["DimCustomer"], name)
 
 
-def account_balances(spark, source_dir):
+def account_balances(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current balance of every account: opening balance plus deposits minus other types."""
     g = gold(spark, source_dir)
     return reports.account_balances(g["DimAccount"], g["FactTransaction"])
 
 
-def daily_totals_by_branch(spark, source_dir):
+def daily_totals_by_branch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows and gross amount per day and branch."""
     return reports.daily_totals_by_branch(gold(spark, source_dir)["FactTransaction"])
 
 
-def daily_credit_debit_totals(spark, source_dir):
+def daily_credit_debit_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deposits against other types per day, with untyped rows and net flow."""
     return reports.daily_credit_debit_totals(gold(spark, source_dir)["FactTransaction"])
 
 
-def monthly_account_statement(spark, source_dir):
+def monthly_account_statement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Opening, deposits, other debits and closing balance per account and month."""
     g = gold(spark, source_dir)
     return reports.monthly_account_statement(g["DimAccount"], g["FactTransaction"])
 
 
-def running_account_balance(spark, source_dir):
+def running_account_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Balance after each dated transaction of an account."""
     g = gold(spark, source_dir)
     return reports.running_account_balance(g["DimAccount"], g["FactTransaction"])
 
 
-def accounts_without_transactions(spark, source_dir):
+def accounts_without_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accounts with no transaction in the fact."""
     g = gold(spark, source_dir)
     return reports.accounts_without_transactions(g["DimAccount"], g["FactTransaction"])
 
 
-def top_accounts_by_volume(spark, source_dir, k=TOP_ACCOUNTS_K):
+def top_accounts_by_volume(spark: SparkSession, source_dir: str,
+                           k: int = TOP_ACCOUNTS_K) -> DataFrame:
     """The k accounts with the largest gross amount, ranked."""
     return reports.top_accounts_by_volume(gold(spark, source_dir)["FactTransaction"], k)
 
 
-def customer_summary(spark, source_dir):
+def customer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accounts, balances and activity per customer."""
     g = gold(spark, source_dir)
     return reports.customer_summary(g["DimCustomer"], g["DimAccount"], g["FactTransaction"])
 
 
-def state_city_totals(spark, source_dir):
+def state_city_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transaction volume by the account holder's state and city."""
     g = gold(spark, source_dir)
     return reports.state_city_totals(g["FactTransaction"], g["DimAccount"], g["DimCustomer"])
 
 
-def branch_monthly_ranking(spark, source_dir):
+def branch_monthly_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     """Branches ranked by gross amount within each month."""
     g = gold(spark, source_dir)
     return reports.branch_monthly_ranking(g["FactTransaction"], g["DimBranch"])
 
 
-def monthly_type_summary(spark, source_dir):
+def monthly_type_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, amount and distinct accounts per month and folded transaction type."""
     return reports.monthly_type_summary(gold(spark, source_dir)["FactTransaction"])
 
 
-def portfolio_by_account_type(spark, source_dir):
+def portfolio_by_account_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accounts, customers, balances and opening dates by folded type and status."""
     return reports.portfolio_by_account_type(gold(spark, source_dir)["DimAccount"])
 
 
 # -- source profiling and rule checks ------------------------------------------
 
-def source_tables(spark, source_dir) -> dict[str, DataFrame]:
+def source_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """Every source table of ``source_dir`` by name, as delivered."""
     folder = SourceFolder(spark, source_dir)
     return {s.source: folder.read(s.source) for s in SOURCES}
 
 
-def table_row_counts(spark, source_dir):
+def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows of every source table, repeats included."""
     return profiling.row_counts(source_tables(spark, source_dir))
 
 
-def null_profile(spark, source_dir):
+def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULLs per column of every source table, columns without NULLs left out."""
     return profiling.null_profile(source_tables(spark, source_dir))
 
 
-def not_null_violations(spark, source_dir):
+def not_null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULL count of every column the warehouse declares NOT NULL, zeros included."""
     rules = [(s.source, c.name) for s in SOURCES for c in table(s.bronze).columns if c.not_null]
     return profiling.not_null_violations(source_tables(spark, source_dir), rules)
 
 
-def length_limit_violations(spark, source_dir):
+def length_limit_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Source text values over their warehouse length limit."""
     srcs = source_tables(spark, source_dir)
     return profiling.union_all([landing.length_violations(srcs[s.source], table(s.bronze), s.source)
                              for s in SOURCES])
 
 
-def type_conformance_rejects(spark, source_dir):
+def type_conformance_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every text cell of the CSV and workbook feeds that would fail landing."""
     srcs = source_tables(spark, source_dir)
     parts = [landing.text_rejects(srcs[s.source], table(s.bronze), s.date_format, s.feed,
@@ -405,31 +409,31 @@ def type_conformance_rejects(spark, source_dir):
     return profiling.union_all(parts)
 
 
-def uppercase_violations(spark, source_dir):
+def uppercase_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landed customer names, addresses and genders not in upper case."""
     return profiling.uppercase_violations(landed(spark, source_dir, "customer_db_raw"),
                                           ["customer_name", "address", "gender"])
 
 
-def orphan_key_report(spark, source_dir):
+def orphan_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers' city ids missing from the cities (NULL included), with customer rows."""
     return profiling.orphan_values(landed(spark, source_dir, "customer_db_raw"), "city_id",
                                    landed(spark, source_dir, "city_db_raw"), "city_id")
 
 
-def landed_feeds(spark, source_dir) -> dict[str, DataFrame]:
+def landed_feeds(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """The three transaction feeds in landed form, by feed name."""
     return {s.feed: landed(spark, source_dir, s.bronze) for s in TRANSACTION_SOURCES}
 
 
-def duplicate_key_report(spark, source_dir):
+def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transaction ids occurring more than once across the landed feeds, with surplus rows."""
     stacked = profiling.union_all([df.select("transaction_id")
                                 for df in landed_feeds(spark, source_dir).values()])
     return profiling.duplicate_keys(stacked, "transaction_id")
 
 
-def spelling_variants_report(spark, source_dir):
+def spelling_variants_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored spellings of loosely compared coded columns with their folded form."""
     srcs = source_tables(spark, source_dir)
     cols = [("transactions", "transaction_type", srcs[s.source]) for s in TRANSACTION_SOURCES]
@@ -439,21 +443,21 @@ def spelling_variants_report(spark, source_dir):
     return profiling.spelling_variants(cols)
 
 
-def feed_conflicts(spark, source_dir):
+def feed_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transaction ids with more than one distinct landed row across feeds."""
     return feeds.feed_conflicts(feeds.tag_feeds(landed_feeds(spark, source_dir)))
 
 
-def feed_overlap_reconciliation(spark, source_dir):
+def feed_overlap_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transactions classed by the feeds carrying them, with landed and distinct rows."""
     return feeds.feed_overlap(feeds.tag_feeds(landed_feeds(spark, source_dir)))
 
 
-def _candidates(spark, source_dir) -> dict[str, DataFrame]:
+def _candidates(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return rf.build_gold(silver(spark, source_dir))
 
 
-def primary_key_violations(spark, source_dir):
+def primary_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ids held by more than one distinct candidate row of a gold table."""
     cands = _candidates(spark, source_dir)
     parts = [
@@ -465,7 +469,7 @@ def primary_key_violations(spark, source_dir):
     return profiling.union_all(parts)
 
 
-def foreign_key_violations(spark, source_dir):
+def foreign_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Non-NULL references of candidate gold rows that have no candidate parent."""
     cands = _candidates(spark, source_dir)
     parts = []
@@ -482,62 +486,62 @@ def foreign_key_violations(spark, source_dir):
 
 # -- approximate statistics and analytics --------------------------------------
 
-def approx_distinct_profile(spark, source_dir):
+def approx_distinct_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct values of every column of every source table."""
     return sketches.approx_distinct_profile(source_tables(spark, source_dir))
 
 
-def approx_amount_quantiles(spark, source_dir):
+def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of amounts per folded type."""
     return sketches.approx_amount_quantiles(gold(spark, source_dir)["FactTransaction"])
 
 
-def approx_daily_active_accounts(spark, source_dir):
+def approx_daily_active_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct accounts transacting per day."""
     return sketches.approx_daily_active_accounts(gold(spark, source_dir)["FactTransaction"])
 
 
-def heavy_hitter_accounts(spark, source_dir):
+def heavy_hitter_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accounts holding at least 1% of all fact rows, with their share."""
     return sketches.heavy_hitters(gold(spark, source_dir)["FactTransaction"])
 
 
-def customer_household_groups(spark, source_dir):
+def customer_household_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers grouped into households by shared email or address in a city."""
     return households.households(landed(spark, source_dir, "customer_db_raw"))
 
 
-def customer_segmentation(spark, source_dir):
+def customer_segmentation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Behavioural customer segments from accounts, balances and activity."""
     g = gold(spark, source_dir)
     features = scoring.customer_features(g["DimCustomer"], g["DimAccount"], g["FactTransaction"])
     return scoring.segment_customers(features)
 
 
-def dormant_account_activity(spark, source_dir):
+def dormant_account_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Activity on dormant or closed accounts."""
     g = gold(spark, source_dir)
     return reports.dormant_account_activity(g["DimAccount"], g["FactTransaction"])
 
 
-def account_inactivity_gaps(spark, source_dir):
+def account_inactivity_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Active days, longest quiet spell and days since the last transaction, per account."""
     return reports.account_inactivity_gaps(gold(spark, source_dir)["FactTransaction"])
 
 
-def branch_customer_reach(spark, source_dir):
+def branch_customer_reach(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers served per branch and month, and the share living elsewhere."""
     g = gold(spark, source_dir)
     return reports.branch_customer_reach(g["FactTransaction"], g["DimAccount"], g["DimCustomer"],
                                          g["DimBranch"])
 
 
-def backdated_transactions(spark, source_dir):
+def backdated_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transactions dated days before the transactions booked around them."""
     return scoring.backdated_transactions(gold(spark, source_dir)["FactTransaction"])
 
 
-def transaction_anomaly_scoring(spark, source_dir):
+def transaction_anomaly_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-transaction anomaly score against its own account's history."""
     g = gold(spark, source_dir)
     return scoring.score_transactions(g["FactTransaction"], g["DimAccount"])
@@ -556,14 +560,14 @@ def _stream_dir(spark, source_dir, name: str) -> str:
     return f"{job_warehouse(spark, source_dir).root}/{STREAM}/{name}"
 
 
-def stream_ingest_transactions(spark, source_dir):
+def stream_ingest_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream src_txn into an append-only silver table of distinct landed rows."""
     out = _stream_dir(spark, source_dir, "TransactionStream")
     streaming.ingest(_stream_source(spark, source_dir), f"{out}/data", f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/data")
 
 
-def stream_daily_totals(spark, source_dir):
+def stream_daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily count and gross amount maintained as transactions stream in."""
     wh = job_warehouse(spark, source_dir)
     streaming.daily_totals(_stream_source(spark, source_dir), wh, STREAM, "DailyTotals",
@@ -571,7 +575,7 @@ def stream_daily_totals(spark, source_dir):
     return wh.read(STREAM, "DailyTotals")
 
 
-def stream_account_balances(spark, source_dir):
+def stream_account_balances(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running deposits, debits and net movement per account from the stream."""
     wh = job_warehouse(spark, source_dir)
     streaming.account_balances(_stream_source(spark, source_dir), wh, STREAM, "AccountMovements",
@@ -579,7 +583,7 @@ def stream_account_balances(spark, source_dir):
     return wh.read(STREAM, "AccountMovements")
 
 
-def stream_quality_counters(spark, source_dir):
+def stream_quality_counters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running row and NULL counts of the raw transaction stream."""
     wh = job_warehouse(spark, source_dir)
     streaming.quality_counters(_stream_source(spark, source_dir), wh, STREAM, "QualityCounters",
@@ -587,7 +591,7 @@ def stream_quality_counters(spark, source_dir):
     return wh.read(STREAM, "QualityCounters")
 
 
-def stream_fact_merge(spark, source_dir):
+def stream_fact_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert the transaction stream into a fact table, checking keys and references."""
     g = gold(spark, source_dir)
     out = _stream_dir(spark, source_dir, "FactStream")
