@@ -552,11 +552,11 @@ def transaction_anomaly_scoring(spark: SparkSession, source_dir: str) -> DataFra
 STREAM = "stream"
 
 
-def _stream_source(spark, source_dir) -> DataFrame:
+def _stream_source(spark: SparkSession, source_dir: str) -> DataFrame:
     return streaming.read_transaction_stream(spark, source_dir, "src_txn.parquet")
 
 
-def _stream_dir(spark, source_dir, name: str) -> str:
+def _stream_dir(spark: SparkSession, source_dir: str, name: str) -> str:
     return f"{job_warehouse(spark, source_dir).root}/{STREAM}/{name}"
 
 
