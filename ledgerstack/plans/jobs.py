@@ -59,7 +59,8 @@ def job_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
         if wh is None:
             digest = hashlib.sha1(key[1].encode()).hexdigest()[:12]
             root = f"{shared_folder(spark)}/ledgerstack/{key[0]}/{digest}"
-            wh = Warehouse(spark, root)
+            # the root names this application, so nothing has been published there yet
+            wh = Warehouse(spark, root, new=True)
             _warehouses[key] = wh
         return wh
 

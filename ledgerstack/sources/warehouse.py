@@ -55,11 +55,12 @@ class Staged:
 class Warehouse:
     """Layer tables under ``root``; the tables of one commit become current together."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, new: bool = False):
+        """``new=True`` declares ``root`` unused so far: there is no log to look up."""
         self.spark = spark
         self.root = root.rstrip("/")
         self._current: dict[tuple[str, str], Staged] = {}
-        self._log_loaded = False
+        self._log_loaded = new
 
     def table_dir(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
