@@ -77,11 +77,13 @@ def not_upper(c: Column | str) -> Column:
 _LIKE_REWRITES: tuple[tuple[str, str], ...] = (
     # 1. escape regex metacharacters that are ordinary in the pattern language
     (r"([\\.$|?*+(){}])", r"\\$1"),
-    # 2. a caret is ordinary except right after an opening bracket
-    (r"(?<!\[)\^", r"\\^"),
-    # 3. an opening bracket without a closing one is ordinary
-    (r"\[(?![^\]]*\])", r"\\["),
-    # 4. % and _ outside a bracket class become .* and .
+    # 2. an opening bracket inside a class is ordinary ([[] matches a bracket)
+    (r"(?<=\[[^\]]{0,50})\[", r"\\["),
+    # 3. a caret is ordinary except right after an opening bracket
+    (r"(?<![\[\\])\^", r"\\^"),
+    # 4. an opening bracket without a closing one is ordinary
+    (r"(?<!\\)\[(?![^\]]*\])", r"\\["),
+    # 5. % and _ outside a bracket class become .* and .
     (r"%(?![^\[]*\])", ".*"),
     (r"_(?![^\[]*\])", "."),
 )
@@ -113,49 +115,66 @@ def like_pattern_regex_sql(param: str) -> str:
     return f"concat('(?isu)', {expr})"
 
 
-_CLASS = re.compile(r"\[(\^?)([^\]]*)\]")
+_CLASS_SPECIAL = set("\\^-[]&")
 
 
-def drop_empty_ranges(pattern: str) -> str | None:
-    """Remove reversed ranges such as ``b-a`` from the bracket classes of a pattern.
+def _class_char(ch: str) -> str:
+    return "\\" + ch if ch in _CLASS_SPECIAL else ch
 
-    Such a range matches no character. A negated class left empty matches any one
-    character (``_``). A plain class left empty matches nothing, so the whole
-    pattern can never match and None is returned. The pattern is first cut to its
-    50 characters.
+
+def like_to_regex(pattern: str) -> str | None:
+    """The regex of ``like_pattern_regex`` for a pattern known in Python, built token by token.
+
+    Handles what a chain of rewrites cannot: a bracket class may hold any
+    character, ``[`` included (``[[]`` matches a bracket); a reversed range such
+    as ``b-a`` matches no character, so it is dropped; a class left with nothing
+    to match makes the whole pattern unmatchable (None), and a negated one left
+    empty matches any character. The pattern is cut to 50 characters first.
     """
-    unmatchable = False
-
-    def fix(m: re.Match) -> str:
-        nonlocal unmatchable
-        negated, body = m.group(1), m.group(2)
-        kept, i = [], 0
-        while i < len(body):
-            if i + 2 < len(body) and body[i + 1] == "-":
-                if body[i] <= body[i + 2]:
-                    kept.append(body[i:i + 3])
-                i += 3
+    p = pattern[:LIKE_PATTERN_MAX]
+    out, i = [], 0
+    while i < len(p):
+        ch = p[i]
+        if ch == "%":
+            out.append(".*")
+        elif ch == "_":
+            out.append(".")
+        elif ch == "[" and "]" in p[i + 1:]:
+            j = p.index("]", i + 1)
+            body = p[i + 1:j]
+            negated = body.startswith("^")
+            body = body[1:] if negated else body
+            items, k = [], 0
+            while k < len(body):
+                if k + 2 < len(body) and body[k + 1] == "-":
+                    if body[k] <= body[k + 2]:
+                        items.append(_class_char(body[k]) + "-" + _class_char(body[k + 2]))
+                    k += 3
+                else:
+                    items.append(_class_char(body[k]))
+                    k += 1
+            if items:
+                out.append("[" + ("^" if negated else "") + "".join(items) + "]")
+            elif negated:
+                out.append(".")
             else:
-                kept.append(body[i])
-                i += 1
-        if kept:
-            return f"[{negated}{''.join(kept)}]"
-        if negated:
-            return "_"
-        unmatchable = True
-        return ""
-
-    fixed = _CLASS.sub(fix, pattern[:LIKE_PATTERN_MAX])
-    return None if unmatchable else fixed
+                return None
+            i = j + 1
+            continue
+        else:
+            out.append(re.escape(ch))
+        i += 1
+    return "(?isu)" + "".join(out)
 
 
 def matches_like(text: Column | str, pattern: Column | str | None) -> Column:
     """True when ``text`` contains ``pattern`` under the warehouse LIKE rules, ignoring case.
 
-    A pattern given as a Python string has its reversed ranges removed first (see
-    ``drop_empty_ranges``); it is still passed to Spark as a literal value.
+    A pattern known in Python is converted by ``like_to_regex`` and passed to Spark
+    as a literal value; a pattern given as a Column goes through the rewrites of
+    ``like_pattern_regex``. NULL matches nothing.
     """
     if pattern is None or isinstance(pattern, str):
-        literal = drop_empty_ranges(pattern) if isinstance(pattern, str) else None
-        pattern = F.lit(literal).cast("string")
+        regex = like_to_regex(pattern) if isinstance(pattern, str) else None
+        return F.regexp(col(text), F.lit(regex).cast("string"))
     return F.regexp(col(text), like_pattern_regex(pattern))
