@@ -103,3 +103,14 @@ def test_day_first_parse(spark):
     value, ok = parse_wallclock(F.col("s"), "dd-MM-yyyy HH:mm:ss")
     out = [tuple(r) for r in df.select(value, ok).collect()]
     assert out == [(dt.datetime(2024, 3, 2, 10, 0), True), (None, False), (None, True)]
+
+
+@pytest.mark.parametrize("pattern", ["[[]", "[", "a[b", "^", "x^", "[^a]b", "50[%]", "\\", "c_t",
+                                     "[a-c]a", "%[.]%", "", "%", "[_]"])
+def test_sql_rewrites_agree_with_python_conversion(spark, pattern):
+    texts = ["a[b", "ab", "A.B", "x^y", "50% off", "back\\slash", "[x]", "cat", "a_b"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    by_column = df.select(matches_like("t", F.lit(pattern)).alias("m")).collect()
+    by_python = df.select(matches_like("t", pattern).alias("m")).collect()
+    assert [bool(r.m) for r in by_column] == [bool(r.m) for r in by_python]
+    assert [bool(r.m) for r in by_python] == [like_brute_force(t, pattern) for t in texts]
