@@ -109,3 +109,30 @@ def test_typed_value_out_of_range_fails(spark):
     ok = land_typed_table(spark.createDataFrame([(1, 5)], "account_id bigint, balance bigint"),
                           ACCOUNT_DB_RAW).collect()
     assert ok[0].balance == 5 and ok[0].status is None
+
+
+def test_text_rejects_lists_every_bad_cell(spark):
+    from ledgerstack.operators.landing import text_rejects
+    from ledgerstack.schemas import TRANSACTION_CSV_RAW
+
+    # made-up feed rows with one or more bad cells each
+    rows = [
+        ("1", "100", "01-03-2024 00:00:00", "300", "Deposit", "1"),
+        ("2", "1o1", "31-02-2024 00:00:00", "50", "Payment", "1"),
+        (None, "101", "01-03-2024 12:00:00", "3000000000", "Payment", None),
+        ("4", None, "2024-03-01 00:00:00", "-5", "x" * 51 + "  ", "1"),
+        ("5", "7", "01-03-2024 00:00:00", "5", "y" * 50 + "   ", "2"),
+    ]
+    rows.append(rows[1])
+    df = spark.createDataFrame(rows, "transaction_id string, account_id string, transaction_date string, "
+                                     "amount string, transaction_type string, branch_id string")
+    got = sorted((tuple(r) for r in text_rejects(df, TRANSACTION_CSV_RAW, "dd-MM-yyyy HH:mm:ss", "csv",
+                                                 "transaction_id").collect()), key=repr)
+    expected = sorted([
+        ("csv", "2", "account_id", "1o1"), ("csv", "2", "transaction_date", "31-02-2024 00:00:00"),
+        ("csv", "2", "account_id", "1o1"), ("csv", "2", "transaction_date", "31-02-2024 00:00:00"),
+        ("csv", None, "transaction_id", None), ("csv", None, "amount", "3000000000"),
+        ("csv", "4", "transaction_date", "2024-03-01 00:00:00"), ("csv", "4", "amount", "-5"),
+        ("csv", "4", "transaction_type", "x" * 51 + "  "),
+    ], key=repr)
+    assert got == expected
