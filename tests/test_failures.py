@@ -136,3 +136,18 @@ def test_text_rejects_lists_every_bad_cell(spark):
         ("csv", "4", "transaction_type", "x" * 51 + "  "),
     ], key=repr)
     assert got == expected
+
+
+def test_length_violations_count_characters_without_trailing_spaces(spark):
+    from ledgerstack.operators.landing import length_violations
+    from ledgerstack.schemas import CUSTOMER_DB_RAW
+
+    # made-up customers: an over-long name (with trailing spaces), an age of four digits,
+    # a name of exactly fifty characters that only exceeds the limit with its trailing spaces
+    long_name = "É" * 51
+    rows = [(1, long_name + "   ", "1000", "f"), (2, long_name + "   ", "30", "m"),
+            (3, "Z" * 50 + "     ", "1000", None), (4, None, None, None)]
+    df = spark.createDataFrame(rows, "customer_id bigint, customer_name string, age string, gender string")
+    got = sorted(tuple(r) for r in length_violations(df, CUSTOMER_DB_RAW, "src_customer").collect())
+    assert got == [("src_customer", "age", "1000", 4, 2),
+                   ("src_customer", "customer_name", long_name + "   ", 51, 2)]
