@@ -139,6 +139,20 @@ class Warehouse:
             raise TableMissing(f"{layer}.{name} has not been published in {self.root}")
         return self.spark.read.parquet(s.path)
 
+    def history(self, layer: str, name: str) -> DataFrame:
+        """Every committed version of a table, newest first: version, path, rows, batch."""
+        log = (self.spark.read.schema(_COMMIT_SCHEMA)
+               .option("recursiveFileLookup", True).json(f"{self.root}/_log"))
+        return (log.where((F.col("layer") == layer) & (F.col("name") == name))
+                .select("version", "path", "rows", "batch").orderBy(F.col("version").desc()))
+
+    def read_version(self, layer: str, name: str, version: str) -> DataFrame:
+        """A table as it was committed in ``version`` (see ``history``)."""
+        rows = self.history(layer, name).where(F.col("version") == version).select("path").collect()
+        if not rows:
+            raise TableMissing(f"{layer}.{name} has no committed version {version}")
+        return self.spark.read.parquet(rows[0]["path"])
+
     def forget(self) -> None:
         """Drop cached versions so the next read looks up the latest commits again."""
         self._current.clear()

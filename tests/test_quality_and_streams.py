@@ -113,3 +113,15 @@ def test_stream_fact_merge_resumes_and_rejects_conflicts(spark, tmp_path):
     with pytest.raises(Exception):
         run()
     assert sorted(tuple(r) for r in streaming.read_fact(spark, fact).collect()) == rows
+
+
+def test_history_keeps_every_committed_version(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    first = wh.publish("silver", "T", spark.createDataFrame([(1,)], "a int"))
+    wh.publish("silver", "T", spark.createDataFrame([(1,), (2,)], "a int"))
+    wh.stage("silver", "T", spark.createDataFrame([(9,)], "a int"))  # staged, never committed
+    other = Warehouse(spark, str(tmp_path / "wh"))
+    hist = other.history("silver", "T").collect()
+    assert [r.rows for r in hist] == [2, 1]
+    assert other.read("silver", "T").count() == 2
+    assert [r.a for r in other.read_version("silver", "T", first.version).collect()] == [1]
