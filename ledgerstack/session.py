@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the warehouse jobs rely on: wall-clock times in UTC, ANSI casts that
 # raise on bad values, and adaptive execution for join choice, skew and coalescing.
@@ -56,3 +58,18 @@ def application_id(spark: SparkSession) -> str:
         return spark.sparkContext.applicationId
     except Exception:
         return spark.conf.get("spark.app.id", "app")
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path for this run alone under the shared folder; nothing is created yet."""
+    return f"{shared_folder(spark)}/scratch/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to the shared folder and read it back.
+
+    Cuts the lineage: a lost executor costs a re-read, never the work before it.
+    """
+    folder = new_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
