@@ -116,7 +116,7 @@ def usual_statistics(vectors: DataFrame) -> DataFrame:
 
     Starts from medians and quartiles. Each round ranks the texts by distance in fine bands
     and estimates again from the nearest bands that hold ``CORE_SHARE`` of the group, until
-    no group's determinant changes or ``MOST_ROUNDS`` have passed.
+    no group's determinant gets smaller or ``MOST_ROUNDS`` have passed.
     """
     quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i, name in enumerate(FEATURES)]
     start = vectors.groupBy("group").agg(*quartiles)
@@ -144,7 +144,7 @@ def usual_statistics(vectors: DataFrame) -> DataFrame:
         new = core.select("group", *[c.alias(k) for k, c in columns.items()])
         new = new.withColumn("size", sum((F.log(f"l{i}{i}") for i in range(1, len(FEATURES))), F.log("l00")))
         before = estimate.select("group", F.col("size").alias("before"))
-        estimate = stored(new.join(before, "group").withColumn("settled", F.abs(F.col("size") - F.col("before")) < 1e-6)
+        estimate = stored(new.join(before, "group").withColumn("settled", F.col("size") > F.col("before") - 1e-3)
                           .drop("before"), "usual-texts")
         if estimate.where(~F.col("settled")).isEmpty():
             break
