@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerstack.functions.timeutil import parse_wallclock
 
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"\A[0-9]+\z"
 
 
 def digits_to(text: Column, spark_type: str) -> tuple[Column, Column]:

@@ -1,13 +1,10 @@
 """Households: customers linked, directly or through others, by a shared email or address.
 
 Links are built per shared key without ever listing all pairs of a group: each
-member of a key group links to the group's smallest customer id (a star), found
-by a grouping with map-side combining and joined back, so even a key shared by a
-third of all customers never sits in one task. Households are then the connected
-components of that graph, found by iterative minimum-label propagation with
-pointer jumping (each round also adopts the label of its label), which needs a
-number of rounds logarithmic in the component diameter in practice. Lineage is
-cut with ``checkpoint()`` in the cluster's shared checkpoint folder.
+member of a key group links to the group's smallest customer id (a star). The
+smallest ids are stored before they are joined back, so that a key shared by a
+third of all customers can be split over many tasks. Households are then the
+connected components of that graph.
 """
 
 from __future__ import annotations
@@ -15,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 2
-MAX_ROUNDS = 100
+from ledgerstack.operators.components import connected_components
+from ledgerstack.session import stored
 
 
 def household_keys(customers: DataFrame, id_col: str = "customer_id", email: str = "email",
@@ -36,7 +33,8 @@ def household_keys(customers: DataFrame, id_col: str = "customer_id", email: str
 
 def star_edges(keys: DataFrame) -> DataFrame:
     """Each member of a key group linked to the group's smallest id: (src, dst), src > dst."""
-    roots = keys.groupBy("key").agg(F.min("id").alias("root"))
+    keys = stored(keys, "household-keys")
+    roots = stored(keys.groupBy("key").agg(F.min("id").alias("root")), "household-roots")
     return (
         keys.join(roots, "key")
         .where(F.col("id") != F.col("root"))
@@ -45,47 +43,15 @@ def star_edges(keys: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, checkpoint_every: int = CHECKPOINT_EVERY,
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Smallest node id of each node's component: (node, label), for nodes with an edge."""
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    labels = both.groupBy(F.col("src").alias("node")).agg(
-        F.least(F.min("dst"), F.min("src")).alias("label"))
-    labels = labels.checkpoint()
-    for rnd in range(1, max_rounds + 1):
-        # smallest label among a node and its neighbours
-        neighbour = (
-            both.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("nl")), "dst")
-            .groupBy(F.col("src").alias("node")).agg(F.min("nl").alias("nl"))
-        )
-        hooked = labels.join(neighbour, "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        # pointer jumping: adopt the label of the node named by the label
-        jumped = hooked.join(
-            hooked.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left"
-        ).select("node", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        # keep this round's labels: a reliable checkpoint every few rounds cuts the
-        # lineage, otherwise they are cached for the convergence check and next round
-        jumped = jumped.checkpoint() if rnd % checkpoint_every == 0 else jumped.persist()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels.unpersist()
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"household grouping did not settle in {max_rounds} rounds")
-
-
 def households(customers: DataFrame) -> DataFrame:
     """One row per customer id in a household of two or more ids.
 
     Columns: CustomerID, HouseholdID (smallest id of the household), HouseholdSize.
     """
-    labels = connected_components(star_edges(household_keys(customers)))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("HouseholdSize"))
-    return labels.join(sizes, "label").select(
+    members = stored(connected_components(star_edges(household_keys(customers))), "household-members")
+    sizes = stored(members.groupBy("component").agg(F.count(F.lit(1)).alias("HouseholdSize")), "household-sizes")
+    return members.join(sizes, "component").select(
         F.col("node").cast("bigint").alias("CustomerID"),
-        F.col("label").cast("bigint").alias("HouseholdID"),
+        F.col("component").cast("bigint").alias("HouseholdID"),
         F.col("HouseholdSize").cast("bigint").alias("HouseholdSize"),
     )

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerstack.functions.text import credit, fold
+from ledgerstack.session import stored
 
 SEGMENT_FEATURES = [
     "accounts",
@@ -33,6 +34,8 @@ SEED = 42
 # Robust z-score above which a transaction is flagged, and the history an
 # account needs before its transactions are scored.
 ANOMALY_THRESHOLD = 3.5
+# Smallest typical deviation assumed, on the log scale: about 5 %.
+LEAST_SPREAD = 0.05
 MIN_HISTORY = 5
 QUANTILE_ACCURACY = 1_000
 
@@ -98,25 +101,26 @@ def segment_customers(features: DataFrame, k: int = SEGMENTS, seed: int = SEED)
 def score_transactions(fact: DataFrame, dim_account: DataFrame) -> DataFrame:
     """Robust z-score of each transaction's log amount within its account's history.
 
-    score = |log1p(amount) - median| / (1.4826 * MAD); accounts with fewer than
-    ``MIN_HISTORY`` amounts, or no spread, get a NULL score. Also reports the
+    score = |log1p(amount) - median| / (1.4826 * MAD). Accounts with fewer than
+    ``MIN_HISTORY`` amounts, and transactions without an account, are held against
+    all amounts; an account whose amounts are mostly equal takes the spread of all
+    amounts, or ``LEAST_SPREAD`` where those are mostly equal too. Also reports the
     transaction's share of the account's opening balance.
     """
-    amounts = fact.where(F.col("AccountID").isNotNull() & F.col("Amount").isNotNull()) \
-        .select("TransactionID", "AccountID", F.log1p(F.col("Amount").cast("double")).alias("x"))
-    medians = amounts.groupBy("AccountID").agg(
-        F.count(F.lit(1)).alias("history"),
-        F.percentile_approx("x", 0.5, QUANTILE_ACCURACY).alias("median"))
-    spread = (
-        amounts.join(medians, "AccountID")
-        .groupBy("AccountID")
-        .agg(F.percentile_approx(F.abs(F.col("x") - F.col("median")), 0.5, QUANTILE_ACCURACY)
-             .alias("mad"))
-    )
-    stats = medians.join(spread, "AccountID")
-    scale = F.lit(1.4826) * F.col("mad")
-    score = F.when((F.col("history") >= MIN_HISTORY) & (F.col("mad") > 0),
-                   F.abs(F.log1p(F.col("Amount").cast("double")) - F.col("median")) / scale)
+    amounts = fact.where(F.col("Amount").isNotNull()).select(
+        "AccountID", F.log1p(F.col("Amount").cast("double")).alias("x"))
+    middle = F.percentile_approx("x", 0.5, QUANTILE_ACCURACY)
+    spread = F.percentile_approx(F.abs(F.col("x") - F.col("median")), 0.5, QUANTILE_ACCURACY)
+    # stored, so that the joins can split an account with very many transactions
+    medians = stored(amounts.where(F.col("AccountID").isNotNull()).groupBy("AccountID").agg(
+        F.count(F.lit(1)).alias("history"), middle.alias("median")), "account-medians")
+    spreads = amounts.join(medians, "AccountID").groupBy("AccountID").agg(spread.alias("mad"))
+    stats = stored(medians.join(spreads, "AccountID"), "account-spreads")
+    all_median = F.lit(amounts.agg(middle).first()[0])
+    all_mad = F.lit(amounts.withColumn("median", all_median).agg(spread).first()[0] or LEAST_SPREAD)
+    known = F.coalesce(F.col("history") >= MIN_HISTORY, F.lit(False))
+    scale = F.lit(1.4826) * F.when(known & (F.col("mad") > 0), F.col("mad")).otherwise(all_mad)
+    score = F.abs(F.log1p(F.col("Amount").cast("double")) - F.when(known, F.col("median")).otherwise(all_median)) / scale
     return (
         fact.join(stats, "AccountID", "left")
         .join(dim_account.select("AccountID", "Balance"), "AccountID", "left")
@@ -148,19 +152,34 @@ def backdated_transactions(fact: DataFrame, min_days: int = BACKDATED_MIN_DAYS,
     Ids rise in arrival order, so a transaction's neighbours by id were booked at
     about the same time. The typical date of the ``neighbours`` ids on each side
     (their median, excluding the row itself) is compared with the row's own date;
-    rows at least ``min_days`` earlier are listed with the gap in days. The id
-    order is windowed within fixed blocks of ``id_block`` ids, so no window holds
-    more than one block and the work spreads over many tasks.
+    rows at least ``min_days`` earlier are listed with the gap in days. At either
+    end of the table there are fewer neighbours on one side. The rows are windowed
+    in blocks of ``id_block`` by their place in the id order, each with the
+    neighbours just outside it, so the work spreads over many tasks.
     """
     dated = fact.where(F.col("TransactionDate").isNotNull()).select(
         "TransactionID", "AccountID", "TransactionDate", "Amount", "TransactionType",
-        F.floor(F.col("TransactionID") / F.lit(id_block)).alias("_block"),
+        F.floor(F.col("TransactionID") / F.lit(id_block)).alias("_ids"),
         F.timestamp_diff("MICROSECOND", _epoch(), F.col("TransactionDate")).alias("_t"))
-    by_id = Window.partitionBy("_block").orderBy("TransactionID")
+    counts = dated.groupBy("_ids").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_ids").rowsBetween(Window.unboundedPreceding, -1)  # one row per id range
+    offsets = counts.select("_ids", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    ranked = dated.join(offsets, "_ids").withColumn("_rank", F.col("_before") + F.row_number().over(
+        Window.partitionBy("_ids").orderBy("TransactionID")))
+
+    def block(rank):
+        return F.floor(rank / F.lit(id_block))
+
+    # rows near a border also serve as neighbours in the block beyond it
+    rank = F.col("_rank")
+    placed = ranked.withColumn("_block", F.explode(F.array_distinct(F.array(
+        block(rank - neighbours), block(rank), block(rank + neighbours)))))
+    by_id = Window.partitionBy("_block").orderBy("_rank")
     before = by_id.rowsBetween(-neighbours, -1)
     after = by_id.rowsBetween(1, neighbours)
     around = F.concat(F.collect_list("_t").over(before), F.collect_list("_t").over(after))
-    with_median = dated.withColumn("_around", around).where(F.size("_around") > 0).withColumn(
+    with_median = placed.withColumn("_around", around).where(
+        (F.col("_block") == block(rank)) & (F.size("_around") > 0)).withColumn(
         "_sorted", F.array_sort("_around")).withColumn(
         "_median", F.element_at("_sorted", (F.floor(F.size("_sorted") / 2) + 1).cast("int")))
     gap = (F.col("_median") - F.col("_t")) / F.lit(86_400_000_000)

@@ -554,7 +554,8 @@ STREAM = "stream"
 
 
 def _stream_source(spark: SparkSession, source_dir: str) -> DataFrame:
-    return streaming.read_transaction_stream(spark, source_dir, "src_txn.parquet")
+    # the pattern lets the table be one file or a folder of parts; a plain path must be a folder
+    return streaming.read_transaction_stream(spark, f"{source_dir}/src_txn.parque[t]", "*.parquet")
 
 
 def _stream_dir(spark: SparkSession, source_dir: str, name: str) -> str:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerstack.operators.cleanse import clean_table
 from ledgerstack.operators.landing import land_text_table, land_typed_table
-from ledgerstack.operators.quality import FINDINGS_DDL, ForeignKeyRule, table_findings
+from ledgerstack.operators.quality import ForeignKeyRule, table_findings
 from ledgerstack.operators.star import (
     build_dim_account,
     build_dim_branch,
@@ -110,16 +110,16 @@ def _raise_failures(layer: str, failed: dict[str, BaseException]) -> None:
 def bronze_refresh(sources: SourceFolder, wh: Warehouse) -> list[LoadResult]:
     """Land all eight sources; each bronze table is replaced whole.
 
-    The tables that loaded are committed together; tables whose load failed keep
-    their previous version, and the refresh then fails.
+    The eight are committed together once all have loaded; if any load fails, all
+    of them keep their previous version and the refresh fails.
     """
     jobs = {
         spec.bronze: (lambda spec=spec: wh.stage(BRONZE, spec.bronze, land_source(sources, spec)))
         for spec in SOURCES
     }
     done, failed = _run_all(jobs)
-    wh.commit(*[done[s.bronze] for s in SOURCES if s.bronze in done])
     _raise_failures(BRONZE, failed)
+    wh.commit(*[done[s.bronze] for s in SOURCES])
     return [LoadResult(BRONZE, s.bronze, done[s.bronze].rows) for s in SOURCES]
 
 
@@ -137,8 +137,8 @@ def silver_refresh(wh: Warehouse) -> list[LoadResult]:
         for t in SILVER_TABLES
     }
     done, failed = _run_all(jobs)
-    wh.commit(*[done[t.name] for t in SILVER_TABLES if t.name in done])
     _raise_failures(SILVER, failed)
+    wh.commit(*[done[t.name] for t in SILVER_TABLES])
     return [LoadResult(SILVER, t.name, done[t.name].rows) for t in SILVER_TABLES]
 
 
@@ -241,11 +241,6 @@ def daily_refresh(sources: SourceFolder, wh: Warehouse) -> list[LoadResult]:
     return results
 
 
-def empty_findings(spark: SparkSession) -> DataFrame:
-    """An empty findings table."""
-    return spark.createDataFrame([], FINDINGS_DDL)
-
-
 def upsert_fact(wh: Warehouse, batch: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
     """Merge a batch of new or corrected transactions into the published fact by id.
 

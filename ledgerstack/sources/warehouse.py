@@ -30,6 +30,7 @@ _COMMIT_SCHEMA = StructType(
         StructField("path", StringType()),
         StructField("rows", LongType()),
         StructField("batch", LongType()),
+        StructField("committed", StringType()),
     ]
 )
 
@@ -50,6 +51,8 @@ class Staged:
     path: str
     rows: int
     batch: int | None = None
+    #: Names the commit; later commits have greater names, whenever the rows were staged.
+    committed: str = ""
 
 
 class Warehouse:
@@ -87,10 +90,12 @@ class Warehouse:
         """Make staged versions current, all in one log record file."""
         if not staged:
             return
-        records = [(s.layer, s.name, s.version, s.path, s.rows, s.batch) for s in staged]
+        commit = new_version()
+        records = [(s.layer, s.name, s.version, s.path, s.rows, s.batch, commit) for s in staged]
         self.spark.createDataFrame(records, _COMMIT_SCHEMA).coalesce(1).write \
-            .mode("errorifexists").json(f"{self.root}/_log/{new_version()}")
+            .mode("errorifexists").json(f"{self.root}/_log/{commit}")
         for s in staged:
+            s.committed = commit
             self._current[(s.layer, s.name)] = s
 
     def publish(self, layer: str, name: str, df: DataFrame, sort_within: list[str] | None = None,
@@ -108,7 +113,7 @@ class Warehouse:
             log = (self.spark.read.schema(_COMMIT_SCHEMA)
                    .option("recursiveFileLookup", True).json(f"{self.root}/_log"))
             latest = (log.groupBy("layer", "name")
-                      .agg(F.max_by(F.struct(*log.columns), F.col("version")).alias("r"))
+                      .agg(F.max_by(F.struct(*log.columns), F.coalesce("committed", "version")).alias("r"))
                       .select("r.*").collect())
         except Exception as e:
             if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
@@ -118,9 +123,10 @@ class Warehouse:
         for rec in latest:
             key = (rec["layer"], rec["name"])
             known = self._current.get(key)
-            if known is None or known.version < rec["version"]:
+            committed = rec["committed"] or rec["version"]
+            if known is None or known.committed < committed:
                 self._current[key] = Staged(rec["layer"], rec["name"], rec["version"], rec["path"],
-                                            rec["rows"], rec["batch"])
+                                            rec["rows"], rec["batch"], committed)
         self._log_loaded = True
 
     def current(self, layer: str, name: str) -> Staged | None:

@@ -19,6 +19,7 @@ restart after a stop resumes where the last committed micro-batch ended:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +33,6 @@ from ledgerstack.sources.warehouse import Warehouse
 # the fact to the blocks they fall in when the batch is checked and merged.
 ID_BLOCK = 1_000_000
 BLOCK_COLUMN = "IdBlock"
-MAX_PRUNED_BLOCKS = 1_000
 
 SOURCE_SCHEMA = ("transaction_id bigint, account_id bigint, transaction_date timestamp_ntz, "
                  "amount int, transaction_type string, branch_id bigint")
@@ -40,7 +40,10 @@ SOURCE_SCHEMA = ("transaction_id bigint, account_id bigint, transaction_date tim
 
 def read_transaction_stream(spark: SparkSession, folder: str, file_glob: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of the Parquet files in ``folder`` matching ``file_glob``, as they appear."""
+    """Stream of the Parquet files in ``folder`` matching ``file_glob``, as they appear.
+
+    ``folder`` may be a pattern, which may then match single files too.
+    """
     reader = spark.readStream.schema(SOURCE_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -174,17 +177,16 @@ def _merge_checked(rows: DataFrame, fact_path: str, dim_account: DataFrame,
                    dim_branch: DataFrame, spark: SparkSession) -> None:
     try:
         stored = spark.read.parquet(fact_path)
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         stored = None
     existing = None
     if stored is not None:
-        # the batch's id blocks (a few, since ids rise in arrival order) prune the fact's
-        # partitions; a batch spanning more blocks than the bound reads the whole fact
-        blocks = [r[0] for r in rows.select((F.col("TransactionID") / ID_BLOCK).cast("bigint"))
-                  .distinct().limit(MAX_PRUNED_BLOCKS + 1).collect()]
-        pruned = stored.where(F.col(BLOCK_COLUMN).isin(blocks)) \
-            if len(blocks) <= MAX_PRUNED_BLOCKS else stored
-        existing = pruned.drop(BLOCK_COLUMN)
+        # the batch's id blocks, one row each, prune the fact's partitions
+        blocks = rows.where("TransactionID is not null").select(
+            (F.col("TransactionID") / ID_BLOCK).cast("bigint").alias(BLOCK_COLUMN)).distinct()
+        existing = stored.join(blocks, BLOCK_COLUMN, "left_semi").drop(BLOCK_COLUMN)
     problems = _batch_problems(rows, existing, dim_account, dim_branch).limit(5).collect()
     if problems:
         shown = "; ".join(f"{p['problem']}: {p['value']}" for p in problems)
@@ -192,7 +194,7 @@ def _merge_checked(rows: DataFrame, fact_path: str, dim_account: DataFrame,
     new = rows if existing is None else rows.join(existing.select("TransactionID"),
                                                   "TransactionID", "left_anti")
     new.withColumn(BLOCK_COLUMN, (F.col("TransactionID") / ID_BLOCK).cast("bigint")) \
-        .write.mode("append").partitionBy(BLOCK_COLUMN).parquet(fact_path)
+        .repartition(BLOCK_COLUMN).write.mode("append").partitionBy(BLOCK_COLUMN).parquet(fact_path)
 
 
 def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:

@@ -55,3 +55,11 @@ def test_households_match_union_find(spark):
     rows += chain
     got = {tuple(r) for r in households(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == brute_force(rows)
+
+
+def test_a_shuffled_chain_is_one_household(spark):
+    n, rnd = 300, random.Random(3)
+    ids = rnd.sample(range(1, 10**6), n)  # made-up customers, each sharing a key with the next
+    rows = [(ids[i], f"{i // 2} elm st", 1, f"e{(i + 1) // 2}@x.test") for i in range(n)]
+    got = households(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(r.HouseholdID, r.HouseholdSize) for r in got} == {(min(ids), n)} and len(got) == n

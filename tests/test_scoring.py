@@ -22,8 +22,9 @@ def test_outlier_is_flagged_and_regular_rows_are_not(spark):
     assert len(out) == len(rows)
     assert out[99].IsAnomaly and out[99].AnomalyScore > 10
     assert not any(out[i].IsAnomaly for i in range(40))
-    assert out[200].AnomalyScore is None and not out[200].IsAnomaly
-    assert out[300].AnomalyScore is None and out[200].BalanceShare is None
+    # accounts with little or no history are held against all amounts, which lie around 100
+    assert out[200].AnomalyScore > 0 and out[300].AnomalyScore > out[200].AnomalyScore
+    assert out[200].BalanceShare is None
 
 
 def test_segments_separate_distinct_behaviours(spark):
@@ -43,6 +44,23 @@ def test_segments_separate_distinct_behaviours(spark):
     assert seg[1] != seg[21]
 
 
+def test_outlier_among_equal_amounts_is_flagged(spark):
+    rows = [(i, 1, 1, T0 + dt.timedelta(days=i), 100, "Payment") for i in range(50)]
+    rows.append((50, 1, 1, T0, 100_000_000, "Payment"))
+    acc = spark.createDataFrame([(1, 1, "saving", 1000, T0, "Active")], ACC)
+    out = score_transactions(spark.createDataFrame(rows, FACT), acc).collect()
+    assert {r.TransactionID for r in out if r.IsAnomaly} == {50}
+
+
+def test_dated_rows_at_block_borders_are_not_backdated(spark):
+    from ledgerstack.operators.scoring import backdated_transactions
+
+    rows = [(99_900 + i, 7, 1, T0 + dt.timedelta(days=i), 10, "Payment") for i in range(220)]
+    got = backdated_transactions(spark.createDataFrame(rows, FACT)).collect()
+    # only the first rows of the table, which have no earlier neighbours, can look early
+    assert all(r.TransactionID < 99_910 for r in got)
+
+
 def test_backdated_rows_are_found(spark):
     from ledgerstack.operators.scoring import backdated_transactions
 
