@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from ledgerstack.session import stored
 
+#: Links or nodes that one task writes; later rounds have few, and need no more tasks than that.
+ROWS_A_TASK = 50_000
+
 
 def connected_components(pairs: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it is linked with, directly or through others.
@@ -22,17 +25,18 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     a, b = (F.col(c) for c in pairs.columns)
     edges = pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).where((a != b)).distinct()
     edges, steps = stored(edges, "links"), []
-    while not edges.isEmpty():
+    while left := edges.count():
+        tasks = -(-2 * left // ROWS_A_TASK)
         mask = F.lit(random.Random(len(steps)).getrandbits(62))  # reorders the ids for this round
         ends = edges.select(F.col("a").alias("node"), F.col("b").alias("other")).union(edges.select("b", "a"))
         first = F.min(F.col("other").bitwiseXOR(mask))
         step = stored(ends.groupBy("node").agg(
-            F.least(first, F.col("node").bitwiseXOR(mask)).bitwiseXOR(mask).alias("next")), "merged-nodes")
+            F.least(first, F.col("node").bitwiseXOR(mask)).bitwiseXOR(mask).alias("next")).coalesce(tasks), "merged-nodes")
         edges = (edges.join(step.select(F.col("node").alias("a"), F.col("next").alias("x")), "a")
                  .join(step.select(F.col("node").alias("b"), F.col("next").alias("y")), "b")
                  .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
                  .where("a <> b").distinct())
-        edges = stored(edges, "links")
+        edges = stored(edges.coalesce(tasks), "links")
         steps.append(step)
     if not steps:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
