@@ -228,7 +228,8 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
              .join(sketched.select("row", "sketch"), "row"))
     more = _verified(_agreeing(tiles), texts)
 
-    groups = stored(connected_components(links.union(more)), "copy-groups")
+    if not more.isEmpty():
+        groups = stored(connected_components(links.union(more)), "copy-groups")
     rows = keyed.join(firsts, "key").select("row", "id", "first")
     rows = stored(rows.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
         "row", "id", F.coalesce("component", "first").alias("component")), "document-classes")
