@@ -145,42 +145,59 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return stored(both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"), "near-copies")
 
 
+def agreeing_pairs(group: np.ndarray, sketch: np.ndarray, first: np.ndarray,
+                   second: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Places of members of different groups whose sketches could reach the similarity.
+
+    Compares every place in ``first`` with every one in ``second``, or with the later ones in
+    ``first`` where ``second`` is None.
+    """
+    others, least = first if second is None else second, int(np.ceil(_LEAST_AGREEMENT * _REGISTERS))
+    # one byte of a register tells two shingles apart but once in 256 times
+    sketch = sketch.view(np.uint8)[:, ::4]
+    columns = np.ascontiguousarray(sketch[others].T)
+    a, b = [], []
+    for k, i in enumerate(first):
+        later = k + 1 if second is None else 0
+        agree = (columns[:, later:] == sketch[i][:, None]).view(np.uint8).sum(0, dtype=np.uint8)
+        near = others[later:][agree >= least]
+        near = near[group[near] != group[i]]
+        if len(near):
+            a.append(np.full(len(near), i))
+            b.append(near)
+    return (np.concatenate(a), np.concatenate(b)) if a else (first[:0], first[:0])
+
+
 def _agreeing(tiles: DataFrame) -> DataFrame:
     """Pairs of different groups with similar sketches within each tile, block against block."""
-    def pairs_of(tile: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        rows, group = tile["row"].to_numpy(), tile["group"].to_numpy()
-        sketch = np.frombuffer(b"".join(tile["sketch"]), np.uint32).reshape(-1, _REGISTERS)
-        first = np.flatnonzero(tile["block"].to_numpy() == tile["low"].iloc[0])
-        second = first if tile["low"].iloc[0] == tile["high"].iloc[0] else np.setdiff1d(np.arange(len(rows)), first)
-        for i in first:
-            others = second[(group[second] != group[i])]
-            near = others[(sketch[others] == sketch[i]).mean(1) >= _LEAST_AGREEMENT] if len(others) else others
-            yield np.full(len(near), rows[i]), rows[near]
+    def pairs_in(frame: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
+        row, group, block, low, high = (frame[c].to_numpy() for c in ("row", "group", "block", "low", "high"))
+        sketch = np.frombuffer(b"".join(frame["sketch"]), np.uint32).reshape(-1, _REGISTERS)
+        found = []
+        for i, j in zip(starts, np.append(starts[1:], len(frame)), strict=True):
+            in_low = block[i:j] == low[i]
+            first, second = i + np.flatnonzero(in_low), None if low[i] == high[i] else i + np.flatnonzero(~in_low)
+            found.append(agreeing_pairs(group, sketch, first, second))
+        a, b = (np.concatenate(x) for x in zip(*found, strict=True))
+        return pd.DataFrame({"a": row[a], "b": row[b]})
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting = None
-        keys = ["bucket", "low", "high"]
         for frame in frames:
             frame = frame if waiting is None else pd.concat([waiting, frame], ignore_index=True)
-            key = frame[keys].to_numpy()
-            starts = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]).any(1)])) if len(frame) else [0]
-            for i, j in zip(starts, starts[1:]):
-                yield from _frames(pairs_of(frame.iloc[i:j]))
-            waiting = frame.iloc[starts[-1]:]
+            key = frame[["bucket", "low", "high"]].to_numpy()
+            starts = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]).any(1)])[:len(frame)])
+            if len(starts) > 1:
+                yield pairs_in(frame.iloc[:starts[-1]], starts[:-1])
+                frame = frame.iloc[starts[-1]:]
+            waiting = frame
         if waiting is not None and len(waiting):
-            yield from _frames(pairs_of(waiting))
+            yield pairs_in(waiting, np.array([0]))
 
     return (tiles.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
             .mapInPandas(compare, "a long, b long"))
 
 
-def _frames(pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pd.DataFrame]:
-    found = [(a, b) for a, b in pairs if len(a)]
-    if found:
-        a, b = (np.concatenate(x) for x in zip(*found, strict=True))
-        yield pd.DataFrame({"a": a, "b": b})
-
-
 def near_copy_classes(docs: DataFrame) -> DataFrame:
     """``doc`` (its columns), ``class_id`` and ``kept`` for every row of ``docs`` (``doc_id``, ``text``).
 
