@@ -68,51 +68,35 @@ def not_upper(c: Column | str) -> Column:
     return x.isNotNull() & (x != F.upper(x))
 
 
-# Conversion of a warehouse LIKE pattern into a Java regular expression, as an
-# ordered list of (regex, replacement) rewrites. Rules of the pattern language:
-# % is any run of characters, _ is one character, [a-c] and [^a-c] are character
-# classes, and everything else, backslash included, matches itself.
-# The same rewrites are rendered as Column expressions and as SQL text, so the
-# DataFrame API and the SQL table functions share one definition.
-_LIKE_REWRITES: tuple[tuple[str, str], ...] = (
-    # 1. escape regex metacharacters that are ordinary in the pattern language
-    (r"([\\.$|?*+(){}])", r"\\$1"),
-    # 2. an opening bracket inside a class is ordinary ([[] matches a bracket)
-    (r"(?<=\[[^\]]{0,50})\[", r"\\["),
-    # 3. a caret is ordinary except right after an opening bracket
-    (r"(?<![\[\\])\^", r"\\^"),
-    # 4. an opening bracket without a closing one is ordinary
-    (r"(?<!\\)\[(?![^\]]*\])", r"\\["),
-    # 5. % and _ outside a bracket class become .* and .
-    (r"%(?![^\[]*\])", ".*"),
-    (r"_(?![^\[]*\])", "."),
-)
-
+# Name patterns: % is any run of characters, _ is one character, [a-c] and [^a-c] are
+# character classes, and everything else, backslash included, matches itself. Patterns
+# are cut to this many characters, like the warehouse's report parameter.
 LIKE_PATTERN_MAX = 50
 
+_LIKE_REGEX_SQL = r"""
+concat('(?isu)', array_join(transform(
+  regexp_extract_all(substring(<pattern>, 1, <most>), r'\[[^\]]*\]|[\s\S]', 0),
+  token -> CASE
+    WHEN token = '%' THEN '.*'
+    WHEN token = '_' THEN '.'
+    WHEN length(token) = 1 THEN regexp_replace(token, r'([\\.$|?*+(){}\[\]^])', r'\\$1')
+    ELSE regexp_replace(regexp_replace(
+      concat(regexp_extract(token, r'^\[\^?', 0), array_join(transform(
+        filter(regexp_extract_all(regexp_extract(token, r'^\[\^?([\s\S]*)\]', 1), r'[\s\S]-[\s\S]|[\s\S]', 0),
+               item -> left(item, 1) <= right(item, 1)),
+        item -> regexp_replace(item, r'(?<!^[\s\S])([\\^\-\[\]&])', r'\\$1')), ''), ']'),
+      r'^\[\]\z', r'[^\\s\\S]'), r'^\[\^\]\z', '.')
+  END), ''))
+"""
 
-def like_pattern_regex(pattern: Column) -> Column:
-    """Regex (case-insensitive, dot matches newline) that finds ``pattern`` in a text.
-
-    The pattern is cut to 50 characters like the warehouse's report parameter.
-    A NULL pattern gives NULL, which matches nothing.
-    """
-    p = F.substring(pattern, 1, LIKE_PATTERN_MAX)
-    for rx, rep in _LIKE_REWRITES:
-        p = F.regexp_replace(p, F.lit(rx), F.lit(rep))
-    return F.concat(F.lit("(?isu)"), p)
-
-
-def _sql_string(s: str) -> str:
-    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
+def like_regex_sql(pattern: str) -> str:
+    """SQL text giving the regex of ``like_to_regex`` for a pattern known only to the query.
 
-def like_pattern_regex_sql(param: str) -> str:
-    """SQL text of ``like_pattern_regex`` applied to the SQL expression ``param``."""
-    expr = f"substring({param}, 1, {LIKE_PATTERN_MAX})"
-    for rx, rep in _LIKE_REWRITES:
-        expr = f"regexp_replace({expr}, {_sql_string(rx)}, {_sql_string(rep)})"
-    return f"concat('(?isu)', {expr})"
+    ``pattern`` is a SQL expression, such as a column or parameter name. A NULL pattern
+    gives NULL; a class that can match nothing stays in the regex as one.
+    """
+    return _LIKE_REGEX_SQL.replace("<pattern>", pattern).replace("<most>", str(LIKE_PATTERN_MAX))
 
 
 _CLASS_SPECIAL = set("\\^-[]&")
@@ -123,10 +107,9 @@ def _class_char(ch: str) -> str:
 
 
 def like_to_regex(pattern: str) -> str | None:
-    """The regex of ``like_pattern_regex`` for a pattern known in Python, built token by token.
+    """Regex (ignoring case, dot matching line breaks) that finds a name pattern in a text.
 
-    Handles what a chain of rewrites cannot: a bracket class may hold any
-    character, ``[`` included (``[[]`` matches a bracket); a reversed range such
+    A bracket class may hold any character, ``[`` included (``[[]`` matches a bracket); a reversed range such
     as ``b-a`` matches no character, so it is dropped; a class left with nothing
     to match makes the whole pattern unmatchable (None), and a negated one left
     empty matches any character. The pattern is cut to 50 characters first.
@@ -167,14 +150,10 @@ def like_to_regex(pattern: str) -> str | None:
     return "(?isu)" + "".join(out)
 
 
-def matches_like(text: Column | str, pattern: Column | str | None) -> Column:
+def matches_like(text: Column | str, pattern: str | None) -> Column:
     """True when ``text`` contains ``pattern`` under the warehouse LIKE rules, ignoring case.
 
-    A pattern known in Python is converted by ``like_to_regex`` and passed to Spark
-    as a literal value; a pattern given as a Column goes through the rewrites of
-    ``like_pattern_regex``. NULL matches nothing.
+    NULL matches nothing. For patterns held in a column, see ``like_regex_sql``.
     """
-    if pattern is None or isinstance(pattern, str):
-        regex = like_to_regex(pattern) if isinstance(pattern, str) else None
-        return F.regexp(col(text), F.lit(regex).cast("string"))
-    return F.regexp(col(text), like_pattern_regex(pattern))
+    regex = like_to_regex(pattern) if pattern is not None else None
+    return F.regexp(col(text), F.lit(regex).cast("string"))

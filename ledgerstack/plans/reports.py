@@ -65,7 +65,7 @@ def customer_balance_report(dim_account: DataFrame, dim_customer: DataFrame, fac
                             name: str | None) -> DataFrame:
     """Opening and current balance of active accounts of customers matching ``name``.
 
-    ``name`` is a search pattern (see ``functions.text.like_pattern_regex``) passed
+    ``name`` is a search pattern (see ``functions.text.like_to_regex``) passed
     as a value, never spliced into query text; NULL matches nothing and '' matches
     every named customer. Rows group by customer name, account type (both compared
     ignoring case and trailing spaces, shown as the smallest spelling) and opening

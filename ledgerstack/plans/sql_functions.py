@@ -13,14 +13,14 @@ Arguments are meant to be bound parameters, never spliced into query text::
     spark.sql("SELECT * FROM balance_per_customer(name => :n)", args={"n": "ana"})
 
 The bodies restate ``plans.reports`` in SQL and share its text rules: the name
-pattern goes through the same rewrite into a regular expression.
+pattern follows the same rules.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerstack.functions.text import like_pattern_regex_sql
+from ledgerstack.functions.text import like_regex_sql
 
 DAILY_TRANSACTIONS_FUNCTION = """
 CREATE OR REPLACE TEMPORARY FUNCTION daily_transactions(start_date DATE, end_date DATE)
@@ -66,4 +66,4 @@ def register_report_functions(spark: SparkSession, gold: dict[str, DataFrame],
     names = {"fact": f"{prefix}FactTransaction", "account": f"{prefix}DimAccount",
              "customer": f"{prefix}DimCustomer"}
     spark.sql(DAILY_TRANSACTIONS_FUNCTION.format(fact=names["fact"]))
-    spark.sql(BALANCE_PER_CUSTOMER_FUNCTION.format(pattern=like_pattern_regex_sql("name"), **names))
+    spark.sql(BALANCE_PER_CUSTOMER_FUNCTION.format(pattern=like_regex_sql("name"), **names))

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgerstack.functions.text import fold, matches_like, trimmed_length
+from ledgerstack.functions.text import fold, like_regex_sql, matches_like, trimmed_length
 from ledgerstack.functions.timeutil import parse_wallclock, round_to_second
 
 
@@ -80,8 +80,9 @@ def test_like_property(spark, pattern, text):
 
 
 def test_null_pattern_matches_nothing(spark):
-    row = spark.range(1).select(matches_like(F.lit("x"), F.lit(None).cast("string")).alias("m")).first()
-    assert row.m is None
+    row = spark.range(1).select(matches_like(F.lit("x"), None).alias("m"),
+                                F.expr(like_regex_sql("CAST(NULL AS STRING)")).alias("regex")).first()
+    assert row.m is None and row.regex is None
 
 
 def test_fold_and_length(spark):
@@ -105,12 +106,24 @@ def test_day_first_parse(spark):
     assert out == [(dt.datetime(2024, 3, 2, 10, 0), True), (None, False), (None, True)]
 
 
-@pytest.mark.parametrize("pattern", ["[[]", "[", "a[b", "^", "x^", "[^a]b", "50[%]", "\\", "c_t",
-                                     "[a-c]a", "%[.]%", "", "%", "[_]"])
-def test_sql_rewrites_agree_with_python_conversion(spark, pattern):
-    texts = ["a[b", "ab", "A.B", "x^y", "50% off", "back\\slash", "[x]", "cat", "a_b"]
-    df = spark.createDataFrame([(t,) for t in texts], "t string")
-    by_column = df.select(matches_like("t", F.lit(pattern)).alias("m")).collect()
-    by_python = df.select(matches_like("t", pattern).alias("m")).collect()
-    assert [bool(r.m) for r in by_column] == [bool(r.m) for r in by_python]
-    assert [bool(r.m) for r in by_python] == [like_brute_force(t, pattern) for t in texts]
+TEXTS = ["a[b", "ab", "A.B", "x^y", "50% off", "back\\slash", "[x]", "cat", "a_b", "AXXB]", "a&b", "a-c", "]", ""]
+
+
+def _found_by_sql(spark, patterns):
+    """Per pattern, whether it is found in each of TEXTS, with the pattern read from a column."""
+    df = spark.createDataFrame([(i, p, j, t) for i, p in enumerate(patterns) for j, t in enumerate(TEXTS)],
+                               "i int, p string, j int, t string")
+    rows = df.select("i", "j", F.expr(f"regexp(t, {like_regex_sql('p')})").alias("m")).orderBy("i", "j").collect()
+    return [[r.m for r in rows[k:k + len(TEXTS)]] for k in range(0, len(rows), len(TEXTS))]
+
+
+def test_sql_form_of_patterns_follows_the_same_rules(spark):
+    patterns = ["[[]", "[", "a[b", "^", "x^", "[^a]b", "50[%]", "\\", "c_t", "[a-c]a", "%[.]%", "", "%", "[_]",
+                "a%b]", "[a&&b]", "[b-a]", "[^b-a]", "[xb-a]", "[]", "[^]", "[]x]", "[a-]", "[--a]", "[\\]", "[^^]"]
+    assert _found_by_sql(spark, patterns) == [[like_brute_force(t, p) for t in TEXTS] for p in patterns]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.text(alphabet="abxAB%_[]^-&\\", max_size=8), min_size=60, max_size=60))
+def test_sql_form_of_patterns_property(spark, patterns):
+    assert _found_by_sql(spark, patterns) == [[like_brute_force(t, p) for t in TEXTS] for p in patterns]
