@@ -248,13 +248,15 @@ def upsert_fact(wh: Warehouse, batch: DataFrame, parents: dict[str, DataFrame])
     merged table is written as an unpublished version, its account and branch
     references are checked against ``parents`` (DimAccount, DimBranch), and only
     then does it replace the published fact. Re-applying a batch gives the same
-    table; a failure leaves the previous fact readable.
+    table; a failure leaves the previous fact readable. If another writer replaced the
+    fact meanwhile, nothing is published and ``OutdatedBase`` is raised.
     """
     rows = batch.select(FACT_TRANSACTION.column_names).distinct()
     require_unique_key(rows, FACT_TRANSACTION)
+    before = wh.current(GOLD, "FactTransaction")
     merged = merge_fact_batch(wh.read(GOLD, "FactTransaction"), rows)
     staged = wh.stage(GOLD, "FactTransaction", merged,
-                      sort_within=SORT_WITHIN.get("FactTransaction"))
+                      sort_within=SORT_WITHIN.get("FactTransaction"), base=before)
     require_parents(wh.spark.read.parquet(staged.path), FACT_TRANSACTION, parents)
     wh.commit(staged)
     return wh.read(GOLD, "FactTransaction")

@@ -43,6 +43,10 @@ class TableMissing(LookupError):
     pass
 
 
+class OutdatedBase(RuntimeError):
+    """A table was replaced by someone else while a new version was being made from it."""
+
+
 @dataclass
 class Staged:
     layer: str
@@ -53,6 +57,8 @@ class Staged:
     batch: int | None = None
     #: Names the commit; later commits have greater names, whenever the rows were staged.
     committed: str = ""
+    #: The commit whose rows these were made from; None where they replace whatever is there.
+    base: str | None = None
 
 
 class Warehouse:
@@ -71,8 +77,13 @@ class Warehouse:
     # writing -----------------------------------------------------------------
 
     def stage(self, layer: str, name: str, df: DataFrame, sort_within: list[str] | None = None,
-              partition_by: list[str] | None = None, batch: int | None = None) -> Staged:
-        """Write ``df`` to a new, not yet visible version and count its rows on the way."""
+              partition_by: list[str] | None = None, batch: int | None = None,
+              base: Staged | None = None) -> Staged:
+        """Write ``df`` to a new, not yet visible version and count its rows on the way.
+
+        Pass the version that ``df`` was made from as ``base`` if changes made to the table
+        in the meantime must not be lost; the commit then fails with ``OutdatedBase``.
+        """
         version = new_version()
         path = f"{self.table_dir(layer, name)}/data/{version}"
         obs = Observation(f"rows_{name}_{version[-8:]}")
@@ -84,12 +95,22 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         rows = int(obs.get.get("rows", 0))
-        return Staged(layer, name, version, path, rows, batch)
+        return Staged(layer, name, version, path, rows, batch, base=base.committed if base else None)
 
     def commit(self, *staged: Staged) -> None:
-        """Make staged versions current, all in one log record file."""
+        """Make staged versions current, all in one log record file.
+
+        Bases are compared with the log just before the record is written, which takes one
+        small job; writers that may commit within the same second still need a lock.
+        """
         if not staged:
             return
+        if any(s.base for s in staged):
+            self._load_log()
+            outdated = [f"{s.layer}.{s.name}" for s in staged
+                        if s.base and self._current[(s.layer, s.name)].committed != s.base]
+            if outdated:
+                raise OutdatedBase(f"replaced since it was read: {', '.join(outdated)}; make the new version again")
         commit = new_version()
         records = [(s.layer, s.name, s.version, s.path, s.rows, s.batch, commit) for s in staged]
         self.spark.createDataFrame(records, _COMMIT_SCHEMA).coalesce(1).write \
@@ -150,7 +171,7 @@ class Warehouse:
         log = (self.spark.read.schema(_COMMIT_SCHEMA)
                .option("recursiveFileLookup", True).json(f"{self.root}/_log"))
         return (log.where((F.col("layer") == layer) & (F.col("name") == name))
-                .select("version", "path", "rows", "batch").orderBy(F.col("version").desc()))
+                .orderBy(F.coalesce("committed", "version").desc()).select("version", "path", "rows", "batch"))
 
     def read_version(self, layer: str, name: str, version: str) -> DataFrame:
         """A table as it was committed in ``version`` (see ``history``)."""

@@ -4,10 +4,10 @@ import datetime as dt
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-
+import pytest
 
 from ledgerstack.operators.quality import ForeignKeyRule, table_findings
-from ledgerstack.sources.warehouse import Warehouse
+from ledgerstack.sources.warehouse import OutdatedBase, Warehouse
 from ledgerstack.streaming import transactions as streaming
 
 
@@ -88,7 +88,6 @@ def test_define_tables_creates_empty_typed_tables(spark, tmp_path):
 
 
 def test_stream_fact_merge_resumes_and_rejects_conflicts(spark, tmp_path):
-    import pytest
 
     src = tmp_path / "incoming"
     src.mkdir()
@@ -125,3 +124,30 @@ def test_history_keeps_every_committed_version(spark, tmp_path):
     assert [r.rows for r in hist] == [2, 1]
     assert other.read("silver", "T").count() == 2
     assert [r.a for r in other.read_version("silver", "T", first.version).collect()] == [1]
+
+
+def test_commit_on_an_outdated_base_fails_and_can_be_repeated(spark, tmp_path):
+    one = Warehouse(spark, str(tmp_path / "wh"))
+    one.publish("gold", "T", spark.createDataFrame([(1,)], "a int"))
+    two = Warehouse(spark, str(tmp_path / "wh"))
+
+    def add(wh, value):
+        return wh.stage("gold", "T", wh.read("gold", "T").union(spark.createDataFrame([(value,)], "a int")),
+                        base=wh.current("gold", "T"))
+
+    first, second = add(one, 2), add(two, 3)
+    two.commit(second)
+    with pytest.raises(OutdatedBase):
+        one.commit(first)
+    one.commit(add(one, 2))
+    assert sorted(r.a for r in Warehouse(spark, str(tmp_path / "wh")).read("gold", "T").collect()) == [1, 2, 3]
+
+
+def test_last_commit_is_current_whatever_was_staged_first(spark, tmp_path):
+    one, two = (Warehouse(spark, str(tmp_path / "wh")) for _ in range(2))
+    first = one.stage("silver", "T", spark.createDataFrame([(1,)], "a int"))
+    two.publish("silver", "T", spark.createDataFrame([(2,)], "a int"))
+    one.commit(first)
+    reader = Warehouse(spark, str(tmp_path / "wh"))
+    assert [r.a for r in reader.read("silver", "T").collect()] == [1]
+    assert reader.history("silver", "T").first().version == first.version
