@@ -43,9 +43,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token pieces and their places in sequences of 1024 ids."""
-    pieces = packing.token_pieces(docs, end_id=2)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    """The documents' token ids in pieces, and each piece's place in sequences of 1024 ids."""
+    return packing.pack(packing.token_pieces(docs, end_id=2))
 
 
 STAGES = [
