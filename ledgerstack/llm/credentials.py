@@ -17,9 +17,14 @@ _ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CONTEXT_HINTS = ("pass", "pwd", "secret", "token", "api", "key", "credential", "login")
+# The credential word may end a longer name: db_pwd, clientSecret, dbpassword. Short words that
+# also end usual ones, as in compass, need a mark or a capital before them.
 _CONTEXT = re.compile(
-    r"""\b(?i:pass(?:word|wd|code|phrase)?|pwd|secret|token|(?:api|access|private)[_ -]?key|credentials?|login)"""
+    r"""(?:(?i:pass(?:word|wd|code|phrase)|pwd|secret|token|(?:api|access|private|secret)[_ -]?key|credentials?)"""
+    r"""|(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))(?i:pass|login))"""
     r"""["']?\s*(?:[:=]>?|\bis\b)\s*(?:"([^"\n]{6,})"|'([^'\n]{6,})'|([^\s"'<>]{6,}))""", re.A)
+# what follows an unquoted value in an address, a connection string or a list of arguments
+_NEXT_NAME = re.compile(r"[&;,][A-Za-z_][\w.-]*=", re.A)
 
 # common parts of passwords, the most frequent first
 COMMON_WORDS = (
@@ -90,8 +95,8 @@ def find_secrets(text: str, words: dict[str, int], least_guesses: float = LEAST_
     """(kind, start, end) of every secret in ``text``, in code points, by start and kind.
 
     The fixed forms are assignments to a credential word, access key ids and long hex runs. A
-    ``password`` is a value after a credential word that none of them covers and that takes
-    at least 10 to the power ``least_guesses`` guesses.
+    ``password`` is a value after a name that ends in a credential word, if it takes at least
+    10 to the power ``least_guesses`` guesses and none of the fixed forms covers all of it.
     """
     spans = [("hex", m.start(), m.end()) for m in _HEX.finditer(text)]
     if "AKIA" in text:
@@ -99,11 +104,14 @@ def find_secrets(text: str, words: dict[str, int], least_guesses: float = LEAST_
     lower = text.lower()
     if any(hint in lower for hint in _CONTEXT_HINTS):
         spans += [("assign", m.start(), m.end()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 6]
-        taken = sorted((a, b) for _, a, b in spans)
+        taken = [(a, b) for _, a, b in spans]
         for m in _CONTEXT.finditer(text):
             start, end = m.span(m.lastindex)
+            if m.lastindex == 3:
+                further = _NEXT_NAME.search(text, start, end)
+                end = further.start() if further else end
             end = start + len(text[start:end].rstrip(".,;:)]}"))
-            if end - start >= 6 and all(b <= start or a >= end for a, b in taken) \
+            if end - start >= 6 and not any(a <= start and end <= b for a, b in taken) \
                     and guess_cost(text[start:end], words) >= least_guesses:
                 spans.append(("password", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))

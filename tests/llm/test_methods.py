@@ -113,3 +113,14 @@ def test_equal_strings_have_equal_hashes_anywhere():
     a, b = np.array([3, 4]), np.array([244, 245])
     assert (rolling.of(a, a + 200) == rolling.of(b, b + 200)).all()
     assert rolling.of(a[:1], a[:1] + 200) != rolling.of(a[1:], a[1:] + 200)
+@pytest.mark.parametrize("text, secret", [  # made-up credentials
+    ("aws_secret_access_key = vK9xQ2/mZ7pLw4", "vK9xQ2/mZ7pLw4"), ("db_pwd=vK9#xQ2!mZ7p", "vK9#xQ2!mZ7p"),
+    ("DB_PASSWORD=p@ss!vK9xQ2mZ", "p@ss!vK9xQ2mZ"), ("clientSecret: 'vK9# xQ2!mZ'", "vK9# xQ2!mZ"),
+    ("password=hunter22$Xk9!vQ", "hunter22$Xk9!vQ"), ("/in?token=abc$Xk9!vQz&next=home", "abc$Xk9!vQz"),
+    ("the compass is northwards", None), ("/in?token=abcdefg1234&next=home", None)])
+def test_whole_values_after_longer_names(text, secret):
+    words = {w: i for i, w in enumerate(credentials.COMMON_WORDS, 1)}
+    found = [text[a:b] for kind, a, b in credentials.find_secrets(text, words) if kind == "password"]
+    assert found == [secret] * (secret is not None)
+
+
