@@ -32,8 +32,8 @@ def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that occur elsewhere too; none is dropped."""
-    found = repeats.remove_repeats(docs).select("doc.*", repeats.whole_characters()("kept").alias("_left"))
+    """Documents without passages of over 50 words or 400 bytes that occur elsewhere too; none is dropped."""
+    found = repeats.remove_repeats(docs, repeats.LONG_STRING, repeats.OVER_50_WORDS).select("doc.*", repeats.whole_characters()("kept").alias("_left"))
     return _with_text(found, F.col("_left")).drop("_left")
 
 

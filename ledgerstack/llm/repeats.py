@@ -1,8 +1,8 @@
-"""Removing long byte strings that occur more than once in a corpus.
+"""Removing long strings of bytes or words that occur more than once in a corpus.
 
-A string of ``LENGTH`` bytes is looked up by an anchor inside it: the 128 bytes whose hash
-is the smallest in it. Equal strings have equal anchors at equal places, so only strings
-around a repeated anchor need comparing. Neighbouring strings mostly share their anchor and
+A string of 400 bytes is looked up by an anchor inside it: the 128 bytes whose hash is the
+smallest in it; one of 51 words, by 16 of them. Equal strings have equal anchors at equal
+places, so only strings around a repeated anchor need comparing. Neighbouring strings mostly share their anchor and
 form a stretch; a stretch that occurs again as a whole is settled by one comparison, and
 only stretches at the border of a repeat are looked at string by string.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -21,9 +22,20 @@ from pyspark.sql import functions as F
 from ledgerstack.llm.tokens import portions
 from ledgerstack.session import stored
 
-LENGTH, ANCHOR = 400, 128
-#: Bytes searched at a time, which bounds the memory that a very long text takes.
-AT_A_TIME = 1 << 21
+
+class Passage(NamedTuple):
+    """Length of the strings searched for and of their anchors, in bytes or in words."""
+
+    length: int
+    anchor: int
+    in_words: bool = False
+
+
+LONG_STRING = Passage(400, 128)
+OVER_50_WORDS = Passage(51, 16, in_words=True)
+#: Bytes or words searched at a time, and words hashed at a time, which bounds the memory
+#: that a very long text takes.
+AT_A_TIME, HASHED_AT_A_TIME = 1 << 21, 1 << 18
 _BYTE_VALUES = np.random.default_rng(1).integers(1, 2**63, (2, 256), np.uint64)
 _FACTORS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 _POSITION = np.uint64(0xFFFFFFFF)
@@ -38,12 +50,16 @@ def _powers(size: int, which: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class RollingHash:
-    """Hashes of any substrings of one text, equal for equal substrings wherever they are."""
+    """Hashes of any substrings of one text, equal for equal substrings wherever they are.
+
+    ``data`` holds bytes, or two hashes of each word.
+    """
 
     def __init__(self, data: np.ndarray, which: int = 0):
         size = 1 << max(16, len(data).bit_length())
         powers, self._inverse = _powers(size, which)
-        self._sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE_VALUES[which][data] * powers[:len(data)], dtype=np.uint64)])
+        values = _BYTE_VALUES[which][data] if data.ndim == 1 else data[:, which]
+        self._sums = np.concatenate([[np.uint64(0)], np.cumsum(values * powers[:len(data)], dtype=np.uint64)])
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         x = (self._sums[end] - self._sums[start]) * self._inverse[start]
@@ -51,6 +67,40 @@ class RollingHash:
         return x ^ (x >> np.uint64(32))
 
 
+def word_places(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words in UTF-8 bytes start and end.
+
+    White space parts words. Chinese and Japanese have none, so each of their characters
+    counts as a word.
+    """
+    space = (data == 32) | ((data >= 9) & (data <= 13))
+    alone = (data >= 0xE3) & (data <= 0xE9)  # the first of three bytes, U+3000 to U+9FFF
+    start = alone.copy()
+    start[:1] = True
+    start[1:] |= space[:-1]
+    start[3:] |= alone[:-3]
+    start &= ~space
+    last = ~space
+    last[:-1] &= space[1:] | start[1:]
+    return np.flatnonzero(start), np.flatnonzero(last) + 1
+
+
+def _units(texts: list[bytes], in_words: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, or two hashes of each word, and how many each text has."""
+    if not in_words:
+        return np.frombuffer(b"".join(texts), np.uint8), np.fromiter(map(len, texts), np.int64, len(texts))
+    data = np.frombuffer(b"".join(t + b"\n" for t in texts), np.uint8)
+    start, end = word_places(data)
+    hashes = np.empty((len(start), 2), np.uint64)
+    for a in range(0, len(start), HASHED_AT_A_TIME):
+        some = slice(a, a + HASHED_AT_A_TIME)
+        part = data[start[a]:end[some][-1]]
+        for which in (0, 1):
+            hashes[some, which] = RollingHash(part, which).of(start[some] - start[a], end[some] - start[a])
+    text_ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
+    return hashes, np.diff(np.searchsorted(start, text_ends), prepend=0)
+
+
 def _sliding_least(x: np.ndarray, width: int) -> np.ndarray:
     """The least of every ``width`` neighbours."""
     blocks = np.pad(x, (0, -len(x) % width), constant_values=np.iinfo(x.dtype).max).reshape(-1, width)
@@ -59,41 +109,41 @@ def _sliding_least(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(after[:len(x) - width + 1], before[width - 1:len(x)])
 
 
-def stretches(data: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, ...]:
+def stretches(data: np.ndarray, inside: np.ndarray, passage: Passage) -> tuple[np.ndarray, ...]:
     """Stretches of strings with a common anchor: first start, number of starts, and hashes.
 
     Only strings from places where ``inside`` holds count. The hashes are those of the anchor,
-    and two of all the bytes that the stretch covers, the first of them also telling the
+    and two of all that the stretch covers, the first of them also telling the
     anchor's place in it.
     """
     rolling = RollingHash(data)
-    places = np.arange(len(data) - ANCHOR + 1)
-    anchors = rolling.of(places, places + ANCHOR)
+    places = np.arange(len(data) - passage.anchor + 1)
+    anchors = rolling.of(places, places + passage.anchor)
     # equal hashes: the first place is the anchor
-    least = _sliding_least((anchors & ~_POSITION) | places.astype(np.uint64), LENGTH - ANCHOR + 1)
+    least = _sliding_least((anchors & ~_POSITION) | places.astype(np.uint64), passage.length - passage.anchor + 1)
     anchor = (least & _POSITION).astype(np.int64)
     new = (anchor[1:] != anchor[:-1]) | (inside[1:] != inside[:-1])
     first = np.flatnonzero(np.concatenate([[True], new]))
     size = np.diff(np.append(first, len(anchor)))
     first, size = first[inside[first]], size[inside[first]]
-    end = first + size - 1 + LENGTH
+    end = first + size - 1 + passage.length
     place = (anchor[first] - first).astype(np.uint64) * np.uint64(0xBF58476D1CE4E5B9)
     return first, size, anchors[anchor[first]], rolling.of(first, end) ^ place, RollingHash(data, 1).of(first, end)
 
 
-def _all_stretches(docs: DataFrame) -> DataFrame:
+def _all_stretches(docs: DataFrame, passage: Passage) -> DataFrame:
+    length = passage.length
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.column(0).to_numpy()
             for begin, texts in portions(batch.column(1).to_pylist()):
-                encoded = [t.encode() for t in texts]
-                data = np.frombuffer(b"".join(encoded), np.uint8)
-                size = np.fromiter(map(len, encoded), np.int64, len(encoded))
+                data, size = _units([t.encode() for t in texts], passage.in_words)
                 ends = np.cumsum(size)
-                inside = np.repeat(ends, size) - np.arange(len(data)) >= LENGTH
-                for base in range(0, len(data) - LENGTH + 1, AT_A_TIME):
-                    part = data[base:base + AT_A_TIME + LENGTH - 1]
-                    first, n, *hashes = stretches(part, inside[base:base + len(part) - LENGTH + 1])
+                inside = np.repeat(ends, size) - np.arange(len(data)) >= length
+                for base in range(0, len(data) - length + 1, AT_A_TIME):
+                    part = data[base:base + AT_A_TIME + length - 1]
+                    first, n, *hashes = stretches(part, inside[base:base + len(part) - length + 1], passage)
                     first = first + base
                     text = np.searchsorted(ends, first, "right")
                     yield pa.RecordBatch.from_arrays(
@@ -104,20 +154,20 @@ def _all_stretches(docs: DataFrame) -> DataFrame:
         find, "row long, start long, size long, anchor long, h1 long, h2 long")
 
 
-def _strings(docs: DataFrame) -> DataFrame:
+def _strings(docs: DataFrame, passage: Passage) -> DataFrame:
     """Two hashes of each string of the stretches that a text's ``wanted`` lists."""
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, wanted in zip(batch.column(0), batch.column(1), strict=True):
-                data = text.as_py().encode()
+                data, _ = _units([text.as_py().encode()], passage.in_words)
                 for stretch in wanted.as_py():
                     size = stretch["size"]
-                    part = np.frombuffer(data, np.uint8, size + LENGTH - 1, stretch["start"])
+                    part = data[stretch["start"]:stretch["start"] + size + passage.length - 1]
                     place = np.arange(size)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(size, stretch["h1"])), pa.array(np.full(size, stretch["h2"])),
                          pa.array(np.full(size, stretch["lone"])), pa.array(place),
-                         *(pa.array(RollingHash(part, k).of(place, place + LENGTH).view(np.int64)) for k in (0, 1))],
+                         *(pa.array(RollingHash(part, k).of(place, place + passage.length).view(np.int64)) for k in (0, 1))],
                         names=["h1", "h2", "lone", "place", "s1", "s2"])
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,13 +183,13 @@ def _strings(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(joined, "h1 long, h2 long, lone boolean, place long, s1 long, s2 long")
 
 
-def repeated_starts(docs: DataFrame) -> DataFrame:
-    """Where repeated strings start: ``row``, ``start``, ``size`` and ``places``.
+def repeated_starts(docs: DataFrame, passage: Passage = LONG_STRING) -> DataFrame:
+    """Where repeated strings start, in bytes or words: ``row``, ``start``, ``size`` and ``places``.
 
     A null ``places`` means all ``size`` places from ``start``, else those places after it.
     ``docs`` has a unique ``row`` and a ``text`` that isn't null, and is read twice.
     """
-    found = stored(_all_stretches(docs), "stretches")
+    found = stored(_all_stretches(docs, passage), "stretches")
     distinct = stored(found.groupBy("anchor", "h1", "h2").agg(
         F.count("*").alias("n"), F.min("row").alias("row"), F.min_by("start", "row").alias("start"),
         F.max("size").alias("size")), "distinct-stretches")
@@ -149,7 +199,7 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
     # around an anchor with several kinds of stretches, any two of them may share some strings
     wanted = common.where("kinds > 1").groupBy("row").agg(F.collect_list(
         F.struct("start", "size", "h1", "h2", (F.col("n") == 1).alias("lone"))).alias("wanted"))
-    strings = stored(_strings(docs.join(wanted, "row").select("text", "wanted")), "border-strings")
+    strings = stored(_strings(docs.join(wanted, "row").select("text", "wanted"), passage), "border-strings")
     again = stored(strings.groupBy("s1", "s2").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-strings")
     partly = (strings.where("lone").join(again, ["s1", "s2"]).groupBy("h1", "h2")
               .agg(F.collect_list("place").alias("places")))
@@ -158,18 +208,36 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
     return found.join(repeated, ["h1", "h2"]).select("row", "start", "size", "places")
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def _covered(found: list, length: int, size: int) -> np.ndarray:
+    """Which of a text's ``size`` bytes or words lie in the repeated strings of ``found``."""
+    edge = np.zeros(size + 1, np.int64)
+    for c in found:
+        if c["places"] is None:
+            edge[c["start"]] += 1
+            edge[c["start"] + c["size"] - 1 + length] -= 1
+        else:
+            start = c["start"] + np.asarray(c["places"], np.int64)
+            np.add.at(edge, start, 1)
+            np.add.at(edge, start + length, -1)
+    return np.cumsum(edge[:-1]) > 0
+
+
+def remove_repeats(docs: DataFrame, *passages: Passage) -> DataFrame:
     """What is left of every row of ``docs``: ``doc`` (its columns), ``n_bytes``, ``n_spans``, ``kept``.
 
     ``kept`` is the UTF-8 text without every byte that lies in a string of 400 bytes starting
-    anywhere else too, in the same text or another; ``n_spans`` counts the gaps. A null text
-    counts as empty. Repeated rows are texts of their own, so long ones lose everything.
+    anywhere else too, in the same text or another; ``n_spans`` counts the gaps. ``passages``
+    names other lengths, and what any of them finds is cut. Words are compared without the
+    white space between them and go with that after them. A null text counts as empty. Repeated rows are texts of their own, so long ones lose everything.
     """
     held = stored(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
                               F.monotonically_increasing_id().alias("row")), "documents")
     text = F.coalesce("doc.text", F.lit(""))
-    cuts = repeated_starts(held.select("row", text.alias("text"))).groupBy("row").agg(
-        F.collect_list(F.struct("start", "size", "places")).alias("cuts"))
+    passages = passages or (LONG_STRING,)
+    found = [repeated_starts(held.select("row", text.alias("text")), p).withColumn("passage", F.lit(i))
+             for i, p in enumerate(passages)]
+    cuts = functools.reduce(DataFrame.union, found).groupBy("row").agg(
+        F.collect_list(F.struct("passage", "start", "size", "places")).alias("cuts"))
 
     @F.pandas_udf("kept binary, n_spans long")
     def cut(texts: pd.Series, cuts: pd.Series) -> pd.DataFrame:
@@ -180,16 +248,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 out.append((text, 0))
                 continue
             data = np.frombuffer(text, np.uint8)
-            edge = np.zeros(len(data) + 1, np.int64)
-            for c in found:
-                if c["places"] is None:
-                    edge[c["start"]] += 1
-                    edge[c["start"] + c["size"] - 1 + LENGTH] -= 1
-                else:
-                    start = c["start"] + np.asarray(c["places"], np.int64)
-                    np.add.at(edge, start, 1)
-                    np.add.at(edge, start + LENGTH, -1)
-            gone = np.cumsum(edge[:-1]) > 0
+            gone = np.zeros(len(data), bool)
+            for i, passage in enumerate(passages):
+                here = [c for c in found if c["passage"] == i]
+                if here and passage.in_words:
+                    words, _ = word_places(data)
+                    gone[words[0]:] |= np.repeat(_covered(here, passage.length, len(words)), np.diff(words, append=len(data)))
+                elif here:
+                    gone |= _covered(here, passage.length, len(data))
             out.append((data[~gone].tobytes(), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())))
         return pd.DataFrame(out, columns=["kept", "n_spans"])
 

@@ -15,3 +15,16 @@ def test_sequences_hold_every_documents_ids(spark):
         held = b"".join(r.ids for r in rows if r.doc_id == doc_id)
         assert np.frombuffer(held, "<u4").tolist() == [*ids, 2]
     assert all(r.sequence_id >= 0 and r.offset + r.length <= 1024 for r in rows)
+
+
+def test_repeated_passages_of_over_50_words_are_cut(spark):
+    def words(name, n):  # made-up words
+        return " ".join(f"{name}{i}" for i in range(n))
+
+    long, short, signs = words("a", 51), words("b", 50), "".join(chr(0x4E00 + i) for i in range(60))
+    assert len(long) < 400
+    texts = [f"one {long}\nend", f"two {short} {words('c', 9)}", f"{words('d', 70)} {long.replace(' ', '  ')}",
+             f"{short} three", f"x{signs}y", f"{signs} z", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = [r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").orderBy("doc_id").collect()]
+    assert left == ["one end", texts[1], words("d", 70) + " ", texts[3], "xy", "z", "", ""]
