@@ -16,6 +16,7 @@ REMEMBERED_WORDS = 800_000
 REMEMBERED_LENGTH = 40
 #: Characters of text encoded at a time inside a task.
 CHARS_AT_A_TIME = 1_000_000
+_OTHER_SPACE = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
 
 
 def tokenizer_json(path: str | None, name: str) -> str:
@@ -67,9 +68,9 @@ class WordEncoder:
     """Encodes texts as ``tokenizers`` does, word by word.
 
     Tokenizers that never join characters across the space before a word give a text the
-    ids of its first word followed by those of each " word". Texts with runs of white space,
-    where the split depends on the neighbours, are encoded as a whole, and so are those that
-    spell out the special token used as a mark here.
+    ids of its first word followed by those of each " word". Texts with runs of white space
+    or any other than spaces and line breaks, where the split depends on the neighbours, are
+    encoded as a whole, and so are those that spell out the special token used as a mark here.
     """
 
     def __init__(self, definition: str):
@@ -98,7 +99,8 @@ class WordEncoder:
 
     def _split(self, text: str) -> list[str] | None:
         """The words, a line break staying with the word after it; None if unfit for that."""
-        if len(text.split()) != text.count(" ") + text.count("\n") + 1 or self._mark in text:
+        if text.strip(" \n") != text or any(run in text for run in ("  ", "\n\n", " \n", "\n ")) \
+                or any(c in text for c in _OTHER_SPACE) or self._mark in text:
             return None
         return text.replace("\n", " \n").split(" ")
 

@@ -9,7 +9,8 @@ import pytest
 
 from ledgerstack.llm import credentials, near_copies, packing, pieces, repeats, token_files, tokens, vectors
 
-ODD_TEXTS = ["", " ", "a  b", "x\n\ny", "\ta b ", "don't  stop", "A\nb c", "ß İ 日本語 x", "<|endoftext|> hi", "w" * 300]
+ODD_TEXTS = ["", " ", "a  b", "x\n\ny", "\ta b ", "don't  stop", "A\nb c", "ß İ 日本語 x", "<|endoftext|> hi", "w" * 300,
+             "x\ty\tz\n\n\nw", "a\u00a0b \t c"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
