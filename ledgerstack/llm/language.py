@@ -24,6 +24,8 @@ CELLS = 1 << 16
 UNKNOWN = "und"
 _WORD = re.compile(r"[^\W\d_]+")
 _ROUNDS, _REFINING_ROUNDS = 12, 5
+#: Smallest gain in log likelihood that isn't taken for a rounding error.
+_LEAST_GAIN = 1e-4
 
 
 class LanguageModel(NamedTuple):
@@ -81,11 +83,23 @@ def _mix(likelihood: np.ndarray, doc: np.ndarray, first: np.ndarray, n: np.ndarr
     return share, np.add.reduceat(np.log((likelihood * share[doc]).sum(1), dtype=np.float64), first)
 
 
-def language_mixtures(texts: list[str], model: LanguageModel, most_languages: int = 3) -> np.ndarray:
+def _highest(likelihood: np.ndarray, doc: np.ndarray, first: np.ndarray, n: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """A log likelihood that no proportions exceed in each text.
+
+    The logarithm is concave, so going from ``share`` to any others gains at most the number
+    of words times the logarithm of the steepest language's mean likelihood ratio.
+    """
+    mixed = (likelihood * share[doc]).sum(1, keepdims=True)
+    ratio = np.add.reduceat(likelihood / mixed, first, 0, dtype=np.float64) / n[:, None]
+    return np.add.reduceat(np.log(mixed[:, 0], dtype=np.float64), first) + n * np.log(ratio.max(1))
+
+
+def language_mixtures(texts: list[str], model: LanguageModel) -> np.ndarray:
     """Proportions of the model's languages (columns) in each text (rows).
 
-    A language is kept only where it raises the log likelihood by more than half the
-    logarithm of the number of words. Texts without a letter get zeros.
+    Each language more has to raise the log likelihood by more than half the logarithm of
+    the number of words. Languages are added, the likeliest first, until no larger set can
+    score better. Texts without a letter get zeros.
     """
     out = np.zeros((len(texts), len(model.languages)), np.float32)
     found = [_WORD.findall(t.lower()) for t in texts]
@@ -104,14 +118,21 @@ def language_mixtures(texts: list[str], model: LanguageModel, most_languages: in
     even = np.full((len(n), len(model.languages)), 1 / len(model.languages), np.float32)
     share, _ = _mix(likelihood, doc, first, n, even, _ROUNDS)
     rank = np.argsort(np.argsort(-share, 1, kind="stable"), 1)
-    best, best_score = share, np.full(len(n), -np.inf)
-    for size in range(1, min(most_languages, len(model.languages)) + 1):
-        start = np.where(rank < size, np.maximum(share, 1e-6), 0)
+    highest = _highest(likelihood, doc, first, n, share)
+    best, best_score, left = share.copy(), np.full(len(n), -np.inf), np.arange(len(n))
+    for size in range(1, len(model.languages) + 1):
+        hopeful = highest[left] - (size - 1) * np.log(n[left]) / 2 > best_score[left] + _LEAST_GAIN
+        if not hopeful.all():
+            likelihood, left = likelihood[hopeful[doc]], left[hopeful]
+            doc, first = np.repeat(np.arange(len(left)), n[left]), np.cumsum(n[left]) - n[left]
+        if not len(left):
+            break
+        start = np.where(rank[left] < size, np.maximum(share[left], 1e-6), 0)
         start /= start.sum(1, keepdims=True)
-        kept, score = _mix(likelihood, doc, first, n, start.astype(np.float32), _REFINING_ROUNDS if size > 1 else 0)
-        score -= (size - 1) * np.log(n) / 2
-        better = score > best_score
-        best, best_score = np.where(better[:, None], kept, best), np.where(better, score, best_score)
+        kept, score = _mix(likelihood, doc, first, n[left], start.astype(np.float32), _REFINING_ROUNDS if size > 1 else 0)
+        score -= (size - 1) * np.log(n[left]) / 2
+        better = score > best_score[left] + _LEAST_GAIN
+        best[left[better]], best_score[left[better]] = kept[better], score[better]
     out[filled] = best
     return out
 

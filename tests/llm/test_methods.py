@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from ledgerstack.llm import credentials, near_copies, packing, pieces, repeats, token_files, tokens, vectors
+from ledgerstack.llm import credentials, language, near_copies, packing, pieces, repeats, token_files, tokens, vectors
 
 ODD_TEXTS = ["", " ", "a  b", "x\n\ny", "\ta b ", "don't  stop", "A\nb c", "ß İ 日本語 x", "<|endoftext|> hi", "w" * 300,
              "x\ty\tz\n\n\nw", "a\u00a0b \t c"]
@@ -99,6 +99,16 @@ def test_blocks_find_exactly_the_links_of_double_precision():
     assert (label[:, None] == label[None, :])[near].all()
 
 
+def test_a_text_may_hold_any_number_of_languages():
+    words = ["abab", "cdcd", "efef", "ghgh", "ijij", "klkl"]  # one made-up language each
+    counts = np.stack([np.bincount(language._trigrams([w])[0], minlength=language.CELLS) + 0.01 for w in words], 1)
+    model = language.LanguageModel(words, np.log(counts / counts.sum(0)).astype(np.float32))
+    texts = [" ".join(words[:k] * 50) for k in range(1, 7)] + ["abab", "7"]
+    shares = language.language_mixtures(texts, model)
+    assert (shares > 0).sum(1).tolist() == [1, 2, 3, 4, 5, 6, 1, 0]
+    assert shares[4, :5] == pytest.approx(0.2, abs=0.01)
+
+
 def test_guess_costs_and_secrets():
     words = {w: i for i, w in enumerate(credentials.COMMON_WORDS, 1)}
     cheap = ("password2024", "qwertyuiop", "aaaaaaaaaaaa", "P4ssword")
@@ -108,12 +118,6 @@ def test_guess_costs_and_secrets():
     assert credentials.find_secrets(text, words) == [("password", 7, 19), ("assign", 35, 50)]
 
 
-def test_equal_strings_have_equal_hashes_anywhere():
-    data = np.frombuffer(b"xyz" + b"abcdefgh" * 30 + b"q" + b"abcdefgh" * 30, np.uint8)
-    rolling = repeats.RollingHash(data)
-    a, b = np.array([3, 4]), np.array([244, 245])
-    assert (rolling.of(a, a + 200) == rolling.of(b, b + 200)).all()
-    assert rolling.of(a[:1], a[:1] + 200) != rolling.of(a[1:], a[1:] + 200)
 @pytest.mark.parametrize("text, secret", [  # made-up credentials
     ("aws_secret_access_key = vK9xQ2/mZ7pLw4", "vK9xQ2/mZ7pLw4"), ("db_pwd=vK9#xQ2!mZ7p", "vK9#xQ2!mZ7p"),
     ("DB_PASSWORD=p@ss!vK9xQ2mZ", "p@ss!vK9xQ2mZ"), ("clientSecret: 'vK9# xQ2!mZ'", "vK9# xQ2!mZ"),
@@ -125,3 +129,9 @@ def test_whole_values_after_longer_names(text, secret):
     assert found == [secret] * (secret is not None)
 
 
+def test_equal_strings_have_equal_hashes_anywhere():
+    data = np.frombuffer(b"xyz" + b"abcdefgh" * 30 + b"q" + b"abcdefgh" * 30, np.uint8)
+    rolling = repeats.RollingHash(data)
+    a, b = np.array([3, 4]), np.array([244, 245])
+    assert (rolling.of(a, a + 200) == rolling.of(b, b + 200)).all()
+    assert rolling.of(a[:1], a[:1] + 200) != rolling.of(a[1:], a[1:] + 200)
