@@ -2,8 +2,9 @@
 
 The outlier rule looks at four statistics of a text together. For each language and source
 a minimum-covariance-determinant estimate describes what is usual there: the mean and
-covariance of the three quarters of the texts that lie closest together. Texts too far from
-it in Mahalanobis distance are rejected. Everything runs as DataFrame expressions; the
+covariance of the three quarters of the texts that lie closest together. It is drawn towards
+the estimate of the whole language, the less the more texts the source has. Texts too far
+from it in Mahalanobis distance are rejected. Everything runs as DataFrame expressions; the
 estimates need only sums for each group and distance band, never a group's rows together.
 """
 
@@ -21,8 +22,9 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 CORE_SHARE = 0.75
 #: Share of normally distributed texts that would be rejected.
 REJECTED_SHARE = 1e-7
-#: Groups with fewer texts are put together within their language.
-LEAST_GROUP = 200
+#: The language's estimate counts as much as so many texts of the source: a mean needs few
+#: texts of its own, a covariance many.
+MEAN_TEXTS, COVARIANCE_TEXTS = 10, 200
 MOST_ROUNDS = 25
 FEATURES = ("word_length", "symbols", "repeated_lines", "repeated_words")
 #: Smallest standard deviation assumed, as most texts have no symbol or repeat at all.
@@ -115,8 +117,8 @@ def usual_statistics(vectors: DataFrame) -> DataFrame:
     """The estimate of each ``group``: mean, Cholesky factor, and whether it has settled.
 
     Starts from medians and quartiles. Each round ranks the texts by distance in fine bands
-    and estimates again from the nearest bands that hold ``CORE_SHARE`` of the group, until
-    no group's determinant gets smaller or ``MOST_ROUNDS`` have passed.
+    and estimates again from the nearest bands that hold ``CORE_SHARE`` of the group. A group
+    is settled once its determinant gets no smaller; the rest go on, for ``MOST_ROUNDS`` at most.
     """
     quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i, name in enumerate(FEATURES)]
     start = vectors.groupBy("group").agg(*quartiles)
@@ -131,7 +133,7 @@ def usual_statistics(vectors: DataFrame) -> DataFrame:
     nearer = Window.partitionBy("group").orderBy("band")
     for _ in range(MOST_ROUNDS):
         band = F.floor(_BANDS * F.log2(_squared_distance() + 1e-3)).alias("band")
-        summed = vectors.join(estimate, "group").groupBy("group", band).agg(
+        summed = vectors.join(estimate.where(~F.col("settled")), "group").groupBy("group", band).agg(
             F.count("*").alias("n"), *[c.alias(k) for k, c in sums.items()])
         upto = summed.select("group", "band", F.sum("n").over(Window.partitionBy("group")).alias("all"),
                              F.sum("n").over(nearer).alias("n"), *[F.sum(k).over(nearer).alias(k) for k in sums])
@@ -145,12 +147,45 @@ def usual_statistics(vectors: DataFrame) -> DataFrame:
         new = new.withColumn("size", sum((F.log(f"l{i}{i}") for i in range(1, len(FEATURES))), F.log("l00")))
         before = estimate.select("group", F.col("size").alias("before"))
         estimate = stored(new.join(before, "group").withColumn("settled", F.col("size") > F.col("before") - 1e-3)
-                          .drop("before"), "usual-texts")
+                          .drop("before").unionByName(estimate.where("settled")), "usual-texts")
         if estimate.where(~F.col("settled")).isEmpty():
             break
     return estimate
 
 
+def _moments(estimate: Column) -> dict[str, Column]:
+    """Columns m0.. (mean) and c00, c10, c11.. (covariance) that ``_estimate`` was given."""
+    out = {f"m{i}": estimate[f"m{i}"] for i in range(len(FEATURES))}
+    for i, j in _pairs():
+        product = sum((estimate[f"l{i}{k}"] * estimate[f"l{j}{k}"] for k in range(1, j + 1)), estimate[f"l{i}0"] * estimate[f"l{j}0"])
+        out[f"c{i}{j}"] = product - LEAST_DEVIATION[FEATURES[i]] ** 2 if i == j else product
+    return out
+
+
+def source_statistics(measured: DataFrame) -> DataFrame:
+    """The estimate for every ``lang`` and ``source``, from their texts and the language's.
+
+    Texts that failed the fixed rules don't count; a source with no others gets its
+    language's estimate.
+    """
+    source, language = F.to_json(F.array("lang", "source")), F.to_json(F.array("lang"))
+    vectors = measured.where("not base_failed").select(F.explode(F.array(source, language)).alias("group"), *FEATURES)
+    estimate = usual_statistics(stored(vectors, "text-vectors"))
+    estimate = estimate.select("group", F.struct(*[c for c in estimate.columns if c != "group"]).alias("found"))
+    sizes = measured.groupBy("lang", "source").agg(F.count_if(~F.col("base_failed")).alias("texts"))
+    both = (sizes.withColumn("_source", source).withColumn("_language", language)
+            .join(estimate.select(F.col("group").alias("_language"), F.col("found").alias("whole")), "_language")
+            .join(estimate.select(F.col("group").alias("_source"), F.col("found").alias("own")), "_source", "left"))
+    whole, own = _moments(F.col("whole")), _moments(F.coalesce("own", "whole"))
+    drawn = []
+    for name in whole:
+        weight = F.col("texts") / (F.col("texts") + (MEAN_TEXTS if name[0] == "m" else COVARIANCE_TEXTS))
+        drawn.append((weight * own[name] + (1 - weight) * whole[name]).alias(name))
+    moments = stored(both.select("lang", "source", *drawn), "source-moments")
+    final = _estimate([F.col(f"m{i}") for i in range(len(FEATURES))], {(i, j): F.col(f"c{i}{j}") for i, j in _pairs()})
+    return moments.select("lang", "source", *[c.alias(k) for k, c in final.items()])
+
+
 def judge_quality(docs: DataFrame) -> DataFrame:
     """Statistics and verdict for every row of ``docs`` (``doc_id``, ``text``, ``lang``, ``source``).
 
@@ -163,16 +198,12 @@ def judge_quality(docs: DataFrame) -> DataFrame:
                         F.coalesce("source", F.lit("")).alias("source"))
     measured = text_statistics(named).drop("text").withColumn("base_failed", failed)
     measured = stored(measured.select("*", *[c.alias(k) for k, c in _features().items()]), "text-statistics")
-    sizes = stored(measured.where("not base_failed").groupBy("lang", "source").agg(F.count("*").alias("texts")), "group-sizes")
-    group = F.when(F.col("texts") >= LEAST_GROUP, F.to_json(F.array("lang", "source"))).otherwise(F.to_json(F.array("lang")))
-    grouped = measured.join(sizes, ["lang", "source"], "left").withColumn("group", group).drop("texts")
-    estimate = usual_statistics(stored(grouped.where("not base_failed").select("group", *FEATURES), "text-vectors"))
     # the core of a normal distribution varies less than the whole, by this factor
     degrees = len(FEATURES)
     core_edge = _chi_square_above(1 - CORE_SHARE, degrees)
     wider = CORE_SHARE / _chi_square(core_edge, degrees + 2)
     distance = _squared_distance() / wider
-    return (grouped.join(estimate, "group", "left")
+    return (measured.join(source_statistics(measured), ["lang", "source"], "left")
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                     (~F.col("base_failed") & (F.coalesce(distance, F.lit(0.0)) <= _chi_square_above(REJECTED_SHARE, degrees)))
                     .alias("kept"), F.sqrt(distance).alias("distance")))
