@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstack.llm import credentials, language, near_copies, packing, pieces, quality, repeats, token_files, vectors, warc
+from ledgerstack.llm import (
+    benchmarks, credentials, language, near_copies, packing, periods, pieces, quality, repeats, token_files, vectors, warc)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -83,3 +84,29 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     found = repeats.remove_repeats(_table(spark, source_dir, "documents"))
     return found.select("doc.doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans",
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document stands word for word in benchmark texts, and in which of them."""
+    find = benchmarks.benchmark_passages(_table(spark, source_dir, "benchmark"))
+    found = _table(spark, source_dir, "documents").select("doc_id", find("text").alias("found"))
+    ids = F.array_sort(F.transform(F.array_distinct("found.items"), lambda i: i.cast("string")))
+    return found.select(
+        "doc_id", "found.n_words", "found.n_hit", F.size(ids).cast("long").alias("n_items"),
+        F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"), (F.col("found.n_hit") > 0).alias("contaminated"),
+        "found.longest", "found.longest_start", "found.longest_item")
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Every document's longest periodic run, and digests of all its runs and of what is left without them."""
+    found = docs.select("doc_id", periods.periodic_runs()("text").alias("found"))
+    longest = F.array_max(F.transform("found.runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter"))))
+    listed = F.transform("found.runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (
+        found.withColumn("longest", longest)
+        .select("doc_id", F.size("found.runs").cast("long").alias("n_runs"), (-F.col("longest.before")).alias("start"),
+                "longest.length", (-F.col("longest.shorter")).alias("period"),
+                F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+                F.sha2("found.collapsed", 256).alias("collapsed_sha256"))
+        .withColumn("exponent_milli", F.expr("1000 * length div period")))

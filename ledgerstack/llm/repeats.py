@@ -101,7 +101,7 @@ def _units(texts: list[bytes], in_words: bool) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.diff(np.searchsorted(start, text_ends), prepend=0)
 
 
-def _sliding_least(x: np.ndarray, width: int) -> np.ndarray:
+def sliding_least(x: np.ndarray, width: int) -> np.ndarray:
     """The least of every ``width`` neighbours."""
     blocks = np.pad(x, (0, -len(x) % width), constant_values=np.iinfo(x.dtype).max).reshape(-1, width)
     after = np.minimum.accumulate(blocks[:, ::-1], 1)[:, ::-1].reshape(-1)
@@ -120,7 +120,7 @@ def stretches(data: np.ndarray, inside: np.ndarray, passage: Passage) -> tuple[n
     places = np.arange(len(data) - passage.anchor + 1)
     anchors = rolling.of(places, places + passage.anchor)
     # equal hashes: the first place is the anchor
-    least = _sliding_least((anchors & ~_POSITION) | places.astype(np.uint64), passage.length - passage.anchor + 1)
+    least = sliding_least((anchors & ~_POSITION) | places.astype(np.uint64), passage.length - passage.anchor + 1)
     anchor = (least & _POSITION).astype(np.int64)
     new = (anchor[1:] != anchor[:-1]) | (inside[1:] != inside[:-1])
     first = np.flatnonzero(np.concatenate([[True], new]))
