@@ -108,6 +108,36 @@ def land_typed_table(df: DataFrame, table: Table) -> DataFrame:
     return df.select(cols)
 
 
+def checked_rows(df: DataFrame, table: Table, date_format: str | None = None) -> DataFrame:
+    """Every row converted as far as it goes, with what would make landing fail.
+
+    Columns: ``received`` (the cells as text), ``landed`` (typed values, NULL where a cell does not
+    convert) and ``reasons`` (one text per failing column, none for a sound row). Pass the date
+    format for tables of text cells, none for typed extracts.
+    """
+    bound = bind_by_name(df, table)
+    received, landed, reasons = [], [], []
+    for spec in table.columns:
+        cell = bound[spec.name]
+        if cell is None:
+            cell = F.lit(None).cast("string" if date_format else spec.type)
+        if date_format:
+            value, ok = text_to(cell.cast("string"), spec.type, date_format)
+        else:
+            value = cell.try_cast(spec.type)
+            ok = cell.isNull() | value.isNotNull()
+            if spec.type == "timestamp_ntz":
+                value = round_to_second(value)
+        reason = F.when(~ok, F.lit(f"{spec.name} does not convert"))
+        for cond, why in _rules(table, spec.name, value):
+            reason = reason.when(cond, F.lit(f"{spec.name} {why}"))
+        received.append(cell.cast("string").alias(spec.name))
+        landed.append(value.cast(spec.type).alias(spec.name))
+        reasons.append(reason)
+    return df.select(F.struct(*received).alias("received"), F.struct(*landed).alias("landed"),
+                     F.array_compact(F.array(*reasons)).alias("reasons"))
+
+
 def text_rejects(df: DataFrame, table: Table, date_format: str, feed: str,
                  id_column: str) -> DataFrame:
     """Every text cell that would make ``land_text_table`` fail, one row per cell.

@@ -564,6 +564,111 @@ WHERE a.CustomerID IS NOT NULL
 GROUP BY Month, s.BranchID
 """)
 
+# The sound transactions: every cell converts, no other version of the id, known account and branch.
+FACT_LOAD_WITH_QUARANTINE = """
+WITH cells AS (
+  SELECT transaction_id, account_id, try_strptime(transaction_date, '%Y-%m-%d %H:%M:%S') AS t, transaction_date,
+         amount, transaction_type, branch_id FROM feed_excel_txn
+  UNION ALL
+  SELECT transaction_id, account_id, try_strptime(transaction_date, '%d-%m-%Y %H:%M:%S'), transaction_date,
+         amount, transaction_type, branch_id FROM feed_csv_txn),
+converted AS (
+  SELECT CAST(transaction_id AS BIGINT) AS TransactionID, CAST(account_id AS BIGINT) AS AccountID,
+         CAST(branch_id AS BIGINT) AS BranchID, t AS TransactionDate, CAST(amount AS INTEGER) AS Amount,
+         transaction_type AS TransactionType
+  FROM cells
+  WHERE regexp_full_match(transaction_id, '[0-9]+') AND try_cast(transaction_id AS BIGINT) IS NOT NULL
+    AND (account_id IS NULL OR regexp_full_match(account_id, '[0-9]+') AND try_cast(account_id AS BIGINT) IS NOT NULL)
+    AND (branch_id IS NULL OR regexp_full_match(branch_id, '[0-9]+') AND try_cast(branch_id AS BIGINT) IS NOT NULL)
+    AND (amount IS NULL OR regexp_full_match(amount, '[0-9]+') AND try_cast(amount AS INTEGER) IS NOT NULL)
+    AND (transaction_date IS NULL OR t IS NOT NULL) AND coalesce(length(rtrim(transaction_type)) <= 50, true)
+  UNION
+  SELECT transaction_id, account_id, branch_id,
+         CAST(date_trunc('second', transaction_date + INTERVAL 500 MILLISECOND) AS TIMESTAMP), amount, transaction_type
+  FROM src_txn WHERE transaction_id IS NOT NULL AND coalesce(length(rtrim(transaction_type)) <= 50, true))
+SELECT * FROM converted c
+WHERE TransactionID IN (SELECT TransactionID FROM converted GROUP BY 1 HAVING count(*) = 1)
+  AND (AccountID IS NULL OR EXISTS (SELECT 1 FROM src_account a WHERE a.account_id = c.AccountID))
+  AND (BranchID IS NULL OR EXISTS (SELECT 1 FROM src_branch b WHERE b.branch_id = c.BranchID))
+"""
+
+# A row for every account and day.
+MONTHLY_AVERAGE_BALANCES = with_layers("""
+, days AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', min(TransactionDate)),
+                                     date_trunc('month', max(TransactionDate)) + INTERVAL 1 MONTH - INTERVAL 1 DAY,
+                                     INTERVAL 1 DAY)) AS DATE) AS day FROM fact),
+moves AS (SELECT AccountID, CAST(TransactionDate AS DATE) AS day, sum(cr - db) AS move FROM fact_typed GROUP BY 1, 2),
+ends AS (
+  SELECT a.AccountID, d.day, a.Balance + coalesce(sum(m.move) OVER (PARTITION BY a.AccountID ORDER BY d.day), 0) AS balance
+  FROM dim_account a CROSS JOIN days d LEFT JOIN moves m ON m.AccountID = a.AccountID AND m.day = d.day)
+SELECT AccountID, CAST(date_trunc('month', day) AS DATE) AS Month, avg(balance) AS AverageBalance,
+       CAST(min(balance) AS BIGINT) AS LowestBalance,
+       CAST(CASE WHEN min(balance) IS NOT NULL THEN count(*) FILTER (WHERE balance < 0) END AS INTEGER) AS DaysOverdrawn
+FROM ends GROUP BY 1, 2
+""")
+
+# All pairs of customers in a city.
+CUSTOMER_DUPLICATE_CANDIDATES = with_layers("""
+SELECT a.CustomerID, b.CustomerID AS OtherCustomerID, CAST(CASE WHEN a.n = b.n THEN 0 ELSE 1 END AS INTEGER) AS NameDistance
+FROM (SELECT *, trim(CustomerName, ' ') AS n FROM dim_customer) a
+JOIN (SELECT *, trim(CustomerName, ' ') AS n FROM dim_customer) b
+  ON a.CustomerID < b.CustomerID AND a.CityName = b.CityName AND a.StateName IS NOT DISTINCT FROM b.StateName
+WHERE a.n <> '' AND b.n <> '' AND abs(length(a.n) - length(b.n)) <= 1 AND (a.n = b.n OR len(list_filter(
+  range(1, greatest(length(a.n), length(b.n)) + 1),
+  lambda i: a.n[:i - 1] = b.n[:i - 1] AND (CASE WHEN length(a.n) < length(b.n) THEN a.n[i:] ELSE a.n[i + 1:] END)
+       = (CASE WHEN length(b.n) < length(a.n) THEN b.n[i:] ELSE b.n[i + 1:] END))) > 0)
+""")
+
+STRUCTURING_ALERTS = with_layers("""
+SELECT d.AccountID, d.Date, min(CAST(f.TransactionDate AS DATE)) AS FirstDate, CAST(count(*) AS BIGINT) AS Deposits,
+       CAST(sum(f.Amount) AS BIGINT) AS TotalAmount
+FROM (SELECT DISTINCT AccountID, CAST(TransactionDate AS DATE) AS Date FROM fact
+      WHERE lower(rtrim(TransactionType)) = 'deposit' AND Amount < 10000000) d
+JOIN fact f ON f.AccountID = d.AccountID AND CAST(f.TransactionDate AS DATE) BETWEEN d.Date - 6 AND d.Date
+WHERE lower(rtrim(f.TransactionType)) = 'deposit' AND f.Amount < 10000000
+GROUP BY 1, 2 HAVING sum(f.Amount) >= 10000000
+""")
+
+DOUBLE_BOOKING_CANDIDATES = with_layers("""
+SELECT TransactionID, AccountID, Amount, EarlierTransactionID, SecondsApart FROM (
+  SELECT *, lag(TransactionID) OVER alike AS EarlierTransactionID,
+         date_diff('second', lag(TransactionDate) OVER alike, TransactionDate) AS SecondsApart
+  FROM fact WHERE AccountID IS NOT NULL AND Amount IS NOT NULL AND TransactionType IS NOT NULL AND TransactionDate IS NOT NULL
+  WINDOW alike AS (PARTITION BY AccountID, Amount, lower(rtrim(TransactionType)) ORDER BY TransactionDate, TransactionID))
+WHERE SecondsApart <= 24 * 3600
+""")
+
+_CUSTOMER_MONTHS = """
+, months AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', min(TransactionDate)), max(TransactionDate), INTERVAL 1 MONTH)) AS DATE) AS Month
+  FROM fact),
+counts AS (
+  SELECT a.CustomerID, CAST(date_trunc('month', f.TransactionDate) AS DATE) AS Month, count(*) AS n
+  FROM fact f JOIN dim_account a ON a.AccountID = f.AccountID
+  WHERE a.CustomerID IS NOT NULL AND f.TransactionDate IS NOT NULL GROUP BY 1, 2)
+"""
+
+CUSTOMER_ACTIVITY_DROP = with_layers(_CUSTOMER_MONTHS + """
+SELECT CustomerID, Month, CAST(n AS BIGINT) AS TransactionCount, before / 6 AS PreviousAverage FROM (
+  SELECT c.CustomerID, m.Month, coalesce(k.n, 0) AS n,
+         sum(coalesce(k.n, 0)) OVER six AS before, count(*) OVER six AS earlier
+  FROM (SELECT DISTINCT CustomerID FROM counts) c CROSS JOIN months m
+  LEFT JOIN counts k ON k.CustomerID = c.CustomerID AND k.Month = m.Month
+  WINDOW six AS (PARTITION BY c.CustomerID ORDER BY m.Month ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING))
+WHERE earlier = 6 AND n < before / 12
+""")
+
+CUSTOMER_COHORT_RETENTION = with_layers(_CUSTOMER_MONTHS + """
+, first AS (SELECT CustomerID, min(Month) AS CohortMonth FROM counts GROUP BY 1)
+SELECT f.CohortMonth, CAST(date_diff('month', f.CohortMonth, m.Month) AS INTEGER) AS MonthsSince,
+       CAST(count(*) AS BIGINT) AS CohortSize, CAST(count(k.n) AS BIGINT) AS ActiveCustomers, count(k.n) / count(*) AS Retention
+FROM first f JOIN months m ON m.Month >= f.CohortMonth
+LEFT JOIN counts k ON k.CustomerID = f.CustomerID AND k.Month = m.Month
+GROUP BY f.CohortMonth, m.Month
+""")
+
+
 QUERIES = {
     "account_inactivity_gaps": ACCOUNT_INACTIVITY_GAPS,
     "branch_customer_reach": BRANCH_CUSTOMER_REACH,
@@ -626,6 +731,13 @@ QUERIES = {
     "stream_account_balances": STREAM_ACCOUNT_BALANCES,
     "stream_quality_counters": STREAM_QUALITY_COUNTERS,
     "stream_fact_merge": STREAM_FACT_MERGE,
+    "fact_load_with_quarantine": FACT_LOAD_WITH_QUARANTINE,
+    "monthly_average_balances": MONTHLY_AVERAGE_BALANCES,
+    "customer_duplicate_candidates": CUSTOMER_DUPLICATE_CANDIDATES,
+    "structuring_alerts": STRUCTURING_ALERTS,
+    "double_booking_candidates": DOUBLE_BOOKING_CANDIDATES,
+    "customer_activity_drop": CUSTOMER_ACTIVITY_DROP,
+    "customer_cohort_retention": CUSTOMER_COHORT_RETENTION,
 }
 
 

@@ -17,7 +17,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstack.operators import feeds, households, landing, profiling, scoring, sketches
+from ledgerstack.operators import activity, balances, duplicates, feeds, households, landing, monitoring, profiling, scoring, sketches
 from ledgerstack.operators.star import (
     foreign_key_orphans,
     key_violations,
@@ -278,6 +278,13 @@ def warehouse_daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return rf.results_frame(spark, results, True, "rows_written")
 
 
+def fact_load_with_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the fact from the sound rows of the three feeds, and the others with their reasons."""
+    wh = job_warehouse(spark, source_dir)
+    rf.load_fact_with_quarantine(SourceFolder(spark, source_dir), wh)
+    return wh.read(GOLD, "FactTransaction")
+
+
 # -- reports --------------------------------------------------------------------
 
 def daily_transaction_report(spark: SparkSession, source_dir: str,
@@ -548,6 +555,43 @@ def transaction_anomaly_scoring(spark: SparkSession, source_dir: str) -> DataFra
     return scoring.score_transactions(g["FactTransaction"], g["DimAccount"])
 
 
+# -- customers and accounts to look after ----------------------------------------
+
+def monthly_average_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Average and lowest end-of-day balance and days overdrawn per account and month."""
+    g = gold(spark, source_dir)
+    return balances.monthly_average_balances(g["DimAccount"], g["FactTransaction"])
+
+
+def customer_duplicate_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of customers with equal or nearly equal names in one city."""
+    return duplicates.duplicate_candidates(gold(spark, source_dir)["DimCustomer"])
+
+
+def structuring_alerts(spark: SparkSession, source_dir: str, threshold: int = monitoring.REPORTING_THRESHOLD,
+                       days: int = monitoring.WATCHED_DAYS) -> DataFrame:
+    """Accounts whose small deposits reach the reporting threshold within a few days."""
+    return monitoring.structuring_alerts(gold(spark, source_dir)["FactTransaction"], threshold, days)
+
+
+def double_booking_candidates(spark: SparkSession, source_dir: str,
+                              hours: float = monitoring.DOUBLE_BOOKING_HOURS) -> DataFrame:
+    """Transactions that repeat one of the same account, amount and type within hours."""
+    return monitoring.double_booking_candidates(gold(spark, source_dir)["FactTransaction"], hours)
+
+
+def customer_activity_drop(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers and months with less than half of their recent average activity."""
+    g = gold(spark, source_dir)
+    return activity.activity_drops(g["DimAccount"], g["FactTransaction"])
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each starting month's customers still active in later months."""
+    g = gold(spark, source_dir)
+    return activity.cohort_retention(g["DimAccount"], g["FactTransaction"])
+
+
 # -- streaming ------------------------------------------------------------------
 
 STREAM = "stream"

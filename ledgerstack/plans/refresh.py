@@ -17,8 +17,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerstack.operators.cleanse import clean_table
-from ledgerstack.operators.landing import land_text_table, land_typed_table
+from ledgerstack.operators.landing import checked_rows, land_text_table, land_typed_table
 from ledgerstack.operators.quality import ForeignKeyRule, table_findings
+from ledgerstack.operators.quarantine import judge_transactions
 from ledgerstack.operators.star import (
     build_dim_account,
     build_dim_branch,
@@ -38,9 +39,11 @@ from ledgerstack.schemas import (
     SILVER,
     SILVER_INPUTS,
     SILVER_TABLES,
+    TRANSACTION_CLEAN,
     table,
 )
-from ledgerstack.sources.catalog import SOURCES, SourceFolder, SourceSpec
+from ledgerstack.session import stored
+from ledgerstack.sources.catalog import SOURCES, TRANSACTION_SOURCES, SourceFolder, SourceSpec
 from ledgerstack.sources.warehouse import Staged, Warehouse
 
 QUALITY = "quality"
@@ -260,3 +263,26 @@ def upsert_fact(wh: Warehouse, batch: DataFrame, parents: dict[str, DataFrame])
     require_parents(wh.spark.read.parquet(staged.path), FACT_TRANSACTION, parents)
     wh.commit(staged)
     return wh.read(GOLD, "FactTransaction")
+
+
+def load_fact_with_quarantine(sources: SourceFolder, wh: Warehouse) -> list[LoadResult]:
+    """Load the sound transactions of the three feeds and set the others aside with reasons.
+
+    The fact and the quarantine table are published together, so a reader finds each row of
+    the feeds in exactly one of them. Bad rows never fail the load; if anything else does, both
+    tables keep their previous version.
+    """
+    feeds = {s.feed: checked_rows(sources.read(s.source), table(s.bronze), s.date_format) for s in TRANSACTION_SOURCES}
+    judged = stored(judge_transactions(feeds, sources.read("src_account").select("account_id"),
+                                       sources.read("src_branch").select("branch_id")), "judged-transactions")
+    sound = judged.where("size(reasons) = 0")
+    fact = build_fact_transaction(sound.select([sound["landed"][old].alias(new) for new, old in TRANSACTION_CLEAN.renamed_from.items()]))
+    jobs = {
+        "FactTransaction": lambda: wh.stage(GOLD, "FactTransaction", fact, sort_within=SORT_WITHIN["FactTransaction"]),
+        "quarantine": lambda: wh.stage(QUALITY, "transaction_quarantine",
+                                       judged.where("size(reasons) > 0").select("feed", "received.*", "reasons")),
+    }
+    done, failed = _run_all(jobs)
+    _raise_failures(GOLD, failed)
+    wh.commit(*done.values())
+    return [LoadResult(s.layer, s.name, s.rows) for s in done.values()]

@@ -17,7 +17,7 @@ RUNS_ON_CONFLICTS = [
     "orphan_key_report", "length_limit_violations", "spelling_variants_report",
     "feed_overlap_reconciliation", "feed_conflicts", "primary_key_violations", "foreign_key_violations",
     "stream_ingest_transactions", "stream_daily_totals", "stream_account_balances",
-    "customer_household_groups",
+    "customer_household_groups", "fact_load_with_quarantine",
 ]
 
 
