@@ -156,6 +156,12 @@ class Warehouse:
             self._load_log()
         return self._current.get((layer, name))
 
+    def tables(self, layer: str) -> list[str]:
+        """Names of all published tables of a layer, in order."""
+        if not self._log_loaded:
+            self._load_log()
+        return sorted(name for at, name in self._current if at == layer)
+
     def exists(self, layer: str, name: str) -> bool:
         return self.current(layer, name) is not None
 
