@@ -17,7 +17,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstack.operators import activity, balances, duplicates, feeds, households, landing, monitoring, profiling, scoring, sketches
+from ledgerstack.operators import activity, balances, duplicates, feeds, forecast, households, landing, monitoring, profiling, scoring, sketches
 from ledgerstack.operators.star import (
     foreign_key_orphans,
     key_violations,
@@ -592,6 +592,11 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
     return activity.cohort_retention(g["DimAccount"], g["FactTransaction"])
 
 
+def branch_cash_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net cash flow expected at every branch on each of the next 30 days."""
+    return forecast.cash_forecast(gold(spark, source_dir)["FactTransaction"])
+
+
 # -- streaming ------------------------------------------------------------------
 
 STREAM = "stream"
