@@ -233,7 +233,7 @@ def _build_gold_table(spark: SparkSession, source_dir: str, name: str) -> DataFr
     candidates = rf.build_gold(rf.read_layer(wh, SILVER, [t.name for t in SILVER_TABLES]))
     spec = table(name)
     staged = wh.stage(GOLD, name, candidates[name], sort_within=rf.SORT_WITHIN.get(name))
-    written = spark.read.parquet(staged.path)
+    written = wh.open(staged)
     require_unique_key(written, spec)
     require_parents(written, spec, candidates)
     wh.commit(staged)

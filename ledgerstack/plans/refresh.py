@@ -14,7 +14,8 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerstack.operators.cleanse import clean_table
 from ledgerstack.operators.landing import checked_rows, land_text_table, land_typed_table
@@ -56,6 +57,10 @@ MAX_CONCURRENT_LOADS = 4
 SORT_WITHIN = {t.name: [t.key] for t in SILVER_TABLES + GOLD_TABLES}
 SORT_WITHIN["FactTransaction"] = ["TransactionDate"]
 
+# Key values that share a block when a gold table is changed in part. Ids ascend in order of arrival, so
+# a day's new rows touch few blocks.
+KEYS_A_BLOCK = 10_000_000
+
 
 class RefreshError(RuntimeError):
     pass
@@ -161,6 +166,31 @@ def read_layer(wh: Warehouse, layer: str, names) -> dict[str, DataFrame]:
     return {n: wh.read(layer, n) for n in names}
 
 
+def key_block(key: str) -> Column:
+    """The block that a key value belongs to; NULL keys share one with 0."""
+    return F.floor(F.coalesce(key, F.lit(0)) / KEYS_A_BLOCK).cast("bigint").alias("block")
+
+
+def changed_blocks(wh: Warehouse, name: str, touched: set[str]) -> DataFrame:
+    """The published rows of the ``touched`` blocks of a gold table; all of a table not yet in blocks."""
+    current = wh.current(GOLD, name)
+    return wh.open(current, {"", *touched}) if current else wh.spark.createDataFrame([], table(name).schema)
+
+
+def stage_blocks(wh: Warehouse, name: str, rows: DataFrame, touched: set[str]) -> Staged:
+    """Stage ``rows`` in place of the ``touched`` blocks of a gold table, whose other blocks stay.
+
+    A table that was published whole is written in blocks from then on, so ``rows`` must then be all of it.
+    """
+    current = wh.current(GOLD, name)
+    keep = {b: f for b, f in current.folders.items() if b and b not in touched} if current else {}
+    spec = table(name)
+    placed = rows.withColumn("block", key_block(spec.key))
+    # by date or key as well, so that a large block is several tasks' work
+    within = SORT_WITHIN.get(name, [spec.key])
+    return wh.stage(GOLD, name, placed.repartitionByRange("block", *within), sort_within=within, block_column="block", keep=keep)
+
+
 def gold_refresh(wh: Warehouse) -> list[LoadResult]:
     """Build the star schema, check the four new tables together, then publish all four.
 
@@ -177,8 +207,7 @@ def gold_refresh(wh: Warehouse) -> list[LoadResult]:
     }
     staged, failed = _run_all(jobs)
     _raise_failures(GOLD, failed)
-    spark = wh.spark
-    validate_star({name: spark.read.parquet(s.path) for name, s in staged.items()})
+    validate_star({name: wh.open(s) for name, s in staged.items()})
     ordered = [staged[t.name] for t in GOLD_TABLES]
     wh.commit(*ordered)
     return [LoadResult(GOLD, s.name, s.rows) for s in ordered]
@@ -247,20 +276,17 @@ def daily_refresh(sources: SourceFolder, wh: Warehouse) -> list[LoadResult]:
 def upsert_fact(wh: Warehouse, batch: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
     """Merge a batch of new or corrected transactions into the published fact by id.
 
-    The batch (fact columns) must hold one distinct row per TransactionID. The
-    merged table is written as an unpublished version, its account and branch
-    references are checked against ``parents`` (DimAccount, DimBranch), and only
-    then does it replace the published fact. Re-applying a batch gives the same
-    table; a failure leaves the previous fact readable. If another writer replaced the
-    fact meanwhile, nothing is published and ``OutdatedBase`` is raised.
+    The batch (fact columns) must hold one distinct row per TransactionID. Only the id blocks that
+    it touches are read and written anew, unpublished at first; once all account and branch references
+    of the new fact are found in ``parents`` (DimAccount, DimBranch), they replace the old ones and all
+    other blocks stay in place. Re-applying a batch gives the same table; a failure leaves the previous fact readable.
     """
     rows = batch.select(FACT_TRANSACTION.column_names).distinct()
     require_unique_key(rows, FACT_TRANSACTION)
-    before = wh.current(GOLD, "FactTransaction")
-    merged = merge_fact_batch(wh.read(GOLD, "FactTransaction"), rows)
-    staged = wh.stage(GOLD, "FactTransaction", merged,
-                      sort_within=SORT_WITHIN.get("FactTransaction"), base=before)
-    require_parents(wh.spark.read.parquet(staged.path), FACT_TRANSACTION, parents)
+    touched = {str(b) for (b,) in rows.select(key_block("TransactionID")).distinct().collect()}
+    existing = changed_blocks(wh, "FactTransaction", touched)
+    staged = stage_blocks(wh, "FactTransaction", merge_fact_batch(existing, rows), touched)
+    require_parents(wh.open(staged), FACT_TRANSACTION, parents)
     wh.commit(staged)
     return wh.read(GOLD, "FactTransaction")
 

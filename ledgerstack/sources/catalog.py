@@ -55,6 +55,3 @@ class SourceFolder:
 
     def read(self, source: str) -> DataFrame:
         return self.spark.read.parquet(self.path(source))
-
-    def read_for(self, bronze: str) -> DataFrame:
-        return self.read(SOURCE_BY_BRONZE[bronze].source)

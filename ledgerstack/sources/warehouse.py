@@ -1,38 +1,30 @@
-"""Versioned storage for the bronze, silver and gold tables.
-
-Each table's rows live under ``<root>/<layer>/<table>/data/<version>``. A load
-writes a new version folder first; only after the write and any checks succeed
-does a commit add one record per table to the warehouse log
-(``<root>/_log/<commit>``), written by a single Spark job as one file, so the
-tables of one commit become current together. Readers take each table's latest
-committed version, so a failed or interrupted load never changes what readers
-see: the previous table stays readable. Rerunning a load publishes a new version
-with the same rows.
-
-Old versions are kept; removing them is left to the owner of the storage.
+"""Storage of the warehouse's tables, replaced all together or not at all.
+
+A load writes its rows to new folders under ``<root>/<layer>/<table>/``. Only after the write and
+any checks succeed does a commit add one record per table to ``<root>/_log/<commit>``, a single file
+that names the folders which make up each table from then on. Readers follow the latest record, so a
+failed load never changes what they see, and rerunning a load gives the same rows.
+
+A large table can be written in blocks of its key, one folder each. A later load then replaces only
+the blocks that it changes and names the other folders again.
+
+Superseded folders stay until ``remove_superseded`` deletes them.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-_COMMIT_SCHEMA = StructType(
-    [
-        StructField("layer", StringType()),
-        StructField("name", StringType()),
-        StructField("version", StringType()),
-        StructField("path", StringType()),
-        StructField("rows", LongType()),
-        StructField("batch", LongType()),
-        StructField("committed", StringType()),
-    ]
-)
+_RECORD = ("layer string, name string, version string, path string, rows bigint, batch bigint, committed string, "
+           "folders map<string,string>, schema string, removed boolean")
+_BLOCK = "_block"
 
 
 def new_version() -> str:
@@ -43,12 +35,10 @@ class TableMissing(LookupError):
     pass
 
 
-class OutdatedBase(RuntimeError):
-    """A table was replaced by someone else while a new version was being made from it."""
-
-
 @dataclass
 class Staged:
+    """One version of a table: where its rows are and how many there are."""
+
     layer: str
     name: str
     version: str
@@ -57,8 +47,10 @@ class Staged:
     batch: int | None = None
     #: Names the commit; later commits have greater names, whenever the rows were staged.
     committed: str = ""
-    #: The commit whose rows these were made from; None where they replace whatever is there.
-    base: str | None = None
+    #: Folder of each block; a table written whole has one, named ''.
+    folders: dict[str, str] = field(default_factory=dict)
+    #: The columns as JSON, which spares readers a look into the files.
+    schema: str | None = None
 
 
 class Warehouse:
@@ -70,6 +62,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._current: dict[tuple[str, str], Staged] = {}
         self._log_loaded = new
+        self._made: set[str] = set()
 
     def table_dir(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
@@ -77,77 +70,73 @@ class Warehouse:
     # writing -----------------------------------------------------------------
 
     def stage(self, layer: str, name: str, df: DataFrame, sort_within: list[str] | None = None,
-              partition_by: list[str] | None = None, batch: int | None = None,
-              base: Staged | None = None) -> Staged:
+              batch: int | None = None, block_column: str | None = None, keep: dict[str, str] | None = None) -> Staged:
         """Write ``df`` to a new, not yet visible version and count its rows on the way.
 
-        Pass the version that ``df`` was made from as ``base`` if changes made to the table
-        in the meantime must not be lost; the commit then fails with ``OutdatedBase``.
+        With ``block_column``, each of its values gets a folder of its own and the column is not
+        stored; ``keep`` names folders of other blocks that stay part of the table as they are.
         """
         version = new_version()
         path = f"{self.table_dir(layer, name)}/data/{version}"
         obs = Observation(f"rows_{name}_{version[-8:]}")
         out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        folders = {"": path}
+        if block_column:
+            out = out.withColumnRenamed(block_column, _BLOCK)
         if sort_within:
-            out = out.sortWithinPartitions(*sort_within)
+            out = out.sortWithinPartitions(*([_BLOCK] if block_column else []), *sort_within)
         writer = out.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        rows = int(obs.get.get("rows", 0))
-        return Staged(layer, name, version, path, rows, batch, base=base.committed if base else None)
+        (writer.partitionBy(_BLOCK) if block_column else writer).parquet(path)
+        self._made.add(path)
+        if block_column:
+            files = self.spark.read.schema("x int").parquet(path).inputFiles()
+            written = {f.split(f"/{_BLOCK}=")[1].split("/")[0] for f in files if f"/{_BLOCK}=" in f}
+            folders = {**(keep or {}), **{b: f"{path}/{_BLOCK}={b}" for b in written}}
+        schema = StructType([f for f in df.schema if f.name != block_column]).json()
+        return Staged(layer, name, version, path, int(obs.get.get("rows", 0)), batch, folders=folders, schema=schema)
+
+    def _log(self, records: list[tuple], commit: str) -> None:
+        self.spark.createDataFrame(records, _RECORD).coalesce(1).write \
+            .mode("errorifexists").json(f"{self.root}/_log/{commit}")
 
     def commit(self, *staged: Staged) -> None:
-        """Make staged versions current, all in one log record file.
-
-        Bases are compared with the log just before the record is written, which takes one
-        small job; writers that may commit within the same second still need a lock.
-        """
+        """Make staged versions current, all in one log record file."""
         if not staged:
             return
-        if any(s.base for s in staged):
-            self._load_log()
-            outdated = [f"{s.layer}.{s.name}" for s in staged
-                        if s.base and self._current[(s.layer, s.name)].committed != s.base]
-            if outdated:
-                raise OutdatedBase(f"replaced since it was read: {', '.join(outdated)}; make the new version again")
         commit = new_version()
-        records = [(s.layer, s.name, s.version, s.path, s.rows, s.batch, commit) for s in staged]
-        self.spark.createDataFrame(records, _COMMIT_SCHEMA).coalesce(1).write \
-            .mode("errorifexists").json(f"{self.root}/_log/{commit}")
+        self._log([(s.layer, s.name, s.version, s.path, s.rows, s.batch, commit, s.folders, s.schema, None) for s in staged], commit)
         for s in staged:
             s.committed = commit
             self._current[(s.layer, s.name)] = s
 
     def publish(self, layer: str, name: str, df: DataFrame, sort_within: list[str] | None = None,
-                partition_by: list[str] | None = None, batch: int | None = None) -> Staged:
+                batch: int | None = None) -> Staged:
         """Stage ``df`` and commit it at once."""
-        staged = self.stage(layer, name, df, sort_within, partition_by, batch)
+        staged = self.stage(layer, name, df, sort_within, batch)
         self.commit(staged)
         return staged
 
     # reading -----------------------------------------------------------------
 
-    def _load_log(self) -> None:
-        """Read the commit log once and remember each table's latest version."""
+    def _records(self) -> list[Staged]:
+        """All versions that a commit made current and nobody removed, latest first."""
         try:
-            log = (self.spark.read.schema(_COMMIT_SCHEMA)
-                   .option("recursiveFileLookup", True).json(f"{self.root}/_log"))
-            latest = (log.groupBy("layer", "name")
-                      .agg(F.max_by(F.struct(*log.columns), F.coalesce("committed", "version")).alias("r"))
-                      .select("r.*").collect())
+            rows = self.spark.read.schema(_RECORD).option("recursiveFileLookup", True).json(f"{self.root}/_log").collect()
         except Exception as e:
             if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-                latest = []
-            else:
-                raise
-        for rec in latest:
-            key = (rec["layer"], rec["name"])
-            known = self._current.get(key)
-            committed = rec["committed"] or rec["version"]
-            if known is None or known.committed < committed:
-                self._current[key] = Staged(rec["layer"], rec["name"], rec["version"], rec["path"],
-                                            rec["rows"], rec["batch"], committed)
+                return []
+            raise
+        removed = {(r.layer, r.name, r.version) for r in rows if r.removed}
+        found = [Staged(r.layer, r.name, r.version, r.path, r.rows, r.batch, r.committed or r.version, r.folders or {"": r.path}, r.schema)
+                 for r in rows if (r.layer, r.name, r.version) not in removed]
+        return sorted(found, key=lambda s: s.committed, reverse=True)
+
+    def _load_log(self) -> None:
+        """Read the commit log once and remember each table's latest version."""
+        for s in self._records():
+            known = self._current.get((s.layer, s.name))
+            if known is None or known.committed < s.committed:
+                self._current[(s.layer, s.name)] = s
         self._log_loaded = True
 
     def current(self, layer: str, name: str) -> Staged | None:
@@ -165,28 +154,52 @@ class Warehouse:
     def exists(self, layer: str, name: str) -> bool:
         return self.current(layer, name) is not None
 
+    def open(self, version: Staged, blocks: set[str] | None = None) -> DataFrame:
+        """The rows of a version, committed or not; of some ``blocks`` only, if given."""
+        folders = [f for b, f in version.folders.items() if blocks is None or b in blocks]
+        if not version.schema:
+            return self.spark.read.parquet(*folders)
+        schema = StructType.fromJson(json.loads(version.schema))
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
     def read(self, layer: str, name: str) -> DataFrame:
         """The latest committed version of a table as a DataFrame."""
         s = self.current(layer, name)
         if s is None:
             raise TableMissing(f"{layer}.{name} has not been published in {self.root}")
-        return self.spark.read.parquet(s.path)
-
-    def history(self, layer: str, name: str) -> DataFrame:
-        """Every committed version of a table, newest first: version, path, rows, batch."""
-        log = (self.spark.read.schema(_COMMIT_SCHEMA)
-               .option("recursiveFileLookup", True).json(f"{self.root}/_log"))
-        return (log.where((F.col("layer") == layer) & (F.col("name") == name))
-                .orderBy(F.coalesce("committed", "version").desc()).select("version", "path", "rows", "batch"))
-
-    def read_version(self, layer: str, name: str, version: str) -> DataFrame:
-        """A table as it was committed in ``version`` (see ``history``)."""
-        rows = self.history(layer, name).where(F.col("version") == version).select("path").collect()
-        if not rows:
-            raise TableMissing(f"{layer}.{name} has no committed version {version}")
-        return self.spark.read.parquet(rows[0]["path"])
+        return self.open(s)
 
     def forget(self) -> None:
         """Drop cached versions so the next read looks up the latest commits again."""
         self._current.clear()
         self._log_loaded = False
+
+    # cleaning up ---------------------------------------------------------------
+
+    def versions(self, layer: str, name: str) -> list[Staged]:
+        """The versions of a table that can still be read, the current one first."""
+        return [s for s in self._records() if (s.layer, s.name) == (layer, name)]
+
+    def remove_superseded(self, keep: int = 2) -> int:
+        """Delete all but the newest ``keep`` versions of every table; returns how many went.
+
+        A folder that a kept version still uses stays, and so does anything written by another run:
+        only what this object wrote is deleted. A version is first logged as removed, so nobody
+        finds one whose files are half gone.
+        """
+        if keep < 1:
+            raise ValueError("keep must be at least 1")
+        versions: dict[tuple[str, str], list[Staged]] = {}
+        for s in self._records():
+            versions.setdefault((s.layer, s.name), []).append(s)
+        old = [s for found in versions.values() for s in found[keep:] if s.path in self._made]
+        used = {f for found in versions.values() for s in found if s not in old for f in s.folders.values()}
+        if not old:
+            return 0
+        commit = new_version()
+        self._log([(s.layer, s.name, s.version, s.path, None, None, commit, None, None, True) for s in old], commit)
+        path_class, conf = self.spark._jvm.org.apache.hadoop.fs.Path, self.spark._jsc.hadoopConfiguration()
+        for folder in {f for s in old for f in s.folders.values() if any(f.startswith(made) for made in self._made)} - used:
+            path = path_class(folder)
+            path.getFileSystem(conf).delete(path, True)
+        return len(old)

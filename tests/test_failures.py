@@ -5,14 +5,14 @@ import datetime as dt
 import pytest
 
 from ledgerstack.plans import refresh as rf
-from ledgerstack.schemas import BRONZE, GOLD
+from ledgerstack.schemas import BRONZE, BRONZE_TABLES, GOLD
 from ledgerstack.sources.catalog import SourceFolder
 from ledgerstack.sources.warehouse import Warehouse
 from tests.fixtures import edge_rows, write_sources
 
 
 def _published(wh, layer, names):
-    return {n: sorted(map(tuple, wh.read(layer, n).collect())) for n in names}
+    return {n: sorted(map(tuple, wh.read(layer, n).collect()), key=repr) for n in names}
 
 
 def _refresh(spark, root, rows):
@@ -46,9 +46,10 @@ def test_bronze_rejects_and_keeps_old_table(spark, tmp_path, case):
     table, bad_rows = BRONZE_CASES[case]
     rows = edge_rows()
     src, wh = _refresh(spark, str(tmp_path), rows)
-    bronze_names = ["transaction_csv_raw", "transaction_excel_raw", "city_db_raw", "customer_db_raw"]
+    bronze_names = [t.name for t in BRONZE_TABLES]
     before = _published(wh, BRONZE, bronze_names)
-    write_sources(spark, src, {table: bad_rows})
+    # every source changes, so a table replaced in spite of the failure shows
+    write_sources(spark, src, {**{name: data + data[:1] for name, data in rows.items()}, table: bad_rows})
     with pytest.raises(Exception):
         rf.bronze_refresh(SourceFolder(spark, src), wh)
     wh.forget()

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerstack.operators.quality import ForeignKeyRule, table_findings
-from ledgerstack.sources.warehouse import OutdatedBase, Warehouse
+from ledgerstack.sources.warehouse import Warehouse
 from ledgerstack.streaming import transactions as streaming
 
 
@@ -114,33 +114,26 @@ def test_stream_fact_merge_resumes_and_rejects_conflicts(spark, tmp_path):
     assert sorted(tuple(r) for r in streaming.read_fact(spark, fact).collect()) == rows
 
 
-def test_history_keeps_every_committed_version(spark, tmp_path):
-    wh = Warehouse(spark, str(tmp_path / "wh"))
-    first = wh.publish("silver", "T", spark.createDataFrame([(1,)], "a int"))
-    wh.publish("silver", "T", spark.createDataFrame([(1,), (2,)], "a int"))
-    wh.stage("silver", "T", spark.createDataFrame([(9,)], "a int"))  # staged, never committed
-    other = Warehouse(spark, str(tmp_path / "wh"))
-    hist = other.history("silver", "T").collect()
-    assert [r.rows for r in hist] == [2, 1]
-    assert other.read("silver", "T").count() == 2
-    assert [r.a for r in other.read_version("silver", "T", first.version).collect()] == [1]
-
-
-def test_commit_on_an_outdated_base_fails_and_can_be_repeated(spark, tmp_path):
-    one = Warehouse(spark, str(tmp_path / "wh"))
-    one.publish("gold", "T", spark.createDataFrame([(1,)], "a int"))
-    two = Warehouse(spark, str(tmp_path / "wh"))
-
-    def add(wh, value):
-        return wh.stage("gold", "T", wh.read("gold", "T").union(spark.createDataFrame([(value,)], "a int")),
-                        base=wh.current("gold", "T"))
-
-    first, second = add(one, 2), add(two, 3)
-    two.commit(second)
-    with pytest.raises(OutdatedBase):
-        one.commit(first)
-    one.commit(add(one, 2))
-    assert sorted(r.a for r in Warehouse(spark, str(tmp_path / "wh")).read("gold", "T").collect()) == [1, 2, 3]
+def test_cleanup_removes_old_versions_of_this_run_only(spark, tmp_path):
+    def numbers(n):
+        return spark.range(n).toDF("a")
+
+    root = str(tmp_path / "wh")
+    Warehouse(spark, root).publish("silver", "T", numbers(9))  # written by another run
+    wh = Warehouse(spark, root)
+    for n in (1, 2, 3):
+        wh.publish("silver", "T", numbers(n))
+    wh.publish("silver", "U", numbers(5))
+    wh.stage("silver", "T", numbers(7))  # never committed
+    assert [s.rows for s in wh.versions("silver", "T")] == [3, 2, 1, 9]
+    old = wh.versions("silver", "T")[2].path
+    assert wh.remove_superseded(2) == 1 and wh.remove_superseded(2) == 0
+    other = Warehouse(spark, root)
+    assert [other.open(s).count() for s in other.versions("silver", "T")] == [3, 2, 9]
+    assert not (tmp_path / old).exists() and other.read("silver", "T").count() == 3
+    assert wh.remove_superseded(1) == 1 and other.read("silver", "U").count() == 5
+    with pytest.raises(ValueError):
+        wh.remove_superseded(0)
 
 
 def test_last_commit_is_current_whatever_was_staged_first(spark, tmp_path):
@@ -150,4 +143,4 @@ def test_last_commit_is_current_whatever_was_staged_first(spark, tmp_path):
     one.commit(first)
     reader = Warehouse(spark, str(tmp_path / "wh"))
     assert [r.a for r in reader.read("silver", "T").collect()] == [1]
-    assert reader.history("silver", "T").first().version == first.version
+    assert reader.versions("silver", "T")[0].version == first.version
