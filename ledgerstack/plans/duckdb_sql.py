@@ -669,6 +669,25 @@ GROUP BY f.CohortMonth, m.Month
 """)
 
 
+# Every overlap of a deposit's units with a payment's.
+DEPOSIT_HOLDING_TIMES = with_layers("""
+, moves AS (
+  SELECT TransactionID, AccountID, Amount, TransactionDate AS t, cr > 0 AS deposit FROM fact_typed
+  WHERE AccountID IS NOT NULL AND TransactionDate IS NOT NULL AND TransactionType IS NOT NULL AND Amount >= 1
+  UNION ALL SELECT NULL, AccountID, abs(Balance), NULL, Balance > 0 FROM dim_account WHERE Balance <> 0),
+units AS (
+  SELECT *, sum(Amount) OVER (PARTITION BY AccountID, deposit ORDER BY t NULLS FIRST, TransactionID) AS upto FROM moves),
+paid AS (
+  SELECT d.TransactionID, least(d.upto, p.upto) - greatest(d.upto - d.Amount, p.upto - p.Amount) AS n,
+         greatest(coalesce(date_diff('second', d.t, p.t), 0), 0) AS seconds
+  FROM units d JOIN units p ON d.AccountID = p.AccountID AND d.deposit AND NOT p.deposit
+   AND d.upto - d.Amount < p.upto AND p.upto - p.Amount < d.upto)
+SELECT d.TransactionID, d.AccountID, d.Amount, CAST(coalesce(sum(n), 0) AS BIGINT) AS SpentAmount,
+       sum(CAST(n AS DOUBLE) * seconds) / sum(n) / 86400 AS AverageDaysHeld
+FROM units d LEFT JOIN paid USING (TransactionID)
+WHERE d.deposit AND d.TransactionID IS NOT NULL GROUP BY 1, 2, 3
+""")
+
 QUERIES = {
     "account_inactivity_gaps": ACCOUNT_INACTIVITY_GAPS,
     "branch_customer_reach": BRANCH_CUSTOMER_REACH,
@@ -738,6 +757,7 @@ QUERIES = {
     "double_booking_candidates": DOUBLE_BOOKING_CANDIDATES,
     "customer_activity_drop": CUSTOMER_ACTIVITY_DROP,
     "customer_cohort_retention": CUSTOMER_COHORT_RETENTION,
+    "deposit_holding_times": DEPOSIT_HOLDING_TIMES,
 }
 
 

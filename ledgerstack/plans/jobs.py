@@ -11,19 +11,23 @@ after the daily run.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+import secrets
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstack.operators import activity, balances, duplicates, feeds, forecast, households, landing, monitoring, profiling, scoring, sketches
+from ledgerstack.operators import activity, balances, churn, duplicates, feeds, forecast, holding, households, landing, monitoring, profiling, scoring, sketches
 from ledgerstack.operators.star import (
     foreign_key_orphans,
     key_violations,
     require_parents,
     require_unique_key,
 )
+from ledgerstack.plans import copies
 from ledgerstack.plans import refresh as rf
 from ledgerstack.plans import reports
 from ledgerstack.schemas import (
@@ -597,6 +601,33 @@ def branch_cash_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast.cash_forecast(gold(spark, source_dir)["FactTransaction"])
 
 
+def deposit_holding_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every deposit was spent, and after how many days on average."""
+    g = gold(spark, source_dir)
+    return holding.deposit_holding_times(g["DimAccount"], g["FactTransaction"])
+
+
+def customer_churn_prediction(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Probability that a recently active customer makes no transaction next month.
+
+    How well earlier months would have been predicted is written beside it, as the table ``churn_back_test``.
+    """
+    g = gold(spark, source_dir)
+    job_warehouse(spark, source_dir).publish(rf.QUALITY, "churn_back_test", churn.churn_back_test(g["DimAccount"], g["FactTransaction"]))
+    return churn.churn_probabilities(g["DimAccount"], g["FactTransaction"], as_of)
+
+
+def pseudonymised_warehouse_copy(spark: SparkSession, source_dir: str, secret: str | None = None) -> DataFrame:
+    """Copy the gold tables without personal data; the copied customers with their activity.
+
+    Without a ``secret``, a random one is made and forgotten, so the copy can't be linked to later ones.
+    """
+    wh = job_warehouse(spark, source_dir)
+    copy = Warehouse(spark, f"{wh.root}/copies/{uuid.uuid4().hex}", new=True)
+    copies.pseudonymised_copy(gold(spark, source_dir), copy, secret or secrets.token_hex(32))
+    return copies.customers_with_activity(*[copy.read(GOLD, t) for t in ("DimCustomer", "DimAccount", "FactTransaction")])
+
+
 # -- streaming ------------------------------------------------------------------
 
 STREAM = "stream"
