@@ -1,16 +1,21 @@
 """Removing long strings of bytes or words that occur more than once in a corpus.
 
-A string of 400 bytes is looked up by an anchor inside it: the 128 bytes whose hash is the
-smallest in it; one of 51 words, by 16 of them. Equal strings have equal anchors at equal
-places, so only strings around a repeated anchor need comparing. Neighbouring strings mostly share their anchor and
-form a stretch; a stretch that occurs again as a whole is settled by one comparison, and
-only stretches at the border of a repeat are looked at string by string.
+A string of 400 bytes is looked up by an anchor inside it: the 64 bytes whose hash is the
+smallest in it; one of 51 words, by 8 of them. Equal strings have equal anchors at equal
+places, so only strings around a repeated anchor need comparing. Neighbouring strings mostly
+share their anchor and form a stretch; a stretch that occurs again as a whole is settled by one
+comparison. The others are compared in blocks of neighbouring strings: what all strings of a block
+cover, if it occurs again, settles all of them, and what they have in common rules all out if it
+does not. Only blocks at the border of a repeat are looked at string by string.
+
+Texts are stored once and never shuffled. What is known about a text is written next to its part of
+the table, where the next pass over the texts finds it.
 """
 
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerstack.llm.storage import BesideRows
 from ledgerstack.llm.tokens import portions
 from ledgerstack.session import stored
 
@@ -31,8 +37,10 @@ class Passage(NamedTuple):
     in_words: bool = False
 
 
-LONG_STRING = Passage(400, 128)
-OVER_50_WORDS = Passage(51, 16, in_words=True)
+LONG_STRING = Passage(400, 64)
+OVER_50_WORDS = Passage(51, 8, in_words=True)
+#: Strings compared together before each is looked at.
+BLOCK = 16
 #: Bytes or words searched at a time, and words hashed at a time, which bounds the memory
 #: that a very long text takes.
 AT_A_TIME, HASHED_AT_A_TIME = 1 << 21, 1 << 18
@@ -110,11 +118,10 @@ def sliding_least(x: np.ndarray, width: int) -> np.ndarray:
 
 
 def stretches(data: np.ndarray, inside: np.ndarray, passage: Passage) -> tuple[np.ndarray, ...]:
-    """Stretches of strings with a common anchor: first start, number of starts, and hashes.
+    """Stretches of strings with a common anchor: first start, number of starts, anchor's distance, and hashes.
 
-    Only strings from places where ``inside`` holds count. The hashes are those of the anchor,
-    and two of all that the stretch covers, the first of them also telling the
-    anchor's place in it.
+    Only strings from places where ``inside`` holds count. The hashes are those of the anchor and of all
+    that the stretch covers, which also tells the anchor's place in it.
     """
     rolling = RollingHash(data)
     places = np.arange(len(data) - passage.anchor + 1)
@@ -126,9 +133,9 @@ def stretches(data: np.ndarray, inside: np.ndarray, passage: Passage) -> tuple[n
     first = np.flatnonzero(np.concatenate([[True], new]))
     size = np.diff(np.append(first, len(anchor)))
     first, size = first[inside[first]], size[inside[first]]
-    end = first + size - 1 + passage.length
-    place = (anchor[first] - first).astype(np.uint64) * np.uint64(0xBF58476D1CE4E5B9)
-    return first, size, anchors[anchor[first]], rolling.of(first, end) ^ place, RollingHash(data, 1).of(first, end)
+    before = anchor[first] - first
+    place = before.astype(np.uint64) * np.uint64(0xBF58476D1CE4E5B9)
+    return first, size, before, anchors[anchor[first]], rolling.of(first, first + size - 1 + passage.length) ^ place
 
 
 def _all_stretches(docs: DataFrame, passage: Passage) -> DataFrame:
@@ -143,85 +150,126 @@ def _all_stretches(docs: DataFrame, passage: Passage) -> DataFrame:
                 inside = np.repeat(ends, size) - np.arange(len(data)) >= length
                 for base in range(0, len(data) - length + 1, AT_A_TIME):
                     part = data[base:base + AT_A_TIME + length - 1]
-                    first, n, *hashes = stretches(part, inside[base:base + len(part) - length + 1], passage)
+                    first, n, before, *hashes = stretches(part, inside[base:base + len(part) - length + 1], passage)
                     first = first + base
                     text = np.searchsorted(ends, first, "right")
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(rows[begin + text]), pa.array(first - (ends - size)[text]), pa.array(n),
-                         *(pa.array(h.view(np.int64)) for h in hashes)], names=["row", "start", "size", "anchor", "h1", "h2"])
+                        [pa.array(rows[begin + text]), pa.array(first - (ends - size)[text]), pa.array(n, pa.int32()),
+                         pa.array(before, pa.int32()), *(pa.array(h.view(np.int64)) for h in hashes)],
+                        names=["row", "start", "size", "before", "anchor", "whole"])
 
     return docs.select("row", "text").mapInArrow(
-        find, "row long, start long, size long, anchor long, h1 long, h2 long")
+        find, "row long, start long, size int, before int, anchor long, whole long")
+
+
+def _blocks(data: np.ndarray, rolling: RollingHash, base: int, wanted: pd.DataFrame, passage: Passage) -> dict[str, np.ndarray]:
+    """The blocks of the ``wanted`` stretches, with hashes of what their strings have in common and cover."""
+    start, anchor = (wanted[c].to_numpy() - base for c in ("start", "anchor_at"))
+    last = start + wanted["size"].to_numpy() - 1
+    nearest, count = (anchor - last) // BLOCK, (anchor - start) // BLOCK - (anchor - last) // BLOCK + 1
+    of = np.repeat(np.arange(len(start)), count)
+    distance = nearest[of] + np.arange(len(of)) - np.repeat(np.cumsum(count) - count, count)
+    top = anchor[of] - BLOCK * distance
+    low = top - BLOCK + 1
+    first, end = np.maximum(low, start[of]), top + passage.length
+    # what would reach beyond the text is equal to nothing
+    known = (low >= 0) & (end <= len(data))
+    # two anchors of one text may have a block in common, which is no repeat
+    place = distance * 0x3C79AC492BA7B653
+    cover = wanted["kind"].to_numpy()[of] * 1_000_003 + first
+    cover[known] = rolling.of(low[known], end[known]).view(np.int64) ^ place[known]
+    return {"kind": wanted["kind"].to_numpy()[of], "lone": wanted["lone"].to_numpy()[of], "first": first + base,
+            "size": (np.minimum(top, last[of]) - first + 1).astype(np.int32),
+            "core": rolling.of(top, low + passage.length).view(np.int64) ^ place, "cover": cover}
+
+
+def _strings(data: np.ndarray, rolling: RollingHash, base: int, wanted: pd.DataFrame, passage: Passage) -> dict[str, np.ndarray]:
+    """Two hashes of each string that starts in the ``wanted`` blocks."""
+    size = wanted["size"].to_numpy()
+    start = np.repeat(wanted["start"].to_numpy() - base - np.cumsum(size) + size, size) + np.arange(size.sum())
+    hashes = [r.of(start, start + passage.length).view(np.int64) for r in (rolling, RollingHash(data, 1))]
+    return {"kind": np.repeat(wanted["kind"].to_numpy(), size), "open": np.repeat(wanted["open"].to_numpy(), size),
+            "first": start + base, "s1": hashes[0], "s2": hashes[1]}
+
+
+def _look_again(docs: DataFrame, wanted: DataFrame, passage: Passage, look: Callable, schema: str) -> DataFrame:
+    """``look`` at the ``wanted`` places of each text, given by ``row``, ``start``, ``size`` and more."""
+    beside = BesideRows(wanted, "wanted-places")
 
-
-def _strings(docs: DataFrame, passage: Passage) -> DataFrame:
-    """Two hashes of each string of the stretches that a text's ``wanted`` lists."""
-    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lists = beside.reader()
         for batch in batches:
-            for text, wanted in zip(batch.column(0), batch.column(1), strict=True):
+            found = []
+            for text, places in zip(batch.column(1), lists(batch.column(0).to_numpy()), strict=True):
+                if places is None:
+                    continue
                 data, _ = _units([text.as_py().encode()], passage.in_words)
-                for stretch in wanted.as_py():
-                    size = stretch["size"]
-                    part = data[stretch["start"]:stretch["start"] + size + passage.length - 1]
-                    place = np.arange(size)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(size, stretch["h1"])), pa.array(np.full(size, stretch["h2"])),
-                         pa.array(np.full(size, stretch["lone"])), pa.array(place),
-                         *(pa.array(RollingHash(part, k).of(place, place + passage.length).view(np.int64)) for k in (0, 1))],
-                        names=["h1", "h2", "lone", "place", "s1", "s2"])
-
-    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in hashes(batches):
-            held.append(batch)
-            if len(held) == 1000:
-                yield from pa.Table.from_batches(held).combine_chunks().to_batches()
-                held = []
-        if held:
-            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+                places = places.sort_values("start")
+                for _, some in places.groupby(places["start"] // AT_A_TIME):
+                    base = max(0, int(some["start"].iloc[0]) - BLOCK)
+                    part = data[base:int((some["start"] + some["size"]).max()) + passage.length + BLOCK]
+                    found.append(look(part, RollingHash(part), base, some, passage))
+            if found:
+                yield pa.RecordBatch.from_pydict({c: np.concatenate([f[c] for f in found]) for c in found[0]})
 
-    return docs.mapInArrow(joined, "h1 long, h2 long, lone boolean, place long, s1 long, s2 long")
+    return docs.select("row", "text").mapInArrow(find, schema)
 
 
 def repeated_starts(docs: DataFrame, passage: Passage = LONG_STRING) -> DataFrame:
-    """Where repeated strings start, in bytes or words: ``row``, ``start``, ``size`` and ``places``.
+    """Where repeated strings start, in bytes or words: ``size`` places from ``start`` on in the text ``row``.
 
-    A null ``places`` means all ``size`` places from ``start``, else those places after it.
-    ``docs`` has a unique ``row`` and a ``text`` that isn't null, and is read twice.
+    ``docs`` is a stored table with a ``row`` by ``monotonically_increasing_id`` and a ``text`` that isn't null.
     """
     found = stored(_all_stretches(docs, passage), "stretches")
-    distinct = stored(found.groupBy("anchor", "h1", "h2").agg(
-        F.count("*").alias("n"), F.min("row").alias("row"), F.min_by("start", "row").alias("start"),
-        F.max("size").alias("size")), "distinct-stretches")
-    anchors = stored(distinct.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("n").alias("all"))
-                     .where("all > 1").select("anchor", "kinds"), "repeated-anchors")
-    common = stored(distinct.join(anchors, "anchor"), "common-stretches")
+    kinds = stored(found.groupBy("anchor", "whole").agg(
+        F.count("*").alias("n"), F.min(F.struct("row", "start", "size", "before")).alias("at")), "distinct-stretches")
+    anchors = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("n").alias("all")).where("all > 1").select("anchor", "kinds")
+    common = stored(kinds.join(anchors, "anchor").select("anchor", "whole", "n", "kinds", "at.*", F.monotonically_increasing_id().alias("kind")),
+                    "common-stretches")
+    whole = found.join(common.where("n > 1").select("anchor", "whole"), ["anchor", "whole"]).select("row", "start", "size")
+
     # around an anchor with several kinds of stretches, any two of them may share some strings
-    wanted = common.where("kinds > 1").groupBy("row").agg(F.collect_list(
-        F.struct("start", "size", "h1", "h2", (F.col("n") == 1).alias("lone"))).alias("wanted"))
-    strings = stored(_strings(docs.join(wanted, "row").select("text", "wanted"), passage), "border-strings")
-    again = stored(strings.groupBy("s1", "s2").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-strings")
-    partly = (strings.where("lone").join(again, ["s1", "s2"]).groupBy("h1", "h2")
-              .agg(F.collect_list("place").alias("places")))
-    whole = common.where("n > 1").select("h1", "h2", F.lit(None).cast("array<long>").alias("places"))
-    repeated = stored(whole.union(partly), "repeated-stretches")
-    return found.join(repeated, ["h1", "h2"]).select("row", "start", "size", "places")
-
-
-def _covered(found: list, length: int, size: int) -> np.ndarray:
+    blocks = stored(_look_again(docs, common.where("kinds > 1").select(
+        "row", "start", "size", "kind", (F.col("start") + F.col("before")).alias("anchor_at"), (F.col("n") == 1).alias("lone")),
+        passage, _blocks, "kind long, lone boolean, first long, size int, core long, cover long"), "blocks")
+    covers = stored(blocks.groupBy("core", "cover").agg(F.count("*").alias("n"), F.min(F.struct("kind", "first", "size", "lone")).alias("at")), "covers")
+    again = blocks.where("lone").join(covers.where("n > 1").select("core", "cover"), ["core", "cover"]).select("kind", "first", "size")
+    unsettled = (F.col("n") == 1) & F.col("at.lone")
+    cores = covers.groupBy("core").agg(F.count("*").alias("covers"), F.max(unsettled).alias("open")).where("covers > 1 AND open").select("core")
+    border = covers.join(cores, "core").select("at.kind", F.col("at.first").alias("start"), "at.size", unsettled.alias("open"))
+    strings = stored(_look_again(docs, border.join(common.select("kind", "row"), "kind"), passage, _strings,
+                                 "kind long, open boolean, first long, s1 long, s2 long"), "border-strings")
+    twice = strings.groupBy("s1", "s2").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    single = strings.where("open").join(twice, ["s1", "s2"]).select("kind", "first", F.lit(1).alias("size"))
+    partly = again.union(single).join(common.select("kind", "row"), "kind").select("row", "first", "size")
+    return whole.union(partly)
+
+
+def _covered(found: pd.DataFrame, length: int, size: int) -> np.ndarray:
     """Which of a text's ``size`` bytes or words lie in the repeated strings of ``found``."""
     edge = np.zeros(size + 1, np.int64)
-    for c in found:
-        if c["places"] is None:
-            edge[c["start"]] += 1
-            edge[c["start"] + c["size"] - 1 + length] -= 1
-        else:
-            start = c["start"] + np.asarray(c["places"], np.int64)
-            np.add.at(edge, start, 1)
-            np.add.at(edge, start + length, -1)
+    start = found["start"].to_numpy()
+    np.add.at(edge, start, 1)
+    np.add.at(edge, start + found["size"].to_numpy() - 1 + length, -1)
     return np.cumsum(edge[:-1]) > 0
 
 
+def _kept(text: bytes, found: pd.DataFrame | None, passages: tuple[Passage, ...]) -> tuple[bytes, int]:
+    """What is left of a text, and the number of gaps."""
+    if found is None:
+        return text, 0
+    data = np.frombuffer(text, np.uint8)
+    gone = np.zeros(len(data), bool)
+    for i, passage in enumerate(passages):
+        here = found[found["passage"] == i]
+        if len(here) and passage.in_words:
+            words, _ = word_places(data)
+            gone[words[0]:] |= np.repeat(_covered(here, passage.length, len(words)), np.diff(words, append=len(data)))
+        elif len(here):
+            gone |= _covered(here, passage.length, len(data))
+    return data[~gone].tobytes(), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
+
+
 def remove_repeats(docs: DataFrame, *passages: Passage) -> DataFrame:
     """What is left of every row of ``docs``: ``doc`` (its columns), ``n_bytes``, ``n_spans``, ``kept``.
 
@@ -236,30 +284,16 @@ def remove_repeats(docs: DataFrame, *passages: Passage) -> DataFrame:
     passages = passages or (LONG_STRING,)
     found = [repeated_starts(held.select("row", text.alias("text")), p).withColumn("passage", F.lit(i))
              for i, p in enumerate(passages)]
-    cuts = functools.reduce(DataFrame.union, found).groupBy("row").agg(
-        F.collect_list(F.struct("passage", "start", "size", "places")).alias("cuts"))
+    beside = BesideRows(functools.reduce(DataFrame.union, found), "cuts")
 
     @F.pandas_udf("kept binary, n_spans long")
-    def cut(texts: pd.Series, cuts: pd.Series) -> pd.DataFrame:
-        out = []
-        for text, found in zip(texts, cuts, strict=True):
-            text = text.encode()
-            if found is None:
-                out.append((text, 0))
-                continue
-            data = np.frombuffer(text, np.uint8)
-            gone = np.zeros(len(data), bool)
-            for i, passage in enumerate(passages):
-                here = [c for c in found if c["passage"] == i]
-                if here and passage.in_words:
-                    words, _ = word_places(data)
-                    gone[words[0]:] |= np.repeat(_covered(here, passage.length, len(words)), np.diff(words, append=len(data)))
-                elif here:
-                    gone |= _covered(here, passage.length, len(data))
-            out.append((data[~gone].tobytes(), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())))
-        return pd.DataFrame(out, columns=["kept", "n_spans"])
-
-    return (held.join(cuts, "row", "left").select("doc", cut(text, "cuts").alias("cut"))
+    def cut(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        lists = beside.reader()
+        for texts, rows in parts:
+            yield pd.DataFrame([_kept(t.encode(), found, passages) for t, found in zip(texts, lists(rows.to_numpy()), strict=True)],
+                               columns=["kept", "n_spans"])
+
+    return (held.select("doc", cut(text, "row").alias("cut"))
             .select("doc", F.octet_length(F.coalesce("doc.text", F.lit(""))).cast("long").alias("n_bytes"),
                     "cut.n_spans", "cut.kept"))
 

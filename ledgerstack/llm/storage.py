@@ -2,8 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerstack.session import new_folder
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
@@ -17,3 +25,45 @@ def spread(df: DataFrame, *columns: str) -> DataFrame:
     A stated number keeps adaptive execution from merging partitions it takes for small.
     """
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
+#: ``monotonically_increasing_id`` counts the rows of each partition in so many low bits.
+_ROW_BITS = 33
+
+
+class BesideRows:
+    """Rows about the rows of a stored table, found by tasks that read the table.
+
+    ``items`` has the ``row`` that each is about, a ``monotonically_increasing_id`` assigned when the table
+    was written. They are stored by the partition that it tells, so a task opens those of its own
+    texts only, and texts need no shuffle to meet what is known about them.
+    """
+
+    def __init__(self, items: DataFrame, name: str):
+        self._folder = new_folder(items.sparkSession, name)
+        part = F.shiftright("row", _ROW_BITS).alias("part")
+        items.select("*", part).repartition("part").sortWithinPartitions("part", "row").write.partitionBy("part").parquet(self._folder)
+
+    def reader(self) -> Callable[[np.ndarray], list[pd.DataFrame | None]]:
+        """For use in one task: a function of row numbers giving each one's items, or None."""
+        system, path = open_folder(self._folder)
+        parts: dict[int, tuple[pd.DataFrame, np.ndarray]] = {}
+
+        def items(part: int) -> tuple[pd.DataFrame, np.ndarray]:
+            if part not in parts:
+                parts.clear()  # tables are read in order, one part after the other
+                folder = f"{path}/part={part}"
+                known = system.get_file_info(folder).type != fs.FileType.NotFound
+                table = pq.read_table(folder, filesystem=system, partitioning=None).to_pandas() if known else pd.DataFrame({"row": []})
+                parts[part] = table, table["row"].to_numpy()
+            return parts[part]
+
+        def of(rows: np.ndarray) -> list[pd.DataFrame | None]:
+            found = []
+            for row in rows.tolist():
+                table, known = items(row >> _ROW_BITS)
+                first, last = np.searchsorted(known, [row, row + 1])
+                found.append(table.iloc[first:last] if last > first else None)
+            return found
+
+        return of
