@@ -162,10 +162,10 @@ def _all_stretches(docs: DataFrame, passage: Passage) -> DataFrame:
         find, "row long, start long, size int, before int, anchor long, whole long")
 
 
-def _blocks(data: np.ndarray, rolling: RollingHash, base: int, wanted: pd.DataFrame, passage: Passage) -> dict[str, np.ndarray]:
+def _blocks(data: np.ndarray, rolling: RollingHash, base: int, wanted: dict[str, np.ndarray], passage: Passage) -> dict[str, np.ndarray]:
     """The blocks of the ``wanted`` stretches, with hashes of what their strings have in common and cover."""
-    start, anchor = (wanted[c].to_numpy() - base for c in ("start", "anchor_at"))
-    last = start + wanted["size"].to_numpy() - 1
+    start, anchor = (wanted[c] - base for c in ("start", "anchor_at"))
+    last = start + wanted["size"] - 1
     nearest, count = (anchor - last) // BLOCK, (anchor - start) // BLOCK - (anchor - last) // BLOCK + 1
     of = np.repeat(np.arange(len(start)), count)
     distance = nearest[of] + np.arange(len(of)) - np.repeat(np.cumsum(count) - count, count)
@@ -176,19 +176,19 @@ def _blocks(data: np.ndarray, rolling: RollingHash, base: int, wanted: pd.DataFr
     known = (low >= 0) & (end <= len(data))
     # two anchors of one text may have a block in common, which is no repeat
     place = distance * 0x3C79AC492BA7B653
-    cover = wanted["kind"].to_numpy()[of] * 1_000_003 + first
+    cover = wanted["kind"][of] * 1_000_003 + first
     cover[known] = rolling.of(low[known], end[known]).view(np.int64) ^ place[known]
-    return {"kind": wanted["kind"].to_numpy()[of], "lone": wanted["lone"].to_numpy()[of], "first": first + base,
+    return {"kind": wanted["kind"][of], "lone": wanted["lone"][of], "first": first + base,
             "size": (np.minimum(top, last[of]) - first + 1).astype(np.int32),
             "core": rolling.of(top, low + passage.length).view(np.int64) ^ place, "cover": cover}
 
 
-def _strings(data: np.ndarray, rolling: RollingHash, base: int, wanted: pd.DataFrame, passage: Passage) -> dict[str, np.ndarray]:
+def _strings(data: np.ndarray, rolling: RollingHash, base: int, wanted: dict[str, np.ndarray], passage: Passage) -> dict[str, np.ndarray]:
     """Two hashes of each string that starts in the ``wanted`` blocks."""
-    size = wanted["size"].to_numpy()
-    start = np.repeat(wanted["start"].to_numpy() - base - np.cumsum(size) + size, size) + np.arange(size.sum())
+    size = wanted["size"]
+    start = np.repeat(wanted["start"] - base - np.cumsum(size) + size, size) + np.arange(size.sum())
     hashes = [r.of(start, start + passage.length).view(np.int64) for r in (rolling, RollingHash(data, 1))]
-    return {"kind": np.repeat(wanted["kind"].to_numpy(), size), "open": np.repeat(wanted["open"].to_numpy(), size),
+    return {"kind": np.repeat(wanted["kind"], size), "open": np.repeat(wanted["open"], size),
             "first": start + base, "s1": hashes[0], "s2": hashes[1]}
 
 
@@ -204,9 +204,10 @@ def _look_again(docs: DataFrame, wanted: DataFrame, passage: Passage, look: Call
                 if places is None:
                     continue
                 data, _ = _units([text.as_py().encode()], passage.in_words)
-                places = places.sort_values("start")
-                for _, some in places.groupby(places["start"] // AT_A_TIME):
-                    base = max(0, int(some["start"].iloc[0]) - BLOCK)
+                stage = places["start"] // AT_A_TIME
+                for i in np.unique(stage):
+                    some = {c: v[stage == i] for c, v in places.items()} if stage.any() else places
+                    base = max(0, int(some["start"].min()) - BLOCK)
                     part = data[base:int((some["start"] + some["size"]).max()) + passage.length + BLOCK]
                     found.append(look(part, RollingHash(part), base, some, passage))
             if found:
@@ -245,27 +246,27 @@ def repeated_starts(docs: DataFrame, passage: Passage = LONG_STRING) -> DataFram
     return whole.union(partly)
 
 
-def _covered(found: pd.DataFrame, length: int, size: int) -> np.ndarray:
+def _covered(found: dict[str, np.ndarray], length: int, size: int) -> np.ndarray:
     """Which of a text's ``size`` bytes or words lie in the repeated strings of ``found``."""
     edge = np.zeros(size + 1, np.int64)
-    start = found["start"].to_numpy()
+    start = found["start"]
     np.add.at(edge, start, 1)
-    np.add.at(edge, start + found["size"].to_numpy() - 1 + length, -1)
+    np.add.at(edge, start + found["size"] - 1 + length, -1)
     return np.cumsum(edge[:-1]) > 0
 
 
-def _kept(text: bytes, found: pd.DataFrame | None, passages: tuple[Passage, ...]) -> tuple[bytes, int]:
+def _kept(text: bytes, found: dict[str, np.ndarray] | None, passages: tuple[Passage, ...]) -> tuple[bytes, int]:
     """What is left of a text, and the number of gaps."""
     if found is None:
         return text, 0
     data = np.frombuffer(text, np.uint8)
     gone = np.zeros(len(data), bool)
     for i, passage in enumerate(passages):
-        here = found[found["passage"] == i]
-        if len(here) and passage.in_words:
+        here = {c: v[found["passage"] == i] for c, v in found.items()}
+        if len(here["start"]) and passage.in_words:
             words, _ = word_places(data)
             gone[words[0]:] |= np.repeat(_covered(here, passage.length, len(words)), np.diff(words, append=len(data)))
-        elif len(here):
+        elif len(here["start"]):
             gone |= _covered(here, passage.length, len(data))
     return data[~gone].tobytes(), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
 

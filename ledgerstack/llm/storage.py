@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame
@@ -44,26 +44,26 @@ class BesideRows:
         part = F.shiftright("row", _ROW_BITS).alias("part")
         items.select("*", part).repartition("part").sortWithinPartitions("part", "row").write.partitionBy("part").parquet(self._folder)
 
-    def reader(self) -> Callable[[np.ndarray], list[pd.DataFrame | None]]:
-        """For use in one task: a function of row numbers giving each one's items, or None."""
+    def reader(self) -> Callable[[np.ndarray], list[dict[str, np.ndarray] | None]]:
+        """For use in one task: a function of row numbers giving each one's items by column, or None."""
         system, path = open_folder(self._folder)
-        parts: dict[int, tuple[pd.DataFrame, np.ndarray]] = {}
+        parts: dict[int, dict[str, np.ndarray]] = {}
 
-        def items(part: int) -> tuple[pd.DataFrame, np.ndarray]:
+        def items(part: int) -> dict[str, np.ndarray]:
             if part not in parts:
                 parts.clear()  # tables are read in order, one part after the other
                 folder = f"{path}/part={part}"
                 known = system.get_file_info(folder).type != fs.FileType.NotFound
-                table = pq.read_table(folder, filesystem=system, partitioning=None).to_pandas() if known else pd.DataFrame({"row": []})
-                parts[part] = table, table["row"].to_numpy()
+                table = pq.read_table(folder, filesystem=system, partitioning=None) if known else pa.table({"row": pa.array([], pa.int64())})
+                parts[part] = {c: table.column(c).to_numpy() for c in table.column_names}
             return parts[part]
 
-        def of(rows: np.ndarray) -> list[pd.DataFrame | None]:
+        def of(rows: np.ndarray) -> list[dict[str, np.ndarray] | None]:
             found = []
             for row in rows.tolist():
-                table, known = items(row >> _ROW_BITS)
-                first, last = np.searchsorted(known, [row, row + 1])
-                found.append(table.iloc[first:last] if last > first else None)
+                columns = items(row >> _ROW_BITS)
+                first, last = np.searchsorted(columns["row"], [row, row + 1])
+                found.append({c: v[first:last] for c, v in columns.items()} if last > first else None)
             return found
 
         return of
