@@ -6,12 +6,17 @@ import math
 import re
 
 import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Kinds in the order that spans of equal start are listed in.
 KINDS = ("assign", "access", "hex", "password")
 #: Values that take at least 10 to this power guesses count as secrets.
 LEAST_GUESSES = 9.0
+#: What an ordinary-looking word must reach where a sentence may go on: "the secret is patience".
+LEAST_GUESSES_IN_PROSE = 20.0
+#: Words learnt from a corpus, and the longest one worth knowing.
+LEARNT_WORDS, LONGEST_WORD = 50_000, 20
 
 _ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
@@ -22,10 +27,12 @@ _CONTEXT_HINTS = ("pass", "pwd", "secret", "token", "api", "key", "credential",
 _CONTEXT = re.compile(
     r"""(?:(?i:pass(?:word|wd|code|phrase)|pwd|secret|token|(?:api|access|private|secret)[_ -]?key|credentials?)"""
     r"""|(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))(?i:pass|login))"""
-    r"""["']?\s*(?:[:=]>?|\bis\b)\s*(?:"([^"\n]{6,})"|'([^'\n]{6,})'|([^\s"'<>]{6,}))""", re.A)
+    r"""["']?\s*([:=]>?|\bis\b)\s*(?:"([^"\n]{6,})"|'([^'\n]{6,})'|([^\s"'<>]{6,}))""", re.A)
 # what follows an unquoted value in an address, a connection string or a list of arguments
 _NEXT_NAME = re.compile(r"[&;,][A-Za-z_][\w.-]*=", re.A)
 
+_PLAIN_WORD = re.compile(r"[^\W\d_]?[^\W\d_A-Z]+(?:['’-][^\W\d_]+)*|[A-Z]+")
+
 # common parts of passwords, the most frequent first
 COMMON_WORDS = (
     "password", "qwerty", "admin", "welcome", "letmein", "login", "monkey", "dragon", "master", "hello", "secret",
@@ -57,7 +64,6 @@ def guess_cost(value: str, words: dict[str, int]) -> float:
     """
     plain, size = value.lower(), len(value)
     alike = plain.translate(_LOOKALIKES)
-    longest = max(map(len, words), default=0)
     best = [0.0] + [math.inf] * size
     choice = math.log10(2)
     for start in range(size):
@@ -67,7 +73,7 @@ def guess_cost(value: str, words: dict[str, int]) -> float:
             best[end] = min(best[end], cost + more)
 
         reach(start + 1, _character_cost(value[start]))
-        for end in range(start + 3, min(size, start + longest) + 1):
+        for end in range(start + 3, min(size, start + LONGEST_WORD) + 1):
             rank = words.get(plain[start:end]) or words.get(alike[start:end])
             if rank:
                 changed = value[start:end] not in words
@@ -96,7 +102,8 @@ def find_secrets(text: str, words: dict[str, int], least_guesses: float = LEAST_
 
     The fixed forms are assignments to a credential word, access key ids and long hex runs. A
     ``password`` is a value after a name that ends in a credential word, if it takes at least
-    10 to the power ``least_guesses`` guesses and none of the fixed forms covers all of it.
+    10 to the power ``least_guesses`` guesses and none of the fixed forms covers all of it. After a
+    colon or "is", an unquoted word of letters alone is taken for part of a sentence unless it is very hard to guess.
     """
     spans = [("hex", m.start(), m.end()) for m in _HEX.finditer(text)]
     if "AKIA" in text:
@@ -107,16 +114,24 @@ def find_secrets(text: str, words: dict[str, int], least_guesses: float = LEAST_
         taken = [(a, b) for _, a, b in spans]
         for m in _CONTEXT.finditer(text):
             start, end = m.span(m.lastindex)
-            if m.lastindex == 3:
+            prose = m.lastindex == 4 and m[1] != "=" and _PLAIN_WORD.fullmatch(text, start, start + len(m[4].rstrip(".,;:)]}!?")))
+            if m.lastindex == 4:
                 further = _NEXT_NAME.search(text, start, end)
                 end = further.start() if further else end
             end = start + len(text[start:end].rstrip(".,;:)]}"))
             if end - start >= 6 and not any(a <= start and end <= b for a, b in taken) \
-                    and guess_cost(text[start:end], words) >= least_guesses:
+                    and guess_cost(text[start:end], words) >= (LEAST_GUESSES_IN_PROSE if prose else least_guesses):
                 spans.append(("password", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def learn_words(docs: DataFrame, most: int = LEARNT_WORDS) -> tuple[str, ...]:
+    """Words a guesser tries: common parts of passwords, then the ``most`` frequent words of all texts."""
+    word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(rf"\p{{L}}{{3,{LONGEST_WORD}}}"), F.lit(0)))
+    counts = docs.select(word.alias("word")).groupBy("word").count().orderBy(F.desc("count"), "word").limit(most)
+    return tuple(dict.fromkeys([*COMMON_WORDS, *[r.word for r in counts.collect()]]))
+
+
 def secrets_in(words: tuple[str, ...] = COMMON_WORDS, least_guesses: float = LEAST_GUESSES):
     """A function of a text column giving its secrets: an array of ``kind``, ``start``, ``end``.
 

@@ -34,6 +34,11 @@ class LanguageModel(NamedTuple):
     log_probability: np.ndarray
 
 
+def _words(text: str) -> list[str]:
+    """The words in small letters; characters such as the fraction for a half are no letters."""
+    return [w for w in _WORD.findall(text.lower()) if w.isalpha() or any(map(str.isalpha, w))]
+
+
 def _trigrams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Cells of all trigrams centred on a letter, word by word, and each word's first."""
     code = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -61,7 +66,7 @@ def learn_languages(docs: DataFrame, sample_per_language: int = 2000) -> Languag
         found: dict[str, np.ndarray] = {}
         for batch in batches:
             for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                cells, _ = _trigrams(_WORD.findall(text.lower()))
+                cells, _ = _trigrams(_words(text))
                 found[lang] = found.get(lang, 0) + np.bincount(cells, minlength=CELLS)
         for lang, counts in found.items():
             at = np.flatnonzero(counts)
@@ -102,7 +107,7 @@ def language_mixtures(texts: list[str], model: LanguageModel) -> np.ndarray:
     score better. Texts without a letter get zeros.
     """
     out = np.zeros((len(texts), len(model.languages)), np.float32)
-    found = [_WORD.findall(t.lower()) for t in texts]
+    found = [_words(t) for t in texts]
     n = np.fromiter(map(len, found), np.int64, len(found))
     filled = np.flatnonzero(n)
     if not len(filled) or not model.languages:
@@ -141,7 +146,8 @@ def language_of(model: LanguageModel) -> Callable[[Column], Column]:
     """A function of a text column giving a struct of ``lang``, ``score`` and ``mixture``.
 
     ``lang`` is the language with the largest part of the text and ``score`` that part, from 0
-    to 1; ``mixture`` maps every language found to its part. A null text or one without a
+    to 1; ``mixture`` maps every language found to its part. Of two equal parts, that of the language
+    first in the alphabet counts. A null text or one without a
     letter gets ``und``, 0 and an empty map.
     """
     @F.pandas_udf("lang string, score double, mixture map<string,double>")

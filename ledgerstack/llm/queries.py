@@ -48,7 +48,8 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     """The secrets of every document: counts and a digest of the fixed forms, and all spans."""
-    found = _table(spark, source_dir, "documents").select("doc_id", credentials.secrets_in()("text").alias("found"))
+    docs = _table(spark, source_dir, "documents")
+    found = docs.select("doc_id", credentials.secrets_in(credentials.learn_words(docs))("text").alias("found"))
 
     def of(*kinds: str) -> Column:
         return F.filter("found", lambda s: s["kind"].isin(*kinds))

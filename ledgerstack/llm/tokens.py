@@ -9,6 +9,9 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+
+from ledgerstack.llm.words import byte_rule, number_words
 
 #: Words remembered per Python worker before the memory starts afresh, and the
 #: longest word worth remembering. Neither changes any id.
@@ -16,6 +19,7 @@ REMEMBERED_WORDS = 800_000
 REMEMBERED_LENGTH = 40
 #: Characters of text encoded at a time inside a task.
 CHARS_AT_A_TIME = 1_000_000
+_SPACE = byte_rule(b" ")
 _OTHER_SPACE = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
 
 
@@ -49,19 +53,24 @@ class WordMemory:
             self._forget()
         at = np.fromiter(map(self._known.get, words, itertools.repeat(-1)), np.int64, len(words))
         missing = np.flatnonzero(at < 0)
-        new = list(dict.fromkeys(words[i] for i in missing))
-        ids, lengths = self._encode_words(new)
-        self._known.update(zip(new, range(len(self._lengths), len(self._lengths) + len(new)), strict=True))
+        new = {w: i for i, w in enumerate(dict.fromkeys(words[i] for i in missing))}
+        ids, lengths = self._encode_words(list(new))
+        at[missing] = len(self._lengths) + np.fromiter((new[words[i]] for i in missing), np.int64, len(missing))
+        starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(lengths) - lengths])
+        sizes = np.concatenate([self._lengths, lengths])[at]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        found = np.concatenate([self._ids, ids])[np.repeat(starts[at] - ends[:-1], sizes) + np.arange(ends[-1])]
+        self._remember(list(new), ids, lengths)
+        return found, ends
+
+    def _remember(self, words: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
+        short = np.fromiter(map(len, words), np.int64, len(words)) <= REMEMBERED_LENGTH
+        kept = (w for w, keep in zip(words, short, strict=True) if keep)
+        self._known.update(zip(kept, itertools.count(len(self._lengths))))
+        ids, lengths = ids[np.repeat(short, lengths)], lengths[short]
         self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(lengths) - lengths])
         self._lengths = np.concatenate([self._lengths, lengths])
         self._ids = np.concatenate([self._ids, ids])
-        at[missing] = np.fromiter((self._known[words[i]] for i in missing), np.int64, len(missing))
-        for w in new:
-            if len(w) > REMEMBERED_LENGTH:
-                del self._known[w]
-        lengths = self._lengths[at]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        return self._ids[np.repeat(self._starts[at] - ends[:-1], lengths) + np.arange(ends[-1])], ends
 
 
 class WordEncoder:
@@ -97,26 +106,25 @@ class WordEncoder:
         marks = np.flatnonzero(flat == self._mark_id)
         return np.delete(flat, marks), np.diff(marks, prepend=-1) - 1
 
-    def _split(self, text: str) -> list[str] | None:
-        """The words, a line break staying with the word after it; None if unfit for that."""
-        if text.strip(" \n") != text or any(run in text for run in ("  ", "\n\n", " \n", "\n ")) \
-                or any(c in text for c in _OTHER_SPACE) or self._mark in text:
-            return None
-        return text.replace("\n", " \n").split(" ")
+    def _fits(self, text: str) -> bool:
+        """Whether single spaces and line breaks are the text's only white space."""
+        return text.strip(" \n") == text and not any(run in text for run in ("  ", "\n\n", " \n", "\n ")) \
+            and not any(c in text for c in _OTHER_SPACE) and self._mark not in text
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, without special tokens."""
-        split = [self._split(t) for t in texts]
-        flat, ends = self._words.encode([w for ws in split if ws for w in ws[1:]])
-        heads = iter(self._encode([ws[0] if ws else t for t, ws in zip(texts, split, strict=True)]))
-        out, done = [], 0
-        for ws in split:
-            head = np.array(next(heads), np.uint32)
-            if ws and len(ws) > 1:
-                head = np.concatenate([head, flat[ends[done]:ends[done + len(ws) - 1]]])
-                done += len(ws) - 1
-            out.append(head)
-        return out
+        fits = [self._fits(t) for t in texts]
+        # a line break stays with the word after it
+        words = number_words(pa.array([t.replace("\n", " \n") if f else "" for t, f in zip(texts, fits, strict=True)], pa.large_string()), _SPACE)
+        ids, ends = self._words.encode(words.distinct.cast(pa.large_string()).to_pylist())
+        heads = iter(self._encode([t.replace("\n", " ").split(" ", 1)[0] if f else t for t, f in zip(texts, fits, strict=True)]))
+        first = np.cumsum(words.counts) - words.counts
+        sizes = np.diff(ends)[words.codes]
+        sizes[first[words.counts > 0]] = 0  # a text's first word has no space before it
+        until = np.concatenate([[0], np.cumsum(sizes)])
+        flat = ids[np.repeat(ends[words.codes] - until[:-1], sizes) + np.arange(until[-1])]
+        return [np.concatenate([np.array(next(heads), np.uint32), flat[until[a]:until[a + n]]])
+                for a, n in zip(first.tolist(), words.counts.tolist(), strict=True)]
 
 
 @functools.lru_cache(maxsize=2)

@@ -21,12 +21,16 @@ class Words(NamedTuple):
     distinct: pa.Array
 
 
+#: Stands for separators; UTF-8 has no such byte.
+_APART = 255
+
+
 def byte_rule(separators: bytes, lower: bool = False) -> np.ndarray:
-    """What becomes of each byte: 0 for separators, and small letters for A to Z if ``lower``."""
+    """What becomes of each byte: one mark for all separators, and small letters for A to Z if ``lower``."""
     rule = np.arange(256, dtype=np.uint8)
     if lower:
         rule[65:91] += 32
-    rule[list(separators)] = 0
+    rule[list(separators)] = _APART
     return rule
 
 
@@ -37,7 +41,7 @@ def number_words(texts: pa.Array, rule: np.ndarray) -> Words:
     bounds = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = rule[np.frombuffer(data or b"", np.uint8)[bounds[0]:bounds[-1]]]
     bounds = bounds - bounds[0]
-    word = np.append(data != 0, False)
+    word = np.append(data != _APART, False)
     begins = np.concatenate([[True], ~word[:-1]])
     begins[bounds] = True  # words end with their text
     start = np.flatnonzero(word & begins)

@@ -122,13 +122,47 @@ def test_guess_costs_and_secrets():
     ("aws_secret_access_key = vK9xQ2/mZ7pLw4", "vK9xQ2/mZ7pLw4"), ("db_pwd=vK9#xQ2!mZ7p", "vK9#xQ2!mZ7p"),
     ("DB_PASSWORD=p@ss!vK9xQ2mZ", "p@ss!vK9xQ2mZ"), ("clientSecret: 'vK9# xQ2!mZ'", "vK9# xQ2!mZ"),
     ("password=hunter22$Xk9!vQ", "hunter22$Xk9!vQ"), ("/in?token=abc$Xk9!vQz&next=home", "abc$Xk9!vQz"),
-    ("the compass is northwards", None), ("/in?token=abcdefg1234&next=home", None)])
+    ("The password is vK9xQ2mZ7p.", "vK9xQ2mZ7p"), ("login: 'correct horse 9!'", "correct horse 9!"), ("pwd is xqjzkvbwpfhgtr", None),
+    ("The secret is patience", None), ("The password is mandatory", None), ("Login: yesterday evening", None),
+    ("the credentials: Well-known, really", None), ("the compass is northwards", None), ("/in?token=abcdefg1234&next=home", None)])
 def test_whole_values_after_longer_names(text, secret):
     words = {w: i for i, w in enumerate(credentials.COMMON_WORDS, 1)}
     found = [text[a:b] for kind, a, b in credentials.find_secrets(text, words) if kind == "password"]
     assert found == [secret] * (secret is not None)
 
 
+def _cheapest(value, words):
+    """The least cost over all ways to cut ``value`` into spans, each priced alone or as a repeat."""
+    import itertools
+    import math
+
+    best = math.inf
+    for n in range(len(value)):
+        for cuts in itertools.combinations(range(1, len(value)), n):
+            spans = [value[a:b] for a, b in zip((0, *cuts), (*cuts, len(value)), strict=True)]
+            cost = sum(math.log10(words[s] + 1) + math.log10(2) if s in words else math.log10(26) if len(s) == 1 else math.inf for s in spans)
+            best = min(best, cost)
+    return best
+
+
+def test_guess_cost_is_that_of_the_cheapest_cut():
+    # no dates, walks or repeats here; made-up values
+    words = {"sun": 3, "sunset": 900, "set": 40, "unse": 2, "tide": 7}
+    for value in ("sunsetide", "xsunsetx", "tidesun", "sunsetsux", "kosuplam"):
+        assert credentials.guess_cost(value, words) == pytest.approx(_cheapest(value, words))
+
+
+def test_learns_frequent_words(spark):
+    docs = spark.createDataFrame([("Tide tide and tide, moon moon",), (None,), ("",)], "text string")
+    assert credentials.learn_words(docs, 2)[-2:] == ("tide", "moon")
+    assert credentials.learn_words(docs.limit(0)) == credentials.COMMON_WORDS
+
+
+def test_numerals_are_no_letters():
+    model = language.LanguageModel(["a", "b"], np.zeros((language.CELLS, 2), np.float32))
+    assert language.language_mixtures(["½ ²", "Ⅳ ①", "x"], model).any(1).tolist() == [False, False, True]
+
+
 def test_equal_strings_have_equal_hashes_anywhere():
     data = np.frombuffer(b"xyz" + b"abcdefgh" * 30 + b"q" + b"abcdefgh" * 30, np.uint8)
     rolling = repeats.RollingHash(data)

@@ -28,3 +28,13 @@ def test_repeated_passages_of_over_50_words_are_cut(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     left = [r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").orderBy("doc_id").collect()]
     assert left == ["one end", texts[1], words("d", 70) + " ", texts[3], "xy", "z", "", ""]
+
+
+def test_stages_keep_unlabelled_texts_and_clashing_columns(spark):
+    rows = [(1, "plain words", None, 11, 1), (2, None, None, None, 2), (2, None, None, None, 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_chars int, left int")
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        found = stage(spark, docs, "")
+        assert found.schema == docs.schema, name
+        assert found.count() == (2 if name == "near copies" else 3), name
+        assert stage(spark, docs.limit(0), "").count() == 0, name
