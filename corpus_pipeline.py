@@ -13,17 +13,21 @@ from ledgerstack.llm import credentials, language, near_copies, packing, repeats
 from ledgerstack.session import stored
 
 
-def _with_text(docs: DataFrame, text: Column) -> DataFrame:
-    """``docs`` with another text, and its length where the table states one."""
-    docs = docs.withColumn("text", text)
-    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) \
-        if "n_chars" in docs.columns else docs
+def _with_text(docs: DataFrame, text: Column, row: str = "") -> DataFrame:
+    """The columns of ``docs``, or of its struct ``row``, with another text and its length where one is stated."""
+    fields = docs.schema[row].dataType if row else docs.schema
+    changed = {"text": text, "n_chars": F.length(text)}
+    return docs.select([changed.get(f.name, F.col(f"{row}.`{f.name}`" if row else f"`{f.name}`")).cast(f.dataType).alias(f.name)
+                        for f in fields])
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; texts without a letter go."""
-    detect = language.language_of(language.learn_languages(docs))
-    return docs.where(detect("text")["lang"] != language.UNKNOWN)
+    """Documents in a language that the labelled ones teach; texts without a letter go.
+
+    Without any labelled document there is nothing to tell languages by, and all are kept.
+    """
+    model = language.learn_languages(docs)
+    return docs.where(language.language_of(model)("text")["lang"] != language.UNKNOWN) if model.languages else docs
 
 
 def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,13 +37,14 @@ def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of over 50 words or 400 bytes that occur elsewhere too; none is dropped."""
-    found = repeats.remove_repeats(docs, repeats.LONG_STRING, repeats.OVER_50_WORDS).select("doc.*", repeats.whole_characters()("kept").alias("_left"))
-    return _with_text(found, F.col("_left")).drop("_left")
+    found = repeats.remove_repeats(docs, repeats.LONG_STRING, repeats.OVER_50_WORDS)
+    return _with_text(found.select("doc", repeats.whole_characters()("kept").alias("left")), F.col("left"), "doc")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with every secret replaced by its kind."""
-    return _with_text(docs, credentials.redact()("text", credentials.secrets_in()("text")))
+    secrets = credentials.secrets_in(credentials.learn_words(docs))
+    return _with_text(docs, credentials.redact()("text", secrets("text")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
