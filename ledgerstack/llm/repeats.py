@@ -43,13 +43,13 @@ OVER_50_WORDS = Passage(51, 8, in_words=True)
 BLOCK = 16
 #: Bytes or words searched at a time, and words hashed at a time, which bounds the memory
 #: that a very long text takes.
-AT_A_TIME, HASHED_AT_A_TIME = 1 << 21, 1 << 18
+AT_A_TIME, HASHED_AT_A_TIME = 1 << 19, 1 << 18
 _BYTE_VALUES = np.random.default_rng(1).integers(1, 2**63, (2, 256), np.uint64)
 _FACTORS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 _POSITION = np.uint64(0xFFFFFFFF)
 
 
-@functools.lru_cache(maxsize=4)
+@functools.lru_cache(maxsize=2)
 def _powers(size: int, which: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd factor and of its inverse modulo 2**64."""
     factor = _FACTORS[which]
@@ -64,7 +64,7 @@ class RollingHash:
     """
 
     def __init__(self, data: np.ndarray, which: int = 0):
-        size = 1 << max(16, len(data).bit_length())
+        size = 1 << max(20, len(data).bit_length())  # one size for nearly all, so that few are remembered
         powers, self._inverse = _powers(size, which)
         values = _BYTE_VALUES[which][data] if data.ndim == 1 else data[:, which]
         self._sums = np.concatenate([[np.uint64(0)], np.cumsum(values * powers[:len(data)], dtype=np.uint64)])

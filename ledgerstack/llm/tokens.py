@@ -13,9 +13,9 @@ import pyarrow as pa
 
 from ledgerstack.llm.words import byte_rule, number_words
 
-#: Words remembered per Python worker before the memory starts afresh, and the
+#: Words remembered per Python worker before those seen once are forgotten, and the
 #: longest word worth remembering. Neither changes any id.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 400_000
 REMEMBERED_LENGTH = 40
 #: Characters of text encoded at a time inside a task.
 CHARS_AT_A_TIME = 1_000_000
@@ -41,18 +41,30 @@ class WordMemory:
         self._encode_words = encode_words
         self._forget()
 
+    def _forget_rare(self) -> None:
+        """Keep the words that came up again, unless they are too many themselves."""
+        often = self._uses > 0
+        if often.sum() > REMEMBERED_WORDS // 2:
+            return self._forget()
+        self._known = {w: i for i, w in enumerate(itertools.compress(self._known, often))}
+        self._ids = self._ids[np.repeat(often, self._lengths)]
+        self._lengths, self._uses = self._lengths[often], np.zeros(len(self._known), np.int32)
+        self._starts = np.cumsum(self._lengths) - self._lengths
+
     def _forget(self) -> None:
         self._known: dict[str, int] = {}
         self._ids = np.empty(0, np.uint32)
         self._starts = np.empty(0, np.int64)
         self._lengths = np.empty(0, np.int64)
+        self._uses = np.empty(0, np.int32)
 
     def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All words' ids, flat, and where each word's end: one more entry, from 0."""
+        """All words' ids, flat, and where each word's end: one more entry, from 0. Cheapest without repeats."""
         if len(self._known) > REMEMBERED_WORDS:
-            self._forget()
+            self._forget_rare()
         at = np.fromiter(map(self._known.get, words, itertools.repeat(-1)), np.int64, len(words))
         missing = np.flatnonzero(at < 0)
+        self._uses[at[at >= 0]] += 1
         new = {w: i for i, w in enumerate(dict.fromkeys(words[i] for i in missing))}
         ids, lengths = self._encode_words(list(new))
         at[missing] = len(self._lengths) + np.fromiter((new[words[i]] for i in missing), np.int64, len(missing))
@@ -71,6 +83,7 @@ class WordMemory:
         self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(lengths) - lengths])
         self._lengths = np.concatenate([self._lengths, lengths])
         self._ids = np.concatenate([self._ids, ids])
+        self._uses = np.concatenate([self._uses, np.zeros(len(lengths), np.int32)])
 
 
 class WordEncoder:

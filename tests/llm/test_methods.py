@@ -131,6 +131,22 @@ def test_whole_values_after_longer_names(text, secret):
     assert found == [secret] * (secret is not None)
 
 
+def test_word_memory_forgets_rare_words_and_keeps_ids_right(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 40)
+    monkeypatch.setattr(tokens, "REMEMBERED_LENGTH", 3)
+
+    def lengths(words):  # a made-up encoder: a word's ids are its length, as often as it is long
+        return np.repeat([len(w) for w in words], [len(w) for w in words]).astype(np.uint32), np.array([len(w) for w in words], np.int64)
+
+    memory, rnd = tokens.WordMemory(lengths), np.random.default_rng(1)
+    for _ in range(200):
+        words = ["ab", "abc", *("x" * n + str(n) for n in rnd.integers(0, 9, 12))]
+        words += [str(n) for n in rnd.integers(0, 999, 12)]
+        ids, ends = memory.encode(words)
+        assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == [[len(w)] * len(w) for w in words]
+        assert len(memory._known) == len(memory._lengths) <= 70 and max(map(len, memory._known)) <= 3
+
+
 def _cheapest(value, words):
     """The least cost over all ways to cut ``value`` into spans, each priced alone or as a repeat."""
     import itertools
