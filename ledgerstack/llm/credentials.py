@@ -147,21 +147,22 @@ def secrets_in(words: tuple[str, ...] = COMMON_WORDS, least_guesses: float = LEA
     return scan
 
 
-def redact():
-    """A function of a text and its secrets that puts ``[kind]`` in the place of each.
+def redact(text: str, spans: list[tuple[str, int, int]]) -> str:
+    """The text with ``[kind]`` in the place of each secret; overlapping ones become one."""
+    done, parts = 0, []
+    for kind, start, end in spans:
+        if start >= done:
+            parts += [text[done:start], f"[{kind}]"]
+        done = max(done, end)
+    return "".join(parts) + text[done:]
+
+
+def without_secrets(words: tuple[str, ...] = COMMON_WORDS, least_guesses: float = LEAST_GUESSES):
+    """A function of a text column with every secret replaced by its kind. A null text stays null."""
+    ranks = {w: i for i, w in enumerate(words, 1)}
 
-    Overlapping secrets become one. A null text stays null.
-    """
     @F.pandas_udf("string")
-    def replace(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        out = []
-        for text, found in zip(texts, spans, strict=True):
-            done, parts = 0, []
-            for span in found if text and found is not None else ():
-                if span["start"] >= done:
-                    parts += [text[done:span["start"]], f"[{span['kind']}]"]
-                done = max(done, span["end"])
-            out.append("".join(parts) + text[done:] if parts else text)
-        return pd.Series(out, dtype=object)
+    def replace(texts: pd.Series) -> pd.Series:
+        return pd.Series([t and redact(t, find_secrets(t, ranks, least_guesses)) for t in texts], dtype=object)
 
     return replace

@@ -36,7 +36,7 @@ def token_pieces(docs: DataFrame, end_id: int, capacity: int = CAPACITY, tokeniz
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(definition)
         for batch in batches:
-            for first, texts in portions(batch.column(1).to_pylist()):
+            for first, texts in portions(batch.column(1)):
                 rows: list[int] = []
                 piece: list[int] = []
                 start: list[int] = []

@@ -207,7 +207,7 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(key)
         for batch in batches:
-            for first, texts in portions(batch.column(1).to_pylist()):
+            for first, texts in portions(batch.column(1)):
                 ids = encoder.encode(texts)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(texts)), pa.array([i.astype("<u4").tobytes() for i in ids], pa.binary()),

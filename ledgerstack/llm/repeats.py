@@ -144,7 +144,7 @@ def _all_stretches(docs: DataFrame, passage: Passage) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.column(0).to_numpy()
-            for begin, texts in portions(batch.column(1).to_pylist()):
+            for begin, texts in portions(batch.column(1)):
                 data, size = _units([t.encode() for t in texts], passage.in_words)
                 ends = np.cumsum(size)
                 inside = np.repeat(ends, size) - np.arange(len(data)) >= length

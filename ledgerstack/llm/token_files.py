@@ -141,7 +141,7 @@ def write_token_files(docs: DataFrame, end_id: int, tokenizer: str | None = None
             writer = TokenFileWriter(out, (max(encoder.vocabulary - 1, end_id)).bit_length())
             for batch in batches:
                 doc_ids = batch.column(0).fill_null(NO_ID).to_pylist()
-                for first, texts in portions(batch.column(1).to_pylist()):
+                for first, texts in portions(batch.column(1)):
                     writer.add(doc_ids[first:first + len(texts)],
                                [np.append(x, np.uint32(end_id)) for x in encoder.encode(texts)])
             writer.finish()

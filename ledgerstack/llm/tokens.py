@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from ledgerstack.llm.words import byte_rule, number_words
 
@@ -146,11 +147,16 @@ def word_encoder(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
-def portions(texts: list[str | None]) -> Iterator[tuple[int, list[str]]]:
-    """Consecutive texts of about a million characters together, with the first one's index."""
+def portions(texts: list[str | None] | pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """Consecutive texts of about a million characters together, with the first one's index.
+
+    From an Arrow column, only one portion at a time becomes Python strings.
+    """
+    lengths = pc.fill_null(pc.utf8_length(texts), 0).to_pylist() if isinstance(texts, pa.Array) else [len(t or "") for t in texts]
     first, chars = 0, 0
-    for i, text in enumerate(texts):
-        chars += len(text or "")
-        if chars >= CHARS_AT_A_TIME or i == len(texts) - 1:
-            yield first, [t or "" for t in texts[first:i + 1]]
+    for i, length in enumerate(lengths):
+        chars += length
+        if chars >= CHARS_AT_A_TIME or i == len(lengths) - 1:
+            part = texts[first:i + 1]
+            yield first, [t or "" for t in (part.to_pylist() if isinstance(part, pa.Array) else part)]
             first, chars = i + 1, 0

@@ -185,3 +185,16 @@ def test_equal_strings_have_equal_hashes_anywhere():
     a, b = np.array([3, 4]), np.array([244, 245])
     assert (rolling.of(a, a + 200) == rolling.of(b, b + 200)).all()
     assert rolling.of(a[:1], a[:1] + 200) != rolling.of(a[1:], a[1:] + 200)
+
+
+def test_secrets_are_replaced_by_their_kind(spark):
+    # made-up credentials
+    docs = spark.createDataFrame([("a token: 'abcdef1' b pwd=vK9#xQ2!mZ7p",), (None,), ("",), ("plain",)], "text string")
+    assert [r[0] for r in docs.select(credentials.without_secrets()("text")).collect()] == ["a [assign]' b pwd=[password]", None, "", "plain"]
+
+
+def test_portions_of_columns_and_lists_agree(monkeypatch):
+    import pyarrow as pa
+    monkeypatch.setattr(tokens, "CHARS_AT_A_TIME", 5)
+    texts = ["ab", None, "éé", "c", "", "abcdefgh", None]
+    assert list(tokens.portions(texts)) == list(tokens.portions(pa.array(texts))) and not list(tokens.portions(pa.array([], pa.string())))
