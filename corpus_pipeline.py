@@ -43,8 +43,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with every secret replaced by its kind."""
-    secrets = credentials.secrets_in(credentials.learn_words(docs))
-    return _with_text(docs, credentials.redact()("text", secrets("text")))
+    return _with_text(docs, credentials.without_secrets(credentials.learn_words(docs))("text"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
