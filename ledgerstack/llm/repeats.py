@@ -271,13 +271,14 @@ def _kept(text: bytes, found: dict[str, np.ndarray] | None, passages: tuple[Pass
     return data[~gone].tobytes(), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
 
 
-def remove_repeats(docs: DataFrame, *passages: Passage) -> DataFrame:
+def remove_repeats(docs: DataFrame, *passages: Passage, as_text: bool = False) -> DataFrame:
     """What is left of every row of ``docs``: ``doc`` (its columns), ``n_bytes``, ``n_spans``, ``kept``.
 
     ``kept`` is the UTF-8 text without every byte that lies in a string of 400 bytes starting
     anywhere else too, in the same text or another; ``n_spans`` counts the gaps. ``passages``
     names other lengths, and what any of them finds is cut. Words are compared without the
-    white space between them and go with that after them. A null text counts as empty. Repeated rows are texts of their own, so long ones lose everything.
+    white space between them and go with that after them. With ``as_text``, ``kept`` is text again, without
+    characters that were cut in two. A null text counts as empty. Repeated rows are texts of their own, so long ones lose everything.
     """
     held = stored(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
                               F.monotonically_increasing_id().alias("row")), "documents")
@@ -287,22 +288,13 @@ def remove_repeats(docs: DataFrame, *passages: Passage) -> DataFrame:
              for i, p in enumerate(passages)]
     beside = BesideRows(functools.reduce(DataFrame.union, found), "cuts")
 
-    @F.pandas_udf("kept binary, n_spans long")
+    @F.pandas_udf(f"kept {'string' if as_text else 'binary'}, n_spans long")
     def cut(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         lists = beside.reader()
         for texts, rows in parts:
-            yield pd.DataFrame([_kept(t.encode(), found, passages) for t, found in zip(texts, lists(rows.to_numpy()), strict=True)],
-                               columns=["kept", "n_spans"])
+            out = [_kept(t.encode(), found, passages) for t, found in zip(texts, lists(rows.to_numpy()), strict=True)]
+            yield pd.DataFrame([(k.decode("utf-8", "ignore"), n) for k, n in out] if as_text else out, columns=["kept", "n_spans"])
 
     return (held.select("doc", cut(text, "row").alias("cut"))
             .select("doc", F.octet_length(F.coalesce("doc.text", F.lit(""))).cast("long").alias("n_bytes"),
                     "cut.n_spans", "cut.kept"))
-
-
-def whole_characters():
-    """A function of ``kept`` bytes giving their text without characters that were cut in two."""
-    @F.pandas_udf("string")
-    def decode(kept: pd.Series) -> pd.Series:
-        return kept.map(lambda b: b.decode("utf-8", "ignore")).astype(object)
-
-    return decode
