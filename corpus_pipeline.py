@@ -37,8 +37,8 @@ def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of over 50 words or 400 bytes that occur elsewhere too; none is dropped."""
-    found = repeats.remove_repeats(docs, repeats.LONG_STRING, repeats.OVER_50_WORDS)
-    return _with_text(found.select("doc", repeats.whole_characters()("kept").alias("left")), F.col("left"), "doc")
+    found = repeats.remove_repeats(docs, repeats.LONG_STRING, repeats.OVER_50_WORDS, as_text=True)
+    return _with_text(found, F.col("kept"), "doc")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
