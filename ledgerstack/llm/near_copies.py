@@ -17,7 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerstack.llm.tokens import portions
+from ledgerstack.llm.tokens import CHARS_AT_A_TIME, portions
+from ledgerstack.llm.words import bounds, text_sizes
 from ledgerstack.operators.components import connected_components
 from ledgerstack.session import stored
 
@@ -129,16 +130,14 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = batch.column(0), batch.column(1)
-            x, y = batch.column(2).to_pylist(), batch.column(3).to_pylist()
-            keep, done = [], 0
-            for _, part in portions([s + t for s, t in zip(x, y, strict=True)]):
-                size = len(part)
-                text, shingle, weight = weighted_shingles(x[done:done + size] + y[done:done + size])
+            a, b, x, y = batch.columns
+            keep = []
+            for first, last in bounds(text_sizes(x) + text_sizes(y), CHARS_AT_A_TIME):
+                size = last - first
+                text, shingle, weight = weighted_shingles([t for side in (x, y) for t in side.slice(first, size).to_pylist()])
                 cut = np.searchsorted(text, np.arange(2 * size + 1))
                 sets = [(shingle[i:j], weight[i:j]) for i, j in zip(cut, cut[1:])]
                 keep += [probability_jaccard(sets[i], sets[i + size]) >= SIMILARITY - 1e-9 for i in range(size)]
-                done += size
             kept = pa.array(keep, pa.bool_())
             yield pa.RecordBatch.from_arrays([a.filter(kept), b.filter(kept)], names=["a", "b"])
 

@@ -52,12 +52,22 @@ def number_words(texts: pa.Array, rule: np.ndarray) -> Words:
     return Words(encoded.indices.to_numpy(), np.diff(np.searchsorted(start, bounds)), encoded.dictionary)
 
 
+def bounds(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Consecutive rows that take about ``most`` together, as first and last + 1; a larger one is alone."""
+    total, first = np.cumsum(sizes), 0
+    while first < len(total):
+        done = total[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(total, done + most, "right")))
+        yield first, last
+        first = last
+
+
+def text_sizes(texts: pa.Array) -> np.ndarray:
+    """Bytes of each text; a null has none."""
+    return pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+
+
 def text_portions(texts: pa.Array) -> Iterator[pa.Array]:
     """Consecutive texts of about ``BYTES_AT_A_TIME`` together; a longer one makes its own portion."""
-    size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
-    first = 0
-    while first < len(texts):
-        done = size[first - 1] if first else 0
-        last = max(first + 1, int(np.searchsorted(size, done + BYTES_AT_A_TIME, "right")))
+    for first, last in bounds(text_sizes(texts), BYTES_AT_A_TIME):
         yield texts.slice(first, last - first)
-        first = last
