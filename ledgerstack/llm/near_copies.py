@@ -8,16 +8,17 @@ of registers are candidates, and every link rests on the exact similarity of its
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerstack.llm.repeats import units
 from ledgerstack.llm.tokens import CHARS_AT_A_TIME, portions
+from ledgerstack.llm.vectors import merge_labels
 from ledgerstack.llm.words import bounds, text_sizes
 from ledgerstack.operators.components import connected_components
 from ledgerstack.session import stored
@@ -29,8 +30,10 @@ BANDS, BAND_REGISTERS = 24, 5
 _REGISTERS = BANDS * BAND_REGISTERS
 #: Sketches agreeing in fewer registers belong to texts below the similarity, by four deviations.
 _LEAST_AGREEMENT = 0.65
-#: Orders in which a bucket's members are led, and members in a compared block.
-_LEADERS, _BLOCK = 8, 1000
+#: Pairs of sketches looked at together.
+_PAIRS_AT_A_TIME = 100_000
+#: Orders in which a bucket's members are led, and members and bytes of text in a compared block.
+_LEADERS, _BLOCK, _BLOCK_BYTES = 8, 1000, 8 << 20
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -42,14 +45,11 @@ def _mix(x: np.ndarray) -> np.ndarray:
 def weighted_shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text index, shingle hash, occurrences) of every distinct shingle, sorted.
 
-    Words are split at white space. A text of fewer than five words is one shingle; one
-    without words has none.
+    White space parts words, and each Chinese or Japanese character is one. A text of fewer
+    than five words is one shingle; one without words has none.
     """
-    words = [t.split() for t in texts]
-    index = {w: i for i, w in enumerate(dict.fromkeys(w for ws in words for w in ws))}
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in index), np.uint64, len(index))
-    n = np.fromiter(map(len, words), np.int64, len(words))
-    flat = hashes[np.fromiter((index[w] for ws in words for w in ws), np.int64, int(n.sum()))]
+    hashes, n = units([t.encode() for t in texts], in_words=True)
+    flat = _mix(hashes[:, 0] + _mix(hashes[:, 1]))
     flat = np.concatenate([flat, np.zeros(SHINGLE_WORDS, np.uint64)])
     text, first = np.repeat(np.arange(len(n)), n), np.cumsum(n) - n
     place = np.arange(len(text)) - first[text]
@@ -102,21 +102,79 @@ def probability_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, n
     return float((1 / ((low + only_a) / x + (high + only_b) / y)).sum())
 
 
+def similar_pairs(shingles: Sequence[bytes], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the texts at places ``a`` and ``b`` reach the similarity.
+
+    ``shingles`` has the sorted hashes of every text, as often as they occur in it. Common
+    shingles that both texts have equally often add their share exactly; only where others
+    could decide is the similarity computed term by term.
+    """
+    used, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = at[:len(a)], at[len(a):]
+    sizes = np.array([len(shingles[i]) // 8 for i in used], np.int64)
+    flat = np.frombuffer(b"".join(shingles[i] for i in used), np.uint64)
+    text = np.repeat(np.arange(len(used)), sizes)
+    new = np.flatnonzero(np.append(True, (flat[1:] != flat[:-1]) | (text[1:] != text[:-1]))[:len(flat)])
+    weight = np.diff(np.append(new, len(flat)))
+    start = np.searchsorted(text[new], np.arange(len(used) + 1))
+    distinct, code = np.unique(flat[new], return_inverse=True)
+    mine, similar = np.zeros(len(distinct), np.int64), np.zeros(len(a), bool)
+    order = np.argsort(a, kind="stable")
+    for pairs in np.split(order, np.flatnonzero(np.diff(a[order])) + 1) if len(a) else []:
+        i, others = a[pairs[0]], b[pairs]
+        own = slice(start[i], start[i + 1])
+        mine[code[own]] = weight[own]
+        n = start[others + 1] - start[others]
+        first = np.cumsum(n) - n
+        places = np.arange(n.sum()) + np.repeat(start[others] - first, n)
+        x, y = mine[code[places]], weight[places]
+        less = np.add.reduceat(np.minimum(x, y), first)
+        more = np.add.reduceat(np.maximum(x, y) * (x > 0), first)
+        enough = (SIMILARITY - 1e-9) * (sizes[i] + sizes[others] - less)
+        similar[pairs] = less >= enough
+        for k in np.flatnonzero((less < enough) & (more >= enough)):
+            other = slice(start[others[k]], start[others[k] + 1])
+            similar[pairs[k]] = probability_jaccard((code[own], weight[own]), (code[other], weight[other])) >= SIMILARITY - 1e-9
+        mine[code[own]] = 0
+    return similar
+
+
+def _band_keys(sketch: np.ndarray) -> np.ndarray:
+    """The bucket of each band of each sketch."""
+    band = np.zeros((len(sketch), BANDS), np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64)
+    for k in range(BAND_REGISTERS):
+        band = _mix(band + sketch[:, k::BAND_REGISTERS])
+    return band.view(np.int64)
+
+
 def _sketched(docs: DataFrame) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in portions(batch.column(1)):
                 found = sketches(texts)
-                band = np.zeros((len(texts), BANDS), np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64)
-                for k in range(BAND_REGISTERS):
-                    band = _mix(band + found[:, k::BAND_REGISTERS])
-                filled = [bool(t.split(None, 1)) for t in texts]
+                filled = [bool(t.strip(" \t\n\v\f\r")) for t in texts]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(texts)),
-                     pa.array([b if f else [] for b, f in zip(band.view(np.int64), filled, strict=True)], pa.list_(pa.int64())),
-                     pa.array([x.tobytes() for x in found], pa.binary())], names=["row", "bands", "sketch"])
+                     pa.array([b if f else [] for b, f in zip(_band_keys(found), filled, strict=True)], pa.list_(pa.int64())),
+                     pa.array([x.tobytes() for x in found], pa.binary()),
+                     pa.array(text_sizes(batch.column(1).slice(first, len(texts))))], names=["row", "bands", "sketch", "bytes"])
 
-    return docs.select("row", "text").mapInArrow(sketch, "row long, bands array<long>, sketch binary")
+    return docs.select("row", "text").mapInArrow(sketch, "row long, bands array<long>, sketch binary, bytes long")
+
+
+def _shingled(texts: DataFrame) -> DataFrame:
+    """``row`` and the sorted hashes of all shingles of its text, repeats included."""
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, part in portions(batch.column(1)):
+                text, hashes, weight = weighted_shingles(part)
+                flat = np.repeat(hashes, weight)
+                cut = np.searchsorted(np.repeat(text, weight), np.arange(len(part) + 1))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(first, len(part)),
+                     pa.array([flat[i:j].tobytes() for i, j in zip(cut, cut[1:])], pa.binary())], names=["row", "shingles"])
+
+    return texts.select("row", "text").mapInArrow(shingle, "row long, shingles binary")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -134,10 +192,13 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             keep = []
             for first, last in bounds(text_sizes(x) + text_sizes(y), CHARS_AT_A_TIME):
                 size = last - first
-                text, shingle, weight = weighted_shingles([t for side in (x, y) for t in side.slice(first, size).to_pylist()])
-                cut = np.searchsorted(text, np.arange(2 * size + 1))
+                rows = np.concatenate([side.slice(first, size).to_numpy() for side in (a, b)])
+                _, once, at = np.unique(rows, return_index=True, return_inverse=True)
+                text, shingle, weight = weighted_shingles(
+                    [(x if i < size else y)[first + i % size].as_py() for i in once.tolist()])
+                cut = np.searchsorted(text, np.arange(len(once) + 1))
                 sets = [(shingle[i:j], weight[i:j]) for i, j in zip(cut, cut[1:])]
-                keep += [probability_jaccard(sets[i], sets[i + size]) >= SIMILARITY - 1e-9 for i in range(size)]
+                keep += [probability_jaccard(sets[i], sets[j]) >= SIMILARITY - 1e-9 for i, j in zip(at[:size], at[size:])]
             kept = pa.array(keep, pa.bool_())
             yield pa.RecordBatch.from_arrays([a.filter(kept), b.filter(kept)], names=["a", "b"])
 
@@ -167,18 +228,32 @@ def agreeing_pairs(group: np.ndarray, sketch: np.ndarray, first: np.ndarray,
     return (np.concatenate(a), np.concatenate(b)) if a else (first[:0], first[:0])
 
 
-def _agreeing(tiles: DataFrame) -> DataFrame:
-    """Pairs of different groups with similar sketches within each tile, block against block."""
-    def pairs_in(frame: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
-        row, group, block, low, high = (frame[c].to_numpy() for c in ("row", "group", "block", "low", "high"))
+def _linked(tiles: DataFrame) -> DataFrame:
+    """Links that join the similar texts of different groups in each tile, block against block.
+
+    A pair is compared in the bucket of its first common band alone, and only links that
+    join two groups leave a task, of which a tile has fewer than members.
+    """
+    def links_in(frame: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
+        row, group, bucket, block, low, high = (frame[c].to_numpy() for c in ("row", "group", "bucket", "block", "low", "high"))
         sketch = np.frombuffer(b"".join(frame["sketch"]), np.uint32).reshape(-1, _REGISTERS)
-        found = []
+        keys, shingles, linked = _band_keys(sketch), frame["shingles"].to_numpy(), []
         for i, j in zip(starts, np.append(starts[1:], len(frame)), strict=True):
             in_low = block[i:j] == low[i]
             first, second = i + np.flatnonzero(in_low), None if low[i] == high[i] else i + np.flatnonzero(~in_low)
-            found.append(agreeing_pairs(group, sketch, first, second))
-        a, b = (np.concatenate(x) for x in zip(*found, strict=True))
-        return pd.DataFrame({"a": row[a], "b": row[b]})
+            a, b = agreeing_pairs(group, sketch, first, second)
+            for some in np.array_split(np.arange(len(a)), len(a) // _PAIRS_AT_A_TIME + 1):
+                x, y = a[some], b[some]
+                here = keys[x, (keys[x] == keys[y]).argmax(1)] == bucket[i]
+                x, y = x[here], y[here]
+                if len(x):
+                    near = similar_pairs(shingles, x, y)
+                    linked.append(np.stack([x[near], y[near]]))
+        a, b = np.concatenate(linked, 1) if linked else np.zeros((2, 0), np.int64)
+        names, member = np.unique(group, return_inverse=True)
+        label = merge_labels(np.arange(len(names)), member[a], member[b])
+        joined = np.flatnonzero(label != np.arange(len(names)))
+        return pd.DataFrame({"a": names[joined], "b": names[label[joined]]})
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting = None
@@ -187,11 +262,11 @@ def _agreeing(tiles: DataFrame) -> DataFrame:
             key = frame[["bucket", "low", "high"]].to_numpy()
             starts = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]).any(1)])[:len(frame)])
             if len(starts) > 1:
-                yield pairs_in(frame.iloc[:starts[-1]], starts[:-1])
+                yield links_in(frame.iloc[:starts[-1]], starts[:-1])
                 frame = frame.iloc[starts[-1]:]
             waiting = frame
         if waiting is not None and len(waiting):
-            yield pairs_in(waiting, np.array([0]))
+            yield links_in(waiting, np.array([0]))
 
     return (tiles.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
             .mapInPandas(compare, "a long, b long"))
@@ -215,34 +290,35 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
                                F.unhex(F.md5(F.coalesce("doc.text", F.lit("")))).alias("key")), "text-keys")
     firsts = stored(keyed.groupBy("key").agg(F.min("row").alias("first")), "distinct-texts")
     sketched = stored(_sketched(texts).join(firsts.select(F.col("first").alias("row")), "row", "left_semi"), "sketches")
-    members = sketched.select("row", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n"), *[
-        F.min(F.col("row").bitwiseXOR(F.lit(mask))).alias(f"m{i}") for i, mask in enumerate(_MASKS)]).where("n > 1")
-    leader = F.element_at(F.array(*[F.col(f"m{i}").bitwiseXOR(F.lit(mask)) for i, mask in enumerate(_MASKS)]),
-                          (F.pmod("bucket", F.lit(_LEADERS)) + 1).cast("int"))
-    shared = stored(shared.select("bucket", leader.alias("leader")), "shared-buckets")
+    members = sketched.select("row", "bytes", F.explode("bands").alias("bucket"))
+    mask = F.element_at(F.array(*[F.lit(m) for m in _MASKS]), (F.pmod("bucket", F.lit(_LEADERS)) + 1).cast("int"))
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min(F.col("row").bitwiseXOR(mask)).alias("least")).where("n > 1")
+    shared = stored(shared.select("bucket", F.col("least").bitwiseXOR(mask).alias("leader")), "shared-buckets")
     members = stored(members.join(shared, "bucket"), "bucket-members")
     links = _verified(members.select(F.col("row").alias("a"), F.col("leader").alias("b")), texts)
 
     groups = stored(connected_components(links), "copy-groups")
     grouped = stored(members.join(groups.withColumnRenamed("node", "row"), "row", "left").select(
-        "bucket", "row", F.coalesce("component", "row").alias("group")), "grouped-members")
-    parts = grouped.groupBy("bucket", "group").agg(F.count("*").alias("n"))
-    mixed = stored(parts.groupBy("bucket").agg(F.max(F.struct("n", "group")).alias("largest"), F.sum("n").alias("all"))
-                   .where("largest.n < all")
-                   .select("bucket", F.col("largest.group").alias("largest"), F.ceil(F.col("largest.n") / _BLOCK).alias("large_blocks"),
-                           F.ceil((F.col("all") - F.col("largest.n")) / _BLOCK).alias("other_blocks")), "mixed-buckets")
+        "bucket", "row", "bytes", F.coalesce("component", "row").alias("group")), "grouped-members")
+    # blocks are full at a number of members or of bytes
+    parts = grouped.groupBy("bucket", "group").agg(
+        F.count("*").alias("n"), F.sum(1 / F.lit(_BLOCK) + F.col("bytes") / _BLOCK_BYTES).alias("blocks"))
+    mixed = stored(parts.groupBy("bucket").agg(F.max(F.struct("n", "group", "blocks")).alias("largest"), F.sum("n").alias("all"),
+                                               F.sum("blocks").alias("blocks")).where("largest.n < all")
+                   .select("bucket", F.col("largest.group").alias("largest"), F.ceil("largest.blocks").alias("large_blocks"),
+                           F.greatest(F.lit(1), F.ceil(F.col("blocks") - F.col("largest.blocks"))).alias("other_blocks")), "mixed-buckets")
     inside = F.col("group") == F.col("largest")
     spot = F.xxhash64("row")
     block = F.when(inside, F.pmod(spot, "large_blocks")).otherwise(F.col("large_blocks") + F.pmod(spot, "other_blocks"))
     # members of the largest group meet the others only, never each other
     partner = F.explode(F.sequence(F.when(inside, F.col("large_blocks")).otherwise(F.lit(0).cast("long")),
                                    F.col("large_blocks") + F.col("other_blocks") - 1))
-    tiles = (grouped.join(mixed, "bucket").select("bucket", "row", "group", block.alias("block"), partner.alias("partner"))
-             .select("bucket", "row", "group", "block", F.least("block", "partner").alias("low"),
-                     F.greatest("block", "partner").alias("high"))
-             .join(sketched.select("row", "sketch"), "row"))
-    more = _verified(_agreeing(tiles), texts)
+    tiles = stored(grouped.join(mixed, "bucket").select("bucket", "row", "group", block.alias("block"), partner.alias("partner"))
+                   .select("bucket", "row", "group", "block", F.least("block", "partner").alias("low"),
+                           F.greatest("block", "partner").alias("high")), "tiles")
+    compared = tiles.select("row").distinct()
+    contents = stored(_shingled(texts.join(compared, "row", "left_semi")).join(sketched.select("row", "sketch"), "row"), "shingles")
+    more = stored(_linked(tiles.join(contents, "row")), "group-links")
 
     if not more.isEmpty():
         groups = stored(connected_components(links.union(more)), "copy-groups")

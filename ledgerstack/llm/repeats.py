@@ -93,7 +93,7 @@ def word_places(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(start), np.flatnonzero(last) + 1
 
 
-def _units(texts: list[bytes], in_words: bool) -> tuple[np.ndarray, np.ndarray]:
+def units(texts: list[bytes], in_words: bool) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, or two hashes of each word, and how many each text has."""
     if not in_words:
         return np.frombuffer(b"".join(texts), np.uint8), np.fromiter(map(len, texts), np.int64, len(texts))
@@ -145,7 +145,7 @@ def _all_stretches(docs: DataFrame, passage: Passage) -> DataFrame:
         for batch in batches:
             rows = batch.column(0).to_numpy()
             for begin, texts in portions(batch.column(1)):
-                data, size = _units([t.encode() for t in texts], passage.in_words)
+                data, size = units([t.encode() for t in texts], passage.in_words)
                 ends = np.cumsum(size)
                 inside = np.repeat(ends, size) - np.arange(len(data)) >= length
                 for base in range(0, len(data) - length + 1, AT_A_TIME):
@@ -203,7 +203,7 @@ def _look_again(docs: DataFrame, wanted: DataFrame, passage: Passage, look: Call
             for text, places in zip(batch.column(1), lists(batch.column(0).to_numpy()), strict=True):
                 if places is None:
                     continue
-                data, _ = _units([text.as_py().encode()], passage.in_words)
+                data, _ = units([text.as_py().encode()], passage.in_words)
                 stage = places["start"] // AT_A_TIME
                 for i in np.unique(stage):
                     some = {c: v[stage == i] for c, v in places.items()} if stage.any() else places

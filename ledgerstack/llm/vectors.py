@@ -33,7 +33,7 @@ def quantise(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return small, scale, np.linalg.norm(unit - small * scale[:, None], axis=1)
 
 
-def _merge(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def merge_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Labels after linking ``a`` with ``b``; a label is the smallest index of its group."""
     while True:
         x, y = label[a], label[b]
@@ -74,7 +74,7 @@ def compare_blocks(x: np.ndarray, y: np.ndarray, threshold: float,
             i, j = i[i != j], j[i != j]
         links_x += np.bincount(i, minlength=len(x))
         links_y += np.bincount(j, minlength=len(y))
-        label = _merge(label, i, j + shift)
+        label = merge_labels(label, i, j + shift)
     return links_x, links_y, label
 
 
