@@ -8,7 +8,7 @@ of registers are candidates, and every link rests on the exact similarity of its
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -30,6 +30,7 @@ BANDS, BAND_REGISTERS = 24, 5
 _REGISTERS = BANDS * BAND_REGISTERS
 #: Sketches agreeing in fewer registers belong to texts below the similarity, by four deviations.
 _LEAST_AGREEMENT = 0.65
+_TILE = ["bucket", "row", "group", "block", "low", "high"]
 #: Pairs of sketches looked at together.
 _PAIRS_AT_A_TIME = 100_000
 #: Orders in which a bucket's members are led, and members and bytes of text in a compared block.
@@ -177,8 +178,8 @@ def _shingled(texts: DataFrame) -> DataFrame:
     return texts.select("row", "text").mapInArrow(shingle, "row long, shingles binary")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` whose texts reach the similarity."""
+def _verified(pairs: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pairs ``a``, ``b`` whose texts reach the similarity, and the texts of all pairs."""
     pairs = stored(pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
                    "candidate-copies")
     needed = pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct()
@@ -202,7 +203,7 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             kept = pa.array(keep, pa.bool_())
             yield pa.RecordBatch.from_arrays([a.filter(kept), b.filter(kept)], names=["a", "b"])
 
-    return stored(both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"), "near-copies")
+    return stored(both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"), "near-copies"), texts
 
 
 def agreeing_pairs(group: np.ndarray, sketch: np.ndarray, first: np.ndarray,
@@ -228,33 +229,42 @@ def agreeing_pairs(group: np.ndarray, sketch: np.ndarray, first: np.ndarray,
     return (np.concatenate(a), np.concatenate(b)) if a else (first[:0], first[:0])
 
 
-def _linked(tiles: DataFrame) -> DataFrame:
-    """Links that join the similar texts of different groups in each tile, block against block.
+def _pairs_in(frame: pd.DataFrame, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of members of different groups in one tile whose sketches could reach the similarity.
 
-    A pair is compared in the bucket of its first common band alone, and only links that
-    join two groups leave a task, of which a tile has fewer than members.
+    A pair belongs to the bucket of its first common band alone.
     """
-    def links_in(frame: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
-        row, group, bucket, block, low, high = (frame[c].to_numpy() for c in ("row", "group", "bucket", "block", "low", "high"))
-        sketch = np.frombuffer(b"".join(frame["sketch"]), np.uint32).reshape(-1, _REGISTERS)
-        keys, shingles, linked = _band_keys(sketch), frame["shingles"].to_numpy(), []
-        for i, j in zip(starts, np.append(starts[1:], len(frame)), strict=True):
-            in_low = block[i:j] == low[i]
-            first, second = i + np.flatnonzero(in_low), None if low[i] == high[i] else i + np.flatnonzero(~in_low)
-            a, b = agreeing_pairs(group, sketch, first, second)
-            for some in np.array_split(np.arange(len(a)), len(a) // _PAIRS_AT_A_TIME + 1):
-                x, y = a[some], b[some]
-                here = keys[x, (keys[x] == keys[y]).argmax(1)] == bucket[i]
-                x, y = x[here], y[here]
-                if len(x):
-                    near = similar_pairs(shingles, x, y)
-                    linked.append(np.stack([x[near], y[near]]))
-        a, b = np.concatenate(linked, 1) if linked else np.zeros((2, 0), np.int64)
-        names, member = np.unique(group, return_inverse=True)
-        label = merge_labels(np.arange(len(names)), member[a], member[b])
-        joined = np.flatnonzero(label != np.arange(len(names)))
-        return pd.DataFrame({"a": names[joined], "b": names[label[joined]]})
-
+    group, bucket, block, low, high = (frame[c].to_numpy() for c in ("group", "bucket", "block", "low", "high"))
+    sketch = np.frombuffer(b"".join(frame["sketch"]), np.uint32).reshape(-1, _REGISTERS)
+    keys, found = _band_keys(sketch), [np.zeros((2, 0), np.int64)]
+    for i, j in zip(starts, np.append(starts[1:], len(frame)), strict=True):
+        in_low = block[i:j] == low[i]
+        first, second = i + np.flatnonzero(in_low), None if low[i] == high[i] else i + np.flatnonzero(~in_low)
+        pairs = np.stack(agreeing_pairs(group, sketch, first, second))
+        for some in range(0, pairs.shape[1], _PAIRS_AT_A_TIME):
+            a, b = part = pairs[:, some:some + _PAIRS_AT_A_TIME]
+            found.append(part[:, keys[a, (keys[a] == keys[b]).argmax(1)] == bucket[i]])
+    a, b = np.concatenate(found, 1)
+    return a, b
+
+
+def _paired(frame: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
+    """The members of tiles that are in any pair there."""
+    return frame.iloc[np.unique(np.concatenate(_pairs_in(frame, starts)))][_TILE]
+
+
+def _links(frame: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
+    """Links between groups with similar texts, fewer than there are groups."""
+    a, b = _pairs_in(frame, starts)
+    near = similar_pairs(frame["shingles"].to_numpy(), a, b)
+    names, member = np.unique(frame["group"].to_numpy(), return_inverse=True)
+    label = merge_labels(np.arange(len(names)), member[a[near]], member[b[near]])
+    joined = np.flatnonzero(label != np.arange(len(names)))
+    return pd.DataFrame({"a": names[joined], "b": names[label[joined]]})
+
+
+def _by_tile(tiles: DataFrame, work: Callable[[pd.DataFrame, np.ndarray], pd.DataFrame], schema: str) -> DataFrame:
+    """``work`` on whole tiles, many small ones at a time; it also gets where each begins."""
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting = None
         for frame in frames:
@@ -262,14 +272,13 @@ def _linked(tiles: DataFrame) -> DataFrame:
             key = frame[["bucket", "low", "high"]].to_numpy()
             starts = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]).any(1)])[:len(frame)])
             if len(starts) > 1:
-                yield links_in(frame.iloc[:starts[-1]], starts[:-1])
+                yield work(frame.iloc[:starts[-1]], starts[:-1])
                 frame = frame.iloc[starts[-1]:]
             waiting = frame
         if waiting is not None and len(waiting):
-            yield links_in(waiting, np.array([0]))
+            yield work(waiting, np.array([0]))
 
-    return (tiles.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
-            .mapInPandas(compare, "a long, b long"))
+    return tiles.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high").mapInPandas(compare, schema)
 
 
 def near_copy_classes(docs: DataFrame) -> DataFrame:
@@ -295,7 +304,7 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     shared = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min(F.col("row").bitwiseXOR(mask)).alias("least")).where("n > 1")
     shared = stored(shared.select("bucket", F.col("least").bitwiseXOR(mask).alias("leader")), "shared-buckets")
     members = stored(members.join(shared, "bucket"), "bucket-members")
-    links = _verified(members.select(F.col("row").alias("a"), F.col("leader").alias("b")), texts)
+    links, texts = _verified(members.select(F.col("row").alias("a"), F.col("leader").alias("b")), texts)
 
     groups = stored(connected_components(links), "copy-groups")
     grouped = stored(members.join(groups.withColumnRenamed("node", "row"), "row", "left").select(
@@ -313,12 +322,14 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     # members of the largest group meet the others only, never each other
     partner = F.explode(F.sequence(F.when(inside, F.col("large_blocks")).otherwise(F.lit(0).cast("long")),
                                    F.col("large_blocks") + F.col("other_blocks") - 1))
-    tiles = stored(grouped.join(mixed, "bucket").select("bucket", "row", "group", block.alias("block"), partner.alias("partner"))
-                   .select("bucket", "row", "group", "block", F.least("block", "partner").alias("low"),
-                           F.greatest("block", "partner").alias("high")), "tiles")
-    compared = tiles.select("row").distinct()
-    contents = stored(_shingled(texts.join(compared, "row", "left_semi")).join(sketched.select("row", "sketch"), "row"), "shingles")
-    more = stored(_linked(tiles.join(contents, "row")), "group-links")
+    tiles = (grouped.join(mixed, "bucket").select("bucket", "row", "group", block.alias("block"), partner.alias("partner"))
+             .select("bucket", "row", "group", "block", F.least("block", "partner").alias("low"),
+                     F.greatest("block", "partner").alias("high")))
+    # texts are sent only for members whose sketches resemble another's
+    sketched = sketched.select("row", "sketch")
+    paired = stored(_by_tile(tiles.join(sketched, "row"), _paired, ", ".join(f"{c} long" for c in _TILE)), "paired-members")
+    contents = stored(_shingled(texts.join(paired.select("row").distinct(), "row", "left_semi")).join(sketched, "row"), "shingles")
+    more = stored(_by_tile(paired.join(contents, "row"), _links, "a long, b long"), "group-links")
 
     if not more.isEmpty():
         groups = stored(connected_components(links.union(more)), "copy-groups")
