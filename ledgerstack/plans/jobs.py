@@ -638,45 +638,54 @@ def _stream_source(spark: SparkSession, source_dir: str) -> DataFrame:
     return streaming.read_transaction_stream(spark, f"{source_dir}/src_txn.parque[t]", "*.parquet")
 
 
-def _stream_dir(spark: SparkSession, source_dir: str, name: str) -> str:
-    return f"{job_warehouse(spark, source_dir).root}/{STREAM}/{name}"
+def _stream_warehouse(spark: SparkSession, source_dir: str, root: str | None) -> Warehouse:
+    """Where a stream keeps its result and progress.
+
+    Under a ``root`` that stays the same, a stream goes on in a later Spark application where
+    it ended. Without one it lives as long as the application.
+    """
+    return Warehouse(spark, root.rstrip("/")) if root else job_warehouse(spark, source_dir)
+
+
+def _stream_dir(wh: Warehouse, name: str) -> str:
+    return f"{wh.root}/{STREAM}/{name}"
 
 
-def stream_ingest_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_ingest_transactions(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Stream src_txn into an append-only silver table of distinct landed rows."""
-    out = _stream_dir(spark, source_dir, "TransactionStream")
+    out = _stream_dir(_stream_warehouse(spark, source_dir, root), "TransactionStream")
     streaming.ingest(_stream_source(spark, source_dir), f"{out}/data", f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/data")
 
 
-def stream_daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_daily_totals(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Daily count and gross amount maintained as transactions stream in."""
-    wh = job_warehouse(spark, source_dir)
+    wh = _stream_warehouse(spark, source_dir, root)
     streaming.daily_totals(_stream_source(spark, source_dir), wh, STREAM, "DailyTotals",
-                           _stream_dir(spark, source_dir, "DailyTotals") + "/_checkpoint")
+                           _stream_dir(wh, "DailyTotals") + "/_checkpoint")
     return wh.read(STREAM, "DailyTotals")
 
 
-def stream_account_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_account_balances(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Running deposits, debits and net movement per account from the stream."""
-    wh = job_warehouse(spark, source_dir)
+    wh = _stream_warehouse(spark, source_dir, root)
     streaming.account_balances(_stream_source(spark, source_dir), wh, STREAM, "AccountMovements",
-                               _stream_dir(spark, source_dir, "AccountMovements") + "/_checkpoint")
+                               _stream_dir(wh, "AccountMovements") + "/_checkpoint")
     return wh.read(STREAM, "AccountMovements")
 
 
-def stream_quality_counters(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_quality_counters(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Running row and NULL counts of the raw transaction stream."""
-    wh = job_warehouse(spark, source_dir)
+    wh = _stream_warehouse(spark, source_dir, root)
     streaming.quality_counters(_stream_source(spark, source_dir), wh, STREAM, "QualityCounters",
-                               _stream_dir(spark, source_dir, "QualityCounters") + "/_checkpoint")
+                               _stream_dir(wh, "QualityCounters") + "/_checkpoint")
     return wh.read(STREAM, "QualityCounters")
 
 
-def stream_fact_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_fact_merge(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Upsert the transaction stream into a fact table, checking keys and references."""
     g = gold(spark, source_dir)
-    out = _stream_dir(spark, source_dir, "FactStream")
+    out = _stream_dir(_stream_warehouse(spark, source_dir, root), "FactStream")
     streaming.fact_merge(_stream_source(spark, source_dir), f"{out}/data", g["DimAccount"],
                          g["DimBranch"], f"{out}/_checkpoint")
     return streaming.read_fact(spark, f"{out}/data")
