@@ -45,6 +45,16 @@ def test_equals_comparison_of_all_strings(spark, seed):
     assert {r.doc_id: (bytes(r.kept), r.n_spans) for r in found} == dict(enumerate(_expected(texts)))
 
 
+def test_long_texts_are_no_repeats_of_themselves(spark):
+    rnd = random.Random(3)
+    texts = [rnd.randbytes(450_000).hex() for _ in range(2)] + [rnd.randbytes(700).hex() for _ in range(600)]  # made-up texts
+    texts.append("before " + texts[0][524_000:525_000] + " after")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = repeats.remove_repeats(docs).select("doc.doc_id", "kept").collect()
+    kept = {r.doc_id: r.kept.decode() for r in found}
+    assert kept == dict(enumerate(texts)) | {0: texts[0][:524_000] + texts[0][525_000:], len(texts) - 1: "before  after"}
+
+
 def test_words_of_passages(spark):
     rnd = random.Random(4)
     words = [f"w{rnd.randrange(500)}" for _ in range(400)]  # made-up words
