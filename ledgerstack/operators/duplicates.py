@@ -18,15 +18,18 @@ def duplicate_candidates(dim_customer: DataFrame) -> DataFrame:
     Two names that are one character apart are equal once a character is removed from one or both. So
     each distinct name of a city is listed under itself and under what remains without each of its characters,
     and only names that share such a key are compared. Customers join in after that.
+
+    Spark takes the keys for no larger than the names, and the names for as small as their compressed file, so
+    it would send either whole to every task; the joins are told to sort and merge instead.
     """
     state = F.struct(F.col("StateName").alias("state"))  # a struct is never NULL, so it joins on NULL states too
     people = dim_customer.select("CustomerID", "CityName", state.alias("state"), F.trim("CustomerName").alias("name")) \
-        .where("name <> '' AND CityName IS NOT NULL")
+        .where("name <> '' AND CityName IS NOT NULL").hint("merge")
     shorter = F.transform(F.sequence(F.lit(1), F.length("name")), lambda i: F.concat(
         F.substring("name", F.lit(1), i - 1), F.substring("name", i + 1, F.length("name"))))
     keys = people.select("CityName", "state", "name").distinct() \
         .withColumn("key", F.explode(F.array_distinct(F.concat(F.array("name"), shorter))))
-    other = keys.withColumnRenamed("name", "other_name")
+    other = keys.withColumnRenamed("name", "other_name").hint("merge")
     near = (
         keys.join(other, ["CityName", "state", "key"]).where("name < other_name AND levenshtein(name, other_name, 1) = 1")
         .select("CityName", "state", "name", "other_name").distinct()

@@ -2,6 +2,7 @@
 
 import pytest
 
+from ledgerstack.operators.duplicates import duplicate_candidates
 from ledgerstack.plans import jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
@@ -47,3 +48,9 @@ def test_landing_is_one_generated_stage(spark, small):
     plan = _plan(df)
     assert "WholeStageCodegen" in plan or plan.lstrip().startswith("*(")
     assert "Exchange" not in plan
+
+
+def test_names_are_never_sent_whole_to_every_task(spark, scratch):
+    rows = [(i, f"ANA ROE {i}", "X", None) for i in range(50)]  # made-up customers
+    spark.createDataFrame(rows, "CustomerID long, CustomerName string, CityName string, StateName string").write.parquet(f"{scratch}/c")
+    assert "Broadcast" not in _plan(duplicate_candidates(spark.read.parquet(f"{scratch}/c")))
