@@ -3,7 +3,8 @@
 import pytest
 
 from ledgerstack.operators.duplicates import duplicate_candidates
-from ledgerstack.plans import jobs
+from ledgerstack.plans import jobs, refresh
+from ledgerstack.schemas import SILVER
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonUDF")
@@ -54,3 +55,12 @@ def test_names_are_never_sent_whole_to_every_task(spark, scratch):
     rows = [(i, f"ANA ROE {i}", "X", None) for i in range(50)]  # made-up customers
     spark.createDataFrame(rows, "CustomerID long, CustomerName string, CityName string, StateName string").write.parquet(f"{scratch}/c")
     assert "Broadcast" not in _plan(duplicate_candidates(spark.read.parquet(f"{scratch}/c")))
+
+
+def test_larger_tables_take_more_tasks(spark, small, monkeypatch):
+    monkeypatch.setattr(refresh, "ROWS_A_TASK", 500)
+    wh = jobs.ensure_silver(spark, small)
+    rows = refresh.build_silver(wh, "TransactionClean")
+    fact = refresh.gold_candidates(wh)["FactTransaction"]
+    for df in (rows, fact):
+        assert df.rdd.getNumPartitions() > wh.current(SILVER, "TransactionClean").rows / 500
