@@ -27,9 +27,10 @@ def pseudonymised_copy(gold: dict[str, DataFrame], wh: Warehouse, secret: str) -
     for t in GOLD_TABLES:
         cells = [replaced_number(c, secret, c).alias(c) if c in NUMBERS else replaced_text(c, secret, c).alias(c) if c in TEXTS else F.col(c)
                  for c in t.column_names]
-        # the order of rows must not tell that of the original numbers, so the new key sorts them
+        # the order of rows must not tell that of the original numbers, so the new key deals and sorts them;
+        # dealing by ranges would compute all new values twice, once to find the ranges
         rows = gold[t.name].select(cells)
-        staged.append(wh.stage(GOLD, t.name, rows.repartitionByRange(t.key), sort_within=[*SORT_WITHIN[t.name], t.key]))
+        staged.append(wh.stage(GOLD, t.name, rows.repartition(t.key), sort_within=[*SORT_WITHIN[t.name], t.key]))
     validate_star({s.name: wh.open(s) for s in staged})
     wh.commit(*staged)
 

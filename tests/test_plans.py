@@ -3,8 +3,9 @@
 import pytest
 
 from ledgerstack.operators.duplicates import duplicate_candidates
-from ledgerstack.plans import jobs, refresh
+from ledgerstack.plans import copies, jobs, refresh
 from ledgerstack.schemas import SILVER
+from ledgerstack.sources.warehouse import Warehouse
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonUDF")
@@ -64,3 +65,13 @@ def test_larger_tables_take_more_tasks(spark, small, monkeypatch):
     fact = refresh.gold_candidates(wh)["FactTransaction"]
     for df in (rows, fact):
         assert df.rdd.getNumPartitions() > wh.current(SILVER, "TransactionClean").rows / 500
+
+
+def test_new_values_of_a_copy_are_computed_once(spark, small, scratch, monkeypatch):
+    staged = []
+    stage = Warehouse.stage
+    monkeypatch.setattr(Warehouse, "stage", lambda self, layer, name, df, **k: staged.append(df) or stage(self, layer, name, df, **k))
+    gold = jobs.gold(spark, small)
+    staged.clear()
+    copies.pseudonymised_copy(gold, Warehouse(spark, f"{scratch}/copy", new=True), "made-up secret")
+    assert len(staged) == 4 and all("rangepartitioning" not in _plan(df) for df in staged)
