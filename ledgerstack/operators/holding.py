@@ -59,27 +59,35 @@ def deposit_holding_times(dim_account: DataFrame, fact: DataFrame) -> DataFrame:
     payments around them, which takes one sort and no join of deposits with payments.
     """
     moves = _in_and_out_before(dim_account, fact)
-    amount, came, spent = F.col("Amount"), F.col("came"), F.col("spent")
-    deposits = moves.where("deposit").withColumns({
-        "first": F.greatest("came", "went"), "last": F.least(came + amount, spent),
-        "SpentAmount": F.greatest(F.least(came + amount, spent) - came, F.lit(0)).cast("bigint")})
-    held = F.col("last") > F.col("first")
-    kept = ["TransactionID", "AccountID", "Amount", "SpentAmount"]
-    ends = deposits.where(held).select(
-        *kept, "at", "stretch", F.explode(F.array(F.struct(F.col("first").alias("unit"), F.lit(-1).alias("sign")),
-                                                  F.struct(F.col("last").alias("unit"), F.lit(1).alias("sign")))).alias("end"))
-    looked_up = ends.select(*kept, "at", "end.sign", F.col("end.unit").alias("unit"), F.expr("(end.unit - 1) div stretch").alias("part"),
-                            F.lit(None).cast("struct<went:bigint,at:bigint,weighted:decimal(38,0)>").alias("payment"))
-    went = F.col("went")
-    payments = moves.where("NOT deposit").withColumn(
-        "part", F.explode(F.expr("sequence(went div stretch, (went + Amount - 1) div stretch)"))).select(
-        *[F.lit(None).cast(t).alias(c) for c, t in zip([*kept, "at", "sign"], ["bigint", "bigint", "int", "bigint", "bigint", "int"], strict=True)],
-        went.alias("unit"), "part", F.struct("went", "at", "weighted").alias("payment"), F.col("AccountID").alias("account"))
+    amount, came, went, spent, stretch = (F.col(c) for c in ("Amount", "came", "went", "spent", "stretch"))
+    first, last = F.greatest("came", "went"), F.least(came + amount, spent)
+
+    def place(unit: Column, part: Column, sign: Column) -> Column:
+        return F.struct(unit.cast("bigint").alias("unit"), part.cast("bigint").alias("part"), sign.cast("int").alias("sign"))
+
+    def end(unit: Column, sign: int) -> Column:
+        return place(unit, F.call_function("div", unit - 1, stretch), F.lit(sign))
+
+    # one pass gives every movement its places: the two ends of a deposit's stretch, one without weight for a
+    # deposit that pays for nothing later, and every part that a payment reaches into
+    parts = F.sequence(F.call_function("div", went, stretch), F.call_function("div", went + amount - 1, stretch))
+    places = F.when(~F.col("deposit"), F.transform(parts, lambda p: place(went, p, F.lit(None)))) \
+        .when(last > first, F.array(end(first, -1), end(last, 1))).otherwise(F.array(end(first, 0)))
+    looked_up = moves.select(
+        "TransactionID", "AccountID", "Amount", "at", F.greatest(last - came, F.lit(0)).cast("bigint").alias("SpentAmount"),
+        F.when(~F.col("deposit"), F.struct("went", "at", "weighted")).alias("payment"), F.explode(places).alias("place")) \
+        .select("*", "place.*").drop("place")
     # a payment follows the deposits that end where it starts
-    order = Window.partitionBy("account", "part").orderBy("unit", F.col("payment").isNotNull())
+    order = Window.partitionBy("AccountID", "part").orderBy("unit", F.col("payment").isNotNull())
     paid = F.last("payment", ignorenulls=True).over(order)
-    total = F.coalesce(paid["weighted"] + ((F.col("unit") - paid["went"]) * paid["at"]).cast("decimal(38,0)"), F.lit(0)) - F.col("unit") * F.col("at")
-    seconds = looked_up.withColumn("account", F.col("AccountID")).unionByName(payments).withColumn("total", total.cast("decimal(38,0)")) \
-        .where("sign IS NOT NULL").groupBy(kept).agg(F.sum(F.col("sign") * F.col("total")).alias("seconds"))
-    at_once = deposits.where(~held).select(*kept, F.when(F.col("SpentAmount") > 0, F.lit(0)).cast("decimal(38,0)").alias("seconds"))
-    return seconds.union(at_once).select(*kept, (F.col("seconds").cast("double") / F.col("SpentAmount") / _DAY).alias("AverageDaysHeld"))
+
+    def times(units: Column, at: Column) -> Column:
+        # a busy account's money times seconds is beyond a bigint
+        return units.cast("decimal(19,0)") * at.cast("decimal(12,0)")
+
+    total = F.coalesce(paid["weighted"] + times(F.col("unit") - paid["went"], paid["at"]), F.lit(0)) - times(F.col("unit"), F.col("at"))
+    kept = ["TransactionID", "AccountID", "Amount", "SpentAmount"]
+    seconds = looked_up.withColumn("total", total.cast("decimal(38,0)")).where("sign IS NOT NULL") \
+        .groupBy(kept).agg(F.sum(F.col("sign") * F.col("total")).alias("seconds"))
+    days = F.col("seconds").cast("double") / F.col("SpentAmount") / _DAY
+    return seconds.select(*kept, F.when(F.col("SpentAmount") > 0, days).alias("AverageDaysHeld"))
