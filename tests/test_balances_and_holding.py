@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from ledgerstack.operators import holding
+from ledgerstack.operators import balances, holding
 from ledgerstack.plans import jobs
 from tests.test_plans import _plan
 
@@ -27,3 +27,10 @@ def test_busy_accounts_hold_more_than_a_bigint_of_money_times_seconds(spark):
 def test_movements_are_prepared_once(spark, small):
     # the fact for single movements and for sums per hour, and the accounts
     assert _plan(jobs.deposit_holding_times(spark, small)).count("FileScan") == 3
+
+
+@pytest.mark.parametrize("report", [balances.monthly_average_balances, balances.month_end_balances])
+def test_accounts_are_shuffled_before_their_months_are_listed(spark, small, report):
+    gold = jobs.gold(spark, small)
+    plan = _plan(report(gold["DimAccount"], gold["FactTransaction"]))
+    assert plan.index("Generate explode") < plan.index("Exchange")
