@@ -6,6 +6,7 @@ import pytest
 
 from ledgerstack.operators import balances, holding
 from ledgerstack.plans import jobs
+from ledgerstack.session import SHUFFLE_A_TASK, SHUFFLE_SIZE
 from tests.test_plans import _plan
 
 FACT = "TransactionID long, AccountID long, TransactionDate timestamp_ntz, Amount int, TransactionType string"
@@ -34,3 +35,16 @@ def test_accounts_are_shuffled_before_their_months_are_listed(spark, small, repo
     gold = jobs.gold(spark, small)
     plan = _plan(report(gold["DimAccount"], gold["FactTransaction"]))
     assert plan.index("Generate explode") < plan.index("Exchange")
+
+
+def test_jobs_bound_what_a_task_reads_of_a_shuffle(spark, small):
+    before = spark.conf.get(SHUFFLE_SIZE, None)
+    try:
+        spark.conf.unset(SHUFFLE_SIZE)
+        jobs.gold(spark, small)
+        assert spark.conf.get(SHUFFLE_SIZE) == SHUFFLE_A_TASK
+        spark.conf.set(SHUFFLE_SIZE, "99m")
+        jobs.gold(spark, small)
+        assert spark.conf.get(SHUFFLE_SIZE) == "99m"
+    finally:
+        spark.conf.set(SHUFFLE_SIZE, before) if before else spark.conf.unset(SHUFFLE_SIZE)
