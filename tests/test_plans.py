@@ -75,3 +75,7 @@ def test_new_values_of_a_copy_are_computed_once(spark, small, scratch, monkeypat
     staged.clear()
     copies.pseudonymised_copy(gold, Warehouse(spark, f"{scratch}/copy", new=True), "made-up secret")
     assert len(staged) == 4 and all("rangepartitioning" not in _plan(df) for df in staged)
+
+
+def test_stored_tables_are_compressed_well(spark, small):
+    assert all(f.endswith(".zstd.parquet") for t in jobs.gold(spark, small).values() for f in t.inputFiles())
