@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerstack.operators.activity import monthly_activity
 from ledgerstack.operators.balances import months_of
+from ledgerstack.session import stored
 
 #: A customer counts as recently active for so many months.
 RECENT_MONTHS = 6
@@ -60,7 +61,7 @@ def churn_probabilities(dim_account: DataFrame, fact: DataFrame, as_of: dt.date
         month = F.trunc(F.lit(as_of), "month")
     else:
         month = F.element_at(months_of(fact), -1)
-    months = _customer_months(dim_account, fact).where(F.col("Month") <= month)
+    months = stored(_customer_months(dim_account, fact).where(F.col("Month") <= month), "customer-months")
     return months.where(F.col("Month") == month).join(_known_shares(months), [*_KIND, "Month"]).select("CustomerID", "ChurnProbability")
 
 
@@ -71,7 +72,7 @@ def churn_back_test(dim_account: DataFrame, fact: DataFrame) -> DataFrame:
     and ``BaselineLogLoss``, that of giving every customer the share who really stayed away.
     """
     span = months_of(fact)
-    months = _customer_months(dim_account, fact)
+    months = stored(_customer_months(dim_account, fact), "customer-months")
     tested = months.join(_known_shares(months), [*_KIND, "Month"]).where(
         F.col("Month").between(F.add_months(F.element_at(span, 1), LEAST_HISTORY), F.add_months(F.element_at(span, -1), -1)))
     p, away = F.col("ChurnProbability"), F.col("away")

@@ -1,11 +1,12 @@
 """Churn predictions on held-out months, and copies without personal data."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerstack.operators import churn, pseudonyms
+from ledgerstack.operators import activity, churn, pseudonyms
 from ledgerstack.plans import copies, jobs
 from ledgerstack.schemas import GOLD
 from ledgerstack.sources.warehouse import Warehouse
@@ -59,3 +60,9 @@ def test_copy_keeps_all_joins(spark, gold, scratch):
         assert old.distinct().count() == new.distinct().count() and old.where(f"{column} IS NOT NULL").intersect(new).count() == 0
     total = [g["FactTransaction"].groupBy("BranchID", "TransactionDate", "Amount", "TransactionType").count() for g in (gold, tables)]
     assert total[0].exceptAll(total[1]).count() == 0
+
+
+def test_looking_back_on_months_sends_no_rows(gold):
+    for job in (activity.activity_drops, lambda *tables: churn._customer_months(*tables)):
+        plan = job(gold["DimAccount"], gold["FactTransaction"])._jdf.queryExecution().executedPlan().toString()
+        assert len(re.findall(r"Exchange hashpartitioning\(CustomerID#\d+L?, \w+#", plan)) == 1
