@@ -75,3 +75,12 @@ def test_upsert_leaves_other_blocks_in_place(spark, scratch):
         after = wh.current(GOLD, "FactTransaction").folders
         assert {b for b in after if after[b] == before[b]} == {"0", "2"}
         assert _gold(wh)["FactTransaction"] == sorted([r for r in rows if r[0] != 4] + [tuple(batch.first())], key=repr)
+
+
+def test_upsert_computes_its_batch_once(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, f"{scratch}/wh", new=True)
+    incremental_refresh(SourceFolder(spark, write_sources(spark, f"{scratch}/src", edge_rows())), wh)
+    merge, files = rf.merge_fact_batch, []
+    monkeypatch.setattr(rf, "merge_fact_batch", lambda existing, batch: files.extend(batch.inputFiles()) or merge(existing, batch))
+    rf.upsert_fact(wh, wh.read(GOLD, "FactTransaction"), rf.read_layer(wh, GOLD, ["DimAccount", "DimBranch"]))
+    assert files and not any(f"{scratch}/wh" in f for f in files)
