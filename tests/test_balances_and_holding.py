@@ -5,8 +5,8 @@ import datetime as dt
 import pytest
 
 from ledgerstack.operators import balances, holding
-from ledgerstack.plans import jobs
-from ledgerstack.session import SHUFFLE_A_TASK, SHUFFLE_SIZE
+from ledgerstack.plans import jobs, refresh
+from ledgerstack.session import SCAN_A_TASK, SCAN_SIZE, SHUFFLE_A_TASK, SHUFFLE_PARTS, SHUFFLE_SIZE
 from tests.test_plans import _plan
 
 FACT = "TransactionID long, AccountID long, TransactionDate timestamp_ntz, Amount int, TransactionType string"
@@ -48,3 +48,16 @@ def test_jobs_bound_what_a_task_reads_of_a_shuffle(spark, small):
         assert spark.conf.get(SHUFFLE_SIZE) == "99m"
     finally:
         spark.conf.set(SHUFFLE_SIZE, before) if before else spark.conf.unset(SHUFFLE_SIZE)
+
+
+def test_jobs_bound_what_a_task_reads_of_the_tables(spark, data_dir, monkeypatch):
+    before = {c: spark.conf.get(c, None) for c in (SCAN_SIZE, SHUFFLE_PARTS)}
+    monkeypatch.setattr(refresh, "ROWS_A_TASK", 100)
+    try:
+        for c in before:
+            spark.conf.unset(c)
+        rows = sum(r.rows_loaded for r in jobs.bronze_refresh(spark, f"{data_dir}/sf0.001").collect())
+        assert spark.conf.get(SCAN_SIZE) == SCAN_A_TASK and int(spark.conf.get(SHUFFLE_PARTS)) == 1 + rows // 100
+    finally:
+        for c, value in before.items():
+            spark.conf.set(c, value) if value else spark.conf.unset(c)
