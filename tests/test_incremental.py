@@ -4,9 +4,10 @@ import datetime as dt
 
 import pytest
 
+from ledgerstack.plans import incremental
 from ledgerstack.plans import refresh as rf
 from ledgerstack.plans.incremental import incremental_refresh
-from ledgerstack.schemas import GOLD, GOLD_TABLES
+from ledgerstack.schemas import GOLD, GOLD_TABLES, table
 from ledgerstack.sources.catalog import SourceFolder
 from ledgerstack.sources.warehouse import Warehouse
 from tests.fixtures import T0, edge_rows, write_sources
@@ -84,3 +85,11 @@ def test_upsert_computes_its_batch_once(spark, scratch, monkeypatch):
     monkeypatch.setattr(rf, "merge_fact_batch", lambda existing, batch: files.extend(batch.inputFiles()) or merge(existing, batch))
     rf.upsert_fact(wh, wh.read(GOLD, "FactTransaction"), rf.read_layer(wh, GOLD, ["DimAccount", "DimBranch"]))
     assert files and not any(f"{scratch}/wh" in f for f in files)
+
+
+def test_rows_are_compared_by_key_and_hash(spark):
+    spec = table("DimBranch")
+    before = spark.createDataFrame([(1, "a", None), (2, "b", "x"), (3, "c", "x"), (4, "d", "x")], spec.schema)
+    after = spark.createDataFrame([(1, None, "a"), (2, "b", "x"), (2, "b", "x"), (4, "d", "x"), (4, "d", "y"), (6, "e", None)], spec.schema)
+    compared = incremental._compare(before, after, spec)
+    assert sorted(map(tuple, compared.collect())) == [(0, 0, 1, 0, 1), (1, 0, 1, 1, 0), (2, 1, 0, 0, 0)]
