@@ -4,6 +4,9 @@ Each snapshot of the dimension is merged into the history once and stored by its
 valid from then on, and those that it ended. A merge therefore reads the rows valid before it and
 writes them anew, but never touches what ended earlier. Merging the latest snapshot again starts
 from the one before and so changes nothing, or corrects what a faulty snapshot brought.
+
+The rows are dealt into buckets by the key, so a merge sends none of them to another task, nor
+those of a snapshot dealt alike.
 """
 
 from __future__ import annotations
@@ -17,6 +20,8 @@ from pyspark.sql import functions as F
 from ledgerstack.sources.warehouse import Warehouse
 
 HISTORY = "history"
+#: Keys in one bucket, which a single task merges.
+KEYS_A_BUCKET = 100_000
 
 
 class SnapshotOrder(ValueError):
@@ -27,6 +32,11 @@ def _snapshots(wh: Warehouse, name: str) -> list[str]:
     return [t for t in wh.tables(HISTORY) if t.startswith(f"{name}/")]
 
 
+def buckets_for(keys: int) -> int:
+    """The number of buckets for a dimension with so many ``keys``."""
+    return 1 + keys // KEYS_A_BUCKET
+
+
 def merge_versions(valid: DataFrame, snapshot: DataFrame, key: str, date: dt.date) -> DataFrame:
     """Versions valid after ``snapshot`` and those that it ends.
 
@@ -50,11 +60,11 @@ def merge_versions(valid: DataFrame, snapshot: DataFrame, key: str, date: dt.dat
     return both.select(F.explode(versions).alias("v")).select("v.*")
 
 
-def apply_snapshot(wh: Warehouse, name: str, snapshot: DataFrame, key: str, date: dt.date) -> None:
+def apply_snapshot(wh: Warehouse, name: str, snapshot: DataFrame, key: str, date: dt.date, buckets: int | None = None) -> None:
     """Merge the ``snapshot`` of ``date``, one row per ``key``, into the stored history ``name``.
 
     Snapshots come in the order of their dates; the latest may come again. A failure leaves the
-    history as it was.
+    history as it was. The first snapshot sets the number of ``buckets``, from its rows if none is given.
     """
     merged = _snapshots(wh, name)
     if merged and merged[-1] > f"{name}/{date}":
@@ -62,9 +72,11 @@ def apply_snapshot(wh: Warehouse, name: str, snapshot: DataFrame, key: str, date
     earlier = [t for t in merged if t < f"{name}/{date}"]
     if earlier:
         valid = wh.read(HISTORY, earlier[-1]).where("ValidTo IS NULL").drop("ValidTo")
+        buckets = wh.current(HISTORY, earlier[-1]).buckets
     else:
         valid = snapshot.withColumn("ValidFrom", F.lit(date)).limit(0)
-    wh.publish(HISTORY, f"{name}/{date}", merge_versions(valid, snapshot, key, date), sort_within=["ValidTo", key])
+    wh.publish(HISTORY, f"{name}/{date}", merge_versions(valid, snapshot, key, date), sort_within=["ValidTo", key],
+               key=key, buckets=buckets or buckets_for(snapshot.count()))
 
 
 def read_history(wh: Warehouse, name: str) -> DataFrame:

@@ -53,3 +53,14 @@ def test_latest_snapshot_may_come_again(spark, scratch):
     with pytest.raises(history.SnapshotOrder):
         history.apply_snapshot(wh, "Accounts", right, "AccountID", DATES[0])
     assert _rows(history.read_history(Warehouse(spark, scratch), "Accounts")) == before
+
+
+def test_merge_sends_no_rows(spark, scratch):
+    wh = Warehouse(spark, scratch, new=True)
+    rows = spark.range(1000).selectExpr("id AS AccountID", "'a' AS Status", "id AS Balance")
+    history.apply_snapshot(wh, "Accounts", rows, "AccountID", DATES[0], buckets=4)
+    snapshot = wh.open(wh.stage("snapshots", "Accounts", rows, key="AccountID", buckets=4))
+    valid = wh.read(history.HISTORY, f"Accounts/{DATES[0]}").drop("ValidTo")
+    merged = history.merge_versions(valid, snapshot, "AccountID", DATES[1])
+    assert merged.count() == 1000
+    assert "Exchange" not in merged._jdf.queryExecution().executedPlan().toString()
