@@ -80,3 +80,10 @@ def test_agreeing_pairs_match_a_comparison_of_all_pairs():
     assert expected <= set(zip(*map(np.ndarray.tolist, inside))) <= maybe
     across = set(zip(*map(np.ndarray.tolist, agreeing_pairs(group, sketch, np.arange(30), np.arange(30, 60)))))
     assert {p for p in expected if p[0] < 30 <= p[1]} <= across <= maybe
+
+
+def test_texts_are_not_sent_to_meet_their_classes(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e f"), (None, "g h"), (4, None)], "doc_id long, text string")
+    found = near_copy_classes(docs)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r.doc.doc_id, r.class_id, r.kept) for r in found.collect()} == {(1, 1, True), (2, 1, False), (None, None, True), (4, 4, True)}
