@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from ledgerstack import session
 from ledgerstack.llm import repeats
 
 
@@ -63,3 +64,10 @@ def test_words_of_passages(spark):
     kept = {r.doc_id: r.kept.decode().split() for r in repeats.remove_repeats(docs, repeats.OVER_50_WORDS).select("doc.doc_id", "kept").collect()}
     assert kept == {0: words[:30] + words[90:120], 1: ["before", "after"], 2: words[200:250], 3: ["x", *words[200:250]]}
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_interim_tables_are_deleted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "shared_folder", lambda spark: str(tmp_path))
+    docs = spark.createDataFrame([(1, "x" * 500 + "y" * 500), (2, "z" + "x" * 500)], "doc_id long, text string")
+    assert [r.n_spans for r in repeats.remove_repeats(docs).orderBy("doc.doc_id").collect()] == [1, 1]
+    assert {f.name.rsplit("-", 1)[0] for f in (tmp_path / "scratch").iterdir()} == {"documents", "repeated-starts", "cuts"}
